@@ -12,7 +12,7 @@ engine settings.  Accepted keys, with clearer synonyms:
   ``target``, ``format``, ``options``, ``partitionby`` (or ``partitionBy``),
   ``disabled``, ``mode``, ``ifMissing``
 
-``${name}`` placeholders in the file are replaced from ``variables`` before
+``$``-brace placeholders (``${students_csv}``) in the file are replaced from ``variables`` before
 parsing, so one job file serves many environments.  Job files may hold Python
 code and are trusted input.
 """
