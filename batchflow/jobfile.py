@@ -12,14 +12,14 @@ engine settings.  Accepted keys, with clearer synonyms:
   ``target``, ``format``, ``options``, ``partitionby`` (or ``partitionBy``),
   ``disabled``, ``mode``, ``ifMissing``
 
-``$``-brace placeholders (``${students_csv}``) in the file are replaced from ``variables`` before
+Placeholders such as ``${students_csv}`` are replaced from ``variables`` before
 parsing, so one job file serves many environments.  Job files may hold Python
 code and are trusted input.
 """
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -103,11 +103,23 @@ def load_job(path: str, variables: Mapping[str, str] | None = None) -> Job:
     return job_from_yaml(text, variables, name=path)
 
 
+_PLACEHOLDER = re.compile(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}")
+
+
+def fill_placeholders(text: str, variables: Mapping[str, str] | None, name: str = "job") -> str:
+    """Replace each ``${name}`` with its value; any other ``$`` (as in a regex) is left alone."""
+    values = dict(variables or {})
+
+    def repl(m: re.Match) -> str:
+        if m.group(1) not in values:
+            raise JobError(f"{name}: no value for placeholder {m.group(0)}")
+        return str(values[m.group(1)])
+    return _PLACEHOLDER.sub(repl, text)
+
+
 def job_from_yaml(text: str, variables: Mapping[str, str] | None = None, name: str = "job") -> Job:
-    try:
-        text = string.Template(text).substitute(dict(variables or {}))
-    except KeyError as exc:
-        raise JobError(f"{name}: no value for placeholder {exc}") from exc
+    """Build a job from YAML text after filling its placeholders."""
+    text = fill_placeholders(text, variables, name)
     try:
         doc = yaml.safe_load(text)
     except yaml.YAMLError as exc:

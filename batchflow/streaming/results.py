@@ -30,7 +30,8 @@ def upsert_results(target: str):
 def start_results_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stream result files from ``source`` into the keyed target."""
-    stream = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = (spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(source))
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_results(target))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
     return w.start()

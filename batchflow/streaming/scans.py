@@ -30,6 +30,8 @@ from batchflow.streaming.batch_log import BATCH_COLUMN, read_batches, write_batc
 SCAN_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
                "scanned_at timestamp_ntz, received_at timestamp_ntz, payload string")
 SCAN_COLUMNS = ("scan_id", "student_id", "class", "gate", "kind", "scanned_at", "received_at")
+STORED_SCAN_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
+                      "scanned_at timestamp_ntz, received_at timestamp_ntz")
 DEDUP_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
                 f"scanned_at timestamp_ntz, received_at timestamp_ntz, {BATCH_COLUMN} int")
 
@@ -43,9 +45,9 @@ def as_instant(c: str) -> Column:
 
 def scan_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, fmt: str = "parquet",
                 schema: str = SCAN_SCHEMA) -> DataFrame:
-    """Stream the scan files of ``folder``, oldest file first, with a declared schema."""
+    """Stream the scan files under ``folder`` (sub-folders included), oldest file first, with a declared schema."""
     return (spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .load(folder))
+            .option("recursiveFileLookup", "true").load(folder))
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn=None, path: str | None = None,
@@ -97,7 +99,7 @@ def start_scan_dedup(spark: SparkSession, source: str, target: str, checkpoint:
 
 def dedup_stream(spark: SparkSession, dedup_folder: str, files_per_batch: int = 8) -> DataFrame:
     """Stream the deduplicated scans folder (one row per scan), oldest batch first."""
-    return scan_stream(spark, dedup_folder, files_per_batch, schema=DEDUP_SCHEMA).drop(BATCH_COLUMN)
+    return scan_stream(spark, dedup_folder, files_per_batch, schema=STORED_SCAN_SCHEMA)
 
 
 def _log_batches(target: str, shape=None):
