@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob as _glob
 import posixpath
+import tempfile
 import uuid
 from urllib.parse import urlparse
 
@@ -60,7 +61,10 @@ def file_overlaps(target: str, files: list[str]) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for scratch output and streaming checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``; every executor must see it.
+    It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder); every executor must see it.  Only a local-mode session without
+    one gets a new private folder on this machine; a cluster session without
+    one is an error, since a machine-local folder is invisible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -68,6 +72,9 @@ def work_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="batchflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

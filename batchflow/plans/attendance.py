@@ -28,7 +28,8 @@ ATTENDANCE_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate stri
 # DuckDB statement of one row per scan (its earliest delivery), for the checks below.
 FIRST_SCANS_CTE = """first_scans AS (
   SELECT * FROM attendance
-  QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY
+    received_at, student_id NULLS FIRST, class NULLS FIRST, gate NULLS FIRST, kind NULLS FIRST, scanned_at NULLS FIRST, payload NULLS FIRST) = 1
 )"""
 
 PARSED_COLUMNS = ("scan_id", "student_id", "scanned_at", "payload_ok", "device", "battery", "temp_c", "tags", "note")
@@ -84,7 +85,8 @@ def students_with_scans(spark: SparkSession, base: str) -> DataFrame:
 
 STUDENTS_WITH_SCANS_SQL = """WITH cs AS (
   SELECT * FROM (SELECT DISTINCT * FROM students)
-  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
+    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1)
 SELECT student_id, name FROM cs WHERE student_id IN (SELECT student_id FROM attendance)"""
 
 
@@ -215,11 +217,13 @@ FROM s WHERE class_key IS NOT NULL GROUP BY 1, 2"""
 
 
 def _device_battery(attendance):
-    p = parse_scans(first_scans(attendance)).where(F.col("payload_ok") & F.col("device").isNotNull())
+    # Count, min and max are insensitive to re-deliveries, so no per-scan
+    # deduplication pass is needed: distinct scan ids are counted directly.
+    p = parse_scans(attendance).where(F.col("payload_ok") & F.col("device").isNotNull())
     return p.groupBy("device").agg(
-        F.count(F.lit(1)).alias("scans"), F.min("battery").alias("min_battery"),
+        F.count_distinct("scan_id").alias("scans"), F.min("battery").alias("min_battery"),
         F.max("scanned_at").alias("last_seen"),
-        F.max_by("battery", F.struct("scanned_at", "scan_id")).alias("last_battery"))
+        F.max_by("battery", F.struct("scanned_at", "scan_id", "battery")).alias("last_battery"))
 
 
 def device_battery_report(spark: SparkSession, base: str) -> DataFrame:
@@ -227,13 +231,13 @@ def device_battery_report(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["attendance"], _device_battery, "device_battery_report")
 
 
-DEVICE_BATTERY_REPORT_SQL = f"""WITH {FIRST_SCANS_CTE},
-p AS (SELECT scan_id, scanned_at, json_extract_string(payload, '$.device') AS device,
-        CASE WHEN regexp_full_match(json_extract_string(payload, '$.battery'), '-?[0-9]{{1,9}}')
-             THEN CAST(json_extract_string(payload, '$.battery') AS INTEGER) END AS battery
-      FROM first_scans WHERE json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT')
-SELECT device, count(*) AS scans, min(battery) AS min_battery, max(scanned_at) AS last_seen,
-       arg_max(battery, (scanned_at, scan_id)) AS last_battery
+DEVICE_BATTERY_REPORT_SQL = """WITH p AS (
+  SELECT scan_id, scanned_at, json_extract_string(payload, '$.device') AS device,
+    CASE WHEN regexp_full_match(json_extract_string(payload, '$.battery'), '-?[0-9]{1,9}')
+         THEN CAST(json_extract_string(payload, '$.battery') AS INTEGER) END AS battery
+  FROM attendance WHERE json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT')
+SELECT device, count(DISTINCT scan_id) AS scans, min(battery) AS min_battery, max(scanned_at) AS last_seen,
+       arg_max(battery, (scanned_at, scan_id, battery)) AS last_battery
 FROM p WHERE device IS NOT NULL GROUP BY device"""
 
 
@@ -252,7 +256,7 @@ def late_scans_report(spark: SparkSession, base: str) -> DataFrame:
 
 LATE_SCANS_REPORT_SQL = f"""WITH {FIRST_SCANS_CTE},
 s AS (SELECT gate, CAST(scanned_at AS DATE) AS day,
-        epoch_us(received_at) / 1e6 - epoch_us(scanned_at) / 1e6 AS delay FROM first_scans)
+        (epoch_us(received_at) - epoch_us(scanned_at)) / 1e6 AS delay FROM first_scans)
 SELECT gate, day, count(*) AS scans, count(*) FILTER (WHERE delay > 3600) AS late, max(delay) AS max_delay_s
 FROM s GROUP BY 1, 2"""
 
@@ -354,7 +358,8 @@ def enrollment_cohorts(spark: SparkSession, base: str) -> DataFrame:
 
 ENROLLMENT_COHORTS_SQL = """WITH cs AS (
   SELECT * FROM (SELECT DISTINCT * FROM students)
-  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
+    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1),
 c AS (SELECT student_id, CAST(date_trunc('month', enrolled_at) AS DATE) AS cohort_month FROM cs
       WHERE enrolled_at IS NOT NULL AND student_id <> 1),
 sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),

@@ -42,7 +42,8 @@ def teacher_workload(spark: SparkSession, base: str) -> DataFrame:
 
 
 TEACHER_WORKLOAD_SQL = """WITH r AS (SELECT * FROM scores
-  QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY graded_at DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
+    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1)
 SELECT t.teacher_id, t.name,
   (SELECT count(*) FROM classes c WHERE lower(trim(c.teacher)) = lower(t.name)) AS classes,
   (SELECT count(*) FROM r WHERE lower(trim(r.grader)) = lower(t.name)) AS graded,

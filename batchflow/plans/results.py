@@ -34,14 +34,16 @@ CURRENT_RESULTS_CTE = r"""current_results AS (
   FROM (SELECT *, CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
                        THEN CAST(trim(score) AS DOUBLE) END AS points
         FROM scores
-        QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY graded_at DESC) = 1) s
+        QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
+    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1) s
 ), valid_results AS (SELECT * FROM current_results WHERE valid)"""
 
 CURRENT_STUDENTS_CTE = r"""current_students AS (
   SELECT *, count(*) OVER (PARTITION BY student_id) AS versions
   FROM (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew
         FROM students) d
-  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
+    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1
 )"""
 
 
@@ -392,7 +394,9 @@ def subject_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def _class_rank(scores):
     v = valid_results(scores).where(F.col("student_id").isNotNull() & F.col("class_key").isNotNull())
-    per = v.groupBy("class_key", "student_id").agg(F.avg("pct").alias("avg_pct"))
+    # Averaged in decimal: equal averages are then exactly equal and share a rank.
+    per = v.groupBy("class_key", "student_id").agg(
+        F.avg(F.col("pct").cast("decimal(20,6)")).cast("double").alias("avg_pct"))
     by_avg = Window.partitionBy("class_key").orderBy(F.desc("avg_pct"))
     by_row = Window.partitionBy("class_key").orderBy(F.desc("avg_pct"), F.asc("student_id"))
     return per.select(
@@ -410,7 +414,7 @@ def class_student_rank(spark: SparkSession, base: str) -> DataFrame:
 
 
 CLASS_STUDENT_RANK_SQL = f"""WITH {CURRENT_RESULTS_CTE},
-p AS (SELECT class_key, student_id, avg(pct) AS avg_pct FROM valid_results
+p AS (SELECT class_key, student_id, CAST(avg(CAST(pct AS DECIMAL(20, 6))) AS DOUBLE) AS avg_pct FROM valid_results
       WHERE student_id IS NOT NULL AND class_key IS NOT NULL GROUP BY 1, 2)
 SELECT class_key, student_id, avg_pct,
   CAST(rank() OVER (PARTITION BY class_key ORDER BY avg_pct DESC) AS INTEGER) AS rnk,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, collapse_spaces, email_hash, initials, name_key, parse_int_part
-from batchflow.operators import connected_components, latest_per_key
+from batchflow.operators import connected_components
 from batchflow.paths import fresh_dir
 from batchflow.pipeline import run
 from batchflow.plans.common import STUDENT_COLUMNS, code_query, current_students, table_job
@@ -252,21 +252,23 @@ def student_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 STUDENT_CURRENT_SNAPSHOT_SQL = """SELECT *, count(*) OVER (PARTITION BY student_id) AS versions
 FROM (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew FROM students) d
-QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
+    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1"""
 
 MERGE_CUTOFF = "2024-01-01 00:00:00"
 MERGE_COLUMNS = ("student_id", "name", "class", "age", "email", "updated_at")
 
 
-def merge_snapshot(base_rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert: the batch's latest row per student replaces the base row; base-only students stay.
+def merge_snapshot(base_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert: each student's update row replaces its base row; base-only students stay.
 
-    ``action`` is 'insert' (no base row), 'update' (base and batch rows) or
-    'unchanged' (base only).  Applying the same batch again gives the same rows.
+    ``updates`` holds at most one row per student (its latest version in the
+    batch).  ``action`` is 'insert' (no base row), 'update' (base and update
+    rows) or 'unchanged' (base only).  Merging the same updates again gives the
+    same rows.
     """
-    latest = latest_per_key(batch.select(*MERGE_COLUMNS).distinct(), ["student_id"], ["updated_at"])
     b = base_rows.select(*MERGE_COLUMNS).alias("b")
-    n = latest.alias("n")
+    n = updates.select(*MERGE_COLUMNS).alias("n")
     j = b.join(n, F.col("b.student_id") == F.col("n.student_id"), "full_outer")
     has_new = F.col("n.student_id").isNotNull()
     has_base = F.col("b.student_id").isNotNull()
@@ -289,14 +291,17 @@ def student_snapshot_merge(spark: SparkSession, base: str) -> DataFrame:
         [Sink(frame="base", target=f"{root}/base")], name="snapshot_base")
     job = Job(sources=table_sources(base, "students") + (Source(path=f"{root}/base", output_df="base"),),
               processors=(CodeStep(inputs=("base", "students"), output_df="merged",
-                                   fn=lambda b, s: merge_snapshot(b, s.where(F.col("updated_at") >= cutoff))),),
+                                   fn=lambda b, s: merge_snapshot(
+                                       b, current_students(s.where(F.col("updated_at") >= cutoff)))),),
               sinks=(Sink(frame="merged", target=f"{root}/merged"),), name="snapshot_merge")
     run(spark, job)
     return read_back(spark, f"{root}/merged").select(*MERGE_COLUMNS, "action")
 
 
-STUDENT_SNAPSHOT_MERGE_SQL = """WITH d AS (SELECT DISTINCT student_id, name, class, age, email, updated_at FROM students),
-cur AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC) = 1),
+STUDENT_SNAPSHOT_MERGE_SQL = """WITH d AS (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at,
+                   withdrew FROM students),
+cur AS (SELECT student_id, name, class, age, email, updated_at FROM d QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
+    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1),
 b AS (SELECT DISTINCT student_id FROM d WHERE updated_at < TIMESTAMP '2024-01-01'),
 n AS (SELECT DISTINCT student_id FROM d WHERE updated_at >= TIMESTAMP '2024-01-01')
 SELECT cur.*, CASE WHEN b.student_id IS NULL THEN 'insert' WHEN n.student_id IS NOT NULL THEN 'update'

@@ -26,7 +26,8 @@ def letter_grade_function(spark: SparkSession, base: str) -> DataFrame:
 
 
 LETTER_GRADE_FUNCTION_SQL = """WITH r AS (SELECT * FROM scores
-  QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY graded_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
+    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1),
 p AS (SELECT score_id, CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
                AND CAST(trim(score) AS DOUBLE) BETWEEN 0 AND max_score
              THEN 100.0 * CAST(trim(score) AS DOUBLE) / max_score END AS pct FROM r)
@@ -61,7 +62,8 @@ def class_median_function(spark: SparkSession, base: str) -> DataFrame:
 
 
 CLASS_MEDIAN_FUNCTION_SQL = """WITH r AS (SELECT * FROM scores
-  QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY graded_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
+    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1),
 p AS (SELECT CASE WHEN trim(class) IS NULL OR trim(class) = '' THEN NULL
                   WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END AS class_key,
              CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
