@@ -1,6 +1,6 @@
 """Build jobs from mappings or YAML job files.
 
-The file layout follows the original job format: ``sources``, ``processors``
+The file layout: ``sources``, ``processors``
 and ``sinks`` lists, and an optional ``spark`` list (or ``settings`` map) of
 engine settings.  Accepted keys, with clearer synonyms:
 

@@ -88,7 +88,7 @@ def class_term_report(spark: SparkSession, base: str) -> DataFrame:
     target = fresh_dir(spark, "class_term_report")
     table_job(spark, base, ["scores", "classes"],
               [CodeStep(inputs=("scores", "classes"), fn=_class_term, output_df="report")],
-              [Sink(frame="report", target=target, partition_by=("term", "class_key"))],
+              [Sink(frame="report", target=target, partition_by=("term", "class_key"), one_file_per_partition=True)],
               name="class_term_report")
     return read_back(spark, target).select("class_key", "term", "n_students", "n_results", "n_valid",
                                            "avg_pct", "teacher")

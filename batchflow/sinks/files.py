@@ -26,6 +26,8 @@ def write(df: DataFrame, sink: Sink) -> None:
                 f"sink of {sink.frame!r}: target {sink.target!r} holds files this frame reads;"
                 " overwriting it would delete the input"
             )
+    if sink.one_file_per_partition and sink.partition_by:
+        df = df.repartition(*sink.partition_by)
     writer = df.write.format(sink.format).mode(sink.mode)
     if sink.partition_by:
         writer = writer.partitionBy(*sink.partition_by)

@@ -133,11 +133,13 @@ class CodeStep:
 class Sink:
     """Write a named frame as a directory of part files.
 
-    The default (and the reference behaviour) is ``overwrite``: a rerun
+    The default (and the usual choice) is ``overwrite``: a rerun
     replaces the whole target.  ``partition_by`` partitions by every listed
     column, in order.  A disabled sink issues no action and leaves the target
     alone.  An unknown frame fails the job before any write unless
-    ``if_missing`` is ``"skip"``.
+    ``if_missing`` is ``"skip"``.  ``one_file_per_partition`` first groups
+    rows by the partition columns, so each folder gets one file: right for
+    small outputs such as reports, wrong for large ones (one task per folder).
     """
 
     frame: str
@@ -148,6 +150,7 @@ class Sink:
     disabled: bool = False
     mode: str = "overwrite"
     if_missing: str = "fail"
+    one_file_per_partition: bool = False
 
 
 Processor = Union[SqlStep, CodeStep]

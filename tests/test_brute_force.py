@@ -31,7 +31,7 @@ def _nn(v):
 
 
 def _py_fields(line: str):
-    """Reference CSV split of one line with Python's csv module."""
+    """CSV split of one line by Python's csv module, for comparison."""
     return next(csv.reader(io.StringIO(line), skipinitialspace=False))
 
 
