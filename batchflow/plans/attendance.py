@@ -26,11 +26,12 @@ ATTENDANCE_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate stri
                      "scanned_at timestamp_ntz, received_at timestamp_ntz, payload string")
 
 # DuckDB statement of one row per scan (its earliest delivery), for the checks below.
-FIRST_SCANS_CTE = """first_scans AS (
-  SELECT * FROM attendance
-  QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY
-    received_at, student_id NULLS FIRST, class NULLS FIRST, gate NULLS FIRST, kind NULLS FIRST, scanned_at NULLS FIRST, payload NULLS FIRST) = 1
-)"""
+def first_scans_cte(*columns: str) -> str:
+    """DuckDB statement of one row per scan (its earliest delivery), ties broken as :func:`first_scans` does."""
+    order = ["student_id", "class", "gate", "kind", "scanned_at", "payload"]
+    ties = "".join(f", {c} NULLS FIRST" for c in order if c in columns)
+    return ("first_scans AS (SELECT * FROM attendance QUALIFY row_number() OVER "
+            f"(PARTITION BY scan_id ORDER BY received_at{ties}) = 1)")
 
 PARSED_COLUMNS = ("scan_id", "student_id", "scanned_at", "payload_ok", "device", "battery", "temp_c", "tags", "note")
 
@@ -191,7 +192,7 @@ FROM ids i"""
 
 
 def _weekly(attendance):
-    s = first_scans(attendance).select(
+    s = first_scans(attendance, ["scanned_at", "class", "kind", "student_id"]).select(
         F.date_trunc("week", "scanned_at").cast("date").alias("week_start"),
         class_key("class").alias("class_key"), kind_key("kind").alias("kind_key"), "student_id")
     return s.where(F.col("class_key").isNotNull()).groupBy("week_start", "class_key").agg(
@@ -206,7 +207,7 @@ def weekly_class_attendance(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["attendance"], _weekly, "weekly_class_attendance")
 
 
-WEEKLY_CLASS_ATTENDANCE_SQL = f"""WITH {FIRST_SCANS_CTE},
+WEEKLY_CLASS_ATTENDANCE_SQL = f"""WITH {first_scans_cte("scanned_at", "class", "kind", "student_id")},
 s AS (SELECT CAST(date_trunc('week', scanned_at) AS DATE) AS week_start,
         CASE WHEN trim(class) IS NULL OR trim(class) = '' THEN NULL
              WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END AS class_key,
@@ -242,7 +243,7 @@ FROM p WHERE device IS NOT NULL GROUP BY device"""
 
 
 def _late_scans(attendance):
-    s = first_scans(attendance)
+    s = first_scans(attendance, ["gate", "scanned_at"])
     delay = F.expr("timestampdiff(MICROSECOND, scanned_at, received_at)") / F.lit(1e6)
     return s.select("gate", F.to_date("scanned_at").alias("day"), delay.alias("delay")).groupBy("gate", "day").agg(
         F.count(F.lit(1)).alias("scans"), F.count(F.when(F.col("delay") > 3600, 1)).alias("late"),
@@ -254,7 +255,7 @@ def late_scans_report(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["attendance"], _late_scans, "late_scans_report")
 
 
-LATE_SCANS_REPORT_SQL = f"""WITH {FIRST_SCANS_CTE},
+LATE_SCANS_REPORT_SQL = f"""WITH {first_scans_cte("gate", "scanned_at")},
 s AS (SELECT gate, CAST(scanned_at AS DATE) AS day,
         (epoch_us(received_at) - epoch_us(scanned_at)) / 1e6 AS delay FROM first_scans)
 SELECT gate, day, count(*) AS scans, count(*) FILTER (WHERE delay > 3600) AS late, max(delay) AS max_delay_s
@@ -375,12 +376,13 @@ FROM a JOIN sz USING (cohort_month)"""
 def _risk(students, attendance, scores):
     from batchflow.plans.common import valid_results
     cur = current_students(students).where(F.col("student_id") != 1).select("student_id")
-    s = first_scans(attendance.where(F.col("student_id").isNotNull() & (F.col("student_id") != 1))).select(
+    s = first_scans(attendance.where(F.col("student_id").isNotNull() & (F.col("student_id") != 1)),
+                    ["student_id", "kind"]).select(
         "student_id", kind_key("kind").alias("k"))
     per_scans = s.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("scans"), F.count(F.when(F.col("k") == "absent", 1)).alias("_absent"),
         F.count(F.when(F.col("k") == "late", 1)).alias("_late"))
-    per_results = valid_results(scores).where(F.col("student_id").isNotNull()).groupBy("student_id").agg(
+    per_results = valid_results(scores, ["student_id", "pct"]).where(F.col("student_id").isNotNull()).groupBy("student_id").agg(
         F.avg("pct").alias("avg_pct"))
     j = cur.join(per_scans, "student_id", "left").join(per_results, "student_id", "left")
     scans = F.coalesce("scans", F.lit(0)).cast("long")

@@ -23,29 +23,50 @@ RESULT_COLUMNS = ("score_id", "student_id", "class_key", "subject", "term", "tak
                   "points", "valid", "pct")
 
 
-def current_results(scores: DataFrame) -> DataFrame:
+# Raw score columns in the order that breaks ties between rows of one result
+# sharing its latest graded_at (only possible when the data breaks its promises).
+SCORE_TIE_ORDER = ("student_id", "class", "subject", "term", "score", "max_score", "taken_at", "grader", "comment")
+# Every column current_results can give, and the raw columns each is made from.
+RESULT_OUTPUTS = RESULT_COLUMNS + ("class", "max_score", "grader", "comment")
+_RAW_OF = {"class_key": ("class",), "points": ("score",), "valid": ("score", "max_score"),
+           "pct": ("score", "max_score")}
+
+
+def result_raw_columns(columns: Sequence[str]) -> tuple[str, ...]:
+    """The raw score columns, in tie-break order, that ``columns`` of current results need."""
+    raw = set()
+    for c in columns:
+        raw.update(_RAW_OF.get(c, (c,)))
+    return tuple(c for c in SCORE_TIE_ORDER if c in raw)
+
+
+def current_results(scores: DataFrame, columns: Sequence[str] = RESULT_OUTPUTS) -> DataFrame:
     """One row per ``score_id``: its latest regrade, with the raw score typed.
 
     ``points`` is the trimmed score as an ASCII decimal (null for 'absent',
     empty or junk); ``valid`` is ``0 <= points <= max_score``; ``pct`` is
     ``100 * points / max_score`` when valid; ``class_key`` is the cleaned class
-    code.  The raw ``class``, ``max_score``, ``grader`` and ``comment`` of the
-    chosen row are kept for later steps.
+    code; the raw ``class``, ``max_score``, ``grader`` and ``comment`` may be
+    asked for too.  Only the raw columns behind ``columns`` are read, so a
+    report on two columns never scans the long comment text.
     """
-    latest = latest_per_key(scores, ["score_id"], ["graded_at"])
+    columns = list(columns)
+    raw = result_raw_columns(columns)
+    latest = latest_per_key(scores.select("score_id", "graded_at", *raw), ["score_id"], ["graded_at"])
     points = parse_decimal("score")
     valid = F.coalesce(points.between(F.lit(0.0), F.col("max_score").cast("double")), F.lit(False))
-    return latest.select(
-        "score_id", "student_id", class_key("class").alias("class_key"), "subject", "term",
-        "taken_at", "graded_at", points.alias("points"), valid.alias("valid"),
-        F.when(valid, F.lit(100.0) * points / F.col("max_score")).alias("pct"),
-        "class", "max_score", "grader", "comment",
-    )
+    derived = {
+        "class_key": class_key("class"),
+        "points": points,
+        "valid": valid,
+        "pct": F.when(valid, F.lit(100.0) * points / F.col("max_score")),
+    }
+    return latest.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
 
 
-def valid_results(scores: DataFrame) -> DataFrame:
-    """Current results whose points lie within the exam's range."""
-    return current_results(scores).where("valid")
+def valid_results(scores: DataFrame, columns: Sequence[str] = RESULT_OUTPUTS) -> DataFrame:
+    """Current results whose points lie within the exam's range (``columns`` as in current_results)."""
+    return current_results(scores, ["valid", *[c for c in columns if c != "valid"]]).where("valid").select(*columns)
 
 
 STUDENT_COLUMNS = ("student_id", "name", "class", "age", "email", "city", "enrolled_at", "updated_at",
@@ -67,12 +88,23 @@ def current_students(students: DataFrame) -> DataFrame:
     ).select("student_id", *[F.col(f"_row.{c}").alias(c) for c in STUDENT_COLUMNS[1:]], "versions")
 
 
-def first_scans(attendance: DataFrame) -> DataFrame:
+# Scan columns in the order that breaks ties between deliveries received at the same time.
+SCAN_TIE_ORDER = ("student_id", "class", "gate", "kind", "scanned_at", "payload")
+
+
+def first_scans(attendance: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``scan_id``: its earliest-received delivery.
 
     Re-deliveries repeat a scan with equal values and a later ``received_at``.
+    Only ``columns`` (default: all) are read and returned, with ``scan_id``
+    and ``received_at`` always included.
     """
-    return latest_per_key(attendance, ["scan_id"], ["received_at"], earliest=True)
+    if columns is None:
+        columns = ["scan_id", "received_at", *SCAN_TIE_ORDER]
+    keep = [c for c in SCAN_TIE_ORDER if c in columns]
+    first = latest_per_key(attendance.select("scan_id", "received_at", *keep), ["scan_id"], ["received_at"],
+                           earliest=True)
+    return first.select("scan_id", "received_at", *keep)
 
 
 def table_job(spark: SparkSession, base: str, tables: Sequence[str], processors: Sequence[Processor],

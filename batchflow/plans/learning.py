@@ -29,7 +29,7 @@ def is_held_out(c) -> F.Column:
 
 def scan_features(attendance: DataFrame) -> DataFrame:
     """Per badge: distinct scans, absence and lateness rates, and days seen."""
-    s = first_scans(attendance.where(F.col("student_id").isNotNull())).select(
+    s = first_scans(attendance.where(F.col("student_id").isNotNull()), ["student_id", "kind", "scanned_at"]).select(
         "student_id", kind_key("kind").alias("k"), F.to_date("scanned_at").alias("day"))
     return s.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("scans"),
@@ -40,7 +40,7 @@ def scan_features(attendance: DataFrame) -> DataFrame:
 
 def result_features(scores: DataFrame) -> DataFrame:
     """Per student: results, valid results, mean percent and its spread."""
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["student_id", "pct"]).where(F.col("student_id").isNotNull())
     return v.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_valid"), F.avg("pct").alias("avg_pct"),
                                        F.stddev_samp("pct").alias("sd_pct"))
 
@@ -99,8 +99,8 @@ def forecast_table(scores: DataFrame, attendance: DataFrame) -> DataFrame:
     out); a test row sees only training rows.  Test rows' percents never enter
     any feature.
     """
-    v = valid_results(scores).where(F.col("student_id").isNotNull()).select(
-        "score_id", "student_id", "subject", "term", "max_score", "pct").withColumn("test", is_held_out("score_id"))
+    v = valid_results(scores, ["score_id", "student_id", "subject", "term", "max_score", "pct"]).where(
+        F.col("student_id").isNotNull()).withColumn("test", is_held_out("score_id"))
     train_pct = F.when(~F.col("test"), F.col("pct"))
     own = F.when(~F.col("test"), F.col("pct")).otherwise(F.lit(0.0))
     own_n = F.when(~F.col("test"), F.lit(1)).otherwise(F.lit(0))
@@ -154,7 +154,7 @@ def student_clusters(spark: SparkSession, base: str) -> DataFrame:
     def cluster(students, attendance, scores):
         cur = current_students(students).where(F.col("student_id") != 1).select(
             "student_id", class_key("class").alias("class_key"))
-        v = valid_results(scores).where(F.col("student_id").isNotNull())
+        v = valid_results(scores, ["student_id", "subject", "pct"]).where(F.col("student_id").isNotNull())
         subjects = [r["subject"] for r in v.select("subject").distinct().orderBy("subject").limit(1000).collect()]
         per_subject = v.groupBy("student_id").pivot("subject", subjects).agg(F.avg("pct"))
         renamed = per_subject.select("student_id", *[F.col(f"`{s}`").alias(f"pct_{s}") for s in subjects])

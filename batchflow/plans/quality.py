@@ -29,7 +29,7 @@ def _teacher_workload(teachers, classes, scores):
     t_small = broadcast_if_small(t.select("teacher_id", "nk"))
     per_class = classes.select(name_match_key("teacher").alias("nk")).join(t_small, "nk").groupBy(
         "teacher_id").agg(F.count(F.lit(1)).alias("classes"))
-    graded = current_results(scores).select("student_id", name_match_key("grader").alias("nk")).join(t_small, "nk")
+    graded = current_results(scores, ["student_id", "grader"]).select("student_id", name_match_key("grader").alias("nk")).join(t_small, "nk")
     per_grader = graded.groupBy("teacher_id").agg(F.count(F.lit(1)).alias("graded"),
                                                   F.count_distinct("student_id").alias("students"))
     return t.join(per_class, "teacher_id", "left").join(per_grader, "teacher_id", "left").select(
@@ -43,7 +43,7 @@ def teacher_workload(spark: SparkSession, base: str) -> DataFrame:
 
 TEACHER_WORKLOAD_SQL = """WITH r AS (SELECT * FROM scores
   QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
-    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1)
+    graded_at DESC, student_id DESC NULLS LAST, grader DESC NULLS LAST) = 1)
 SELECT t.teacher_id, t.name,
   (SELECT count(*) FROM classes c WHERE lower(trim(c.teacher)) = lower(t.name)) AS classes,
   (SELECT count(*) FROM r WHERE lower(trim(r.grader)) = lower(t.name)) AS graded,

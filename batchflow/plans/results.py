@@ -13,6 +13,7 @@ from batchflow.operators import broadcast_if_small
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import (
     RESULT_COLUMNS,
+    result_raw_columns,
     code_query,
     current_results,
     current_students,
@@ -22,8 +23,15 @@ from batchflow.plans.common import (
 from batchflow.plans.io import NO_PARTITION_INFERENCE, read_back
 from batchflow.spec import CodeStep, Sink, SqlStep
 
-# DuckDB statement of the current results, shared by the result checks below.
-CURRENT_RESULTS_CTE = r"""current_results AS (
+
+def current_results_cte(*columns: str) -> str:
+    """DuckDB statement of the current results (and valid results) for checks of jobs using ``columns``.
+
+    Ties on the latest graded_at fall to the same raw columns, in the same
+    order, as :func:`current_results` reading only what ``columns`` need.
+    """
+    ties = "".join(f", {c} DESC NULLS LAST" for c in result_raw_columns(columns))
+    return r"""current_results AS (
   SELECT score_id, student_id,
     CASE WHEN trim(class) IS NULL OR trim(class) = '' THEN NULL
          WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END AS class_key,
@@ -34,10 +42,10 @@ CURRENT_RESULTS_CTE = r"""current_results AS (
   FROM (SELECT *, CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
                        THEN CAST(trim(score) AS DOUBLE) END AS points
         FROM scores
-        QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
-    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1) s
+        QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY graded_at DESC""" + ties + """) = 1) s
 ), valid_results AS (SELECT * FROM current_results WHERE valid)"""
 
+
 CURRENT_STUDENTS_CTE = r"""current_students AS (
   SELECT *, count(*) OVER (PARTITION BY student_id) AS versions
   FROM (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew
@@ -57,20 +65,21 @@ def score_results_clean(spark: SparkSession, base: str) -> DataFrame:
     """
     target = fresh_dir(spark, "score_results_clean")
     table_job(spark, base, ["scores"],
-              [CodeStep(inputs=("scores",), fn=lambda s: current_results(s).select(*RESULT_COLUMNS),
+              [CodeStep(inputs=("scores",), fn=lambda s: current_results(s, RESULT_COLUMNS),
                         output_df="clean")],
               [Sink(frame="clean", target=target, format="parquet", partition_by=("term",))],
               name="score_results_clean")
     return read_back(spark, target).select(*RESULT_COLUMNS)
 
 
-SCORE_RESULTS_CLEAN_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+SCORE_RESULTS_CLEAN_SQL = f"""WITH {current_results_cte(*RESULT_COLUMNS)}
 SELECT score_id, student_id, class_key, subject, term, taken_at, graded_at, points, valid, pct
 FROM current_results"""
 
 
 def _class_term(scores: DataFrame, classes: DataFrame) -> DataFrame:
-    per = current_results(scores).where(F.col("class_key").isNotNull()).groupBy("class_key", "term").agg(
+    r = current_results(scores, ["class_key", "term", "student_id", "valid", "pct"])
+    per = r.where(F.col("class_key").isNotNull()).groupBy("class_key", "term").agg(
         F.count_distinct("student_id").alias("n_students"),
         F.count(F.lit(1)).alias("n_results"),
         F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
@@ -94,7 +103,7 @@ def class_term_report(spark: SparkSession, base: str) -> DataFrame:
                                            "avg_pct", "teacher")
 
 
-CLASS_TERM_REPORT_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+CLASS_TERM_REPORT_SQL = f"""WITH {current_results_cte("class_key", "term", "student_id", "valid", "pct")}
 SELECT r.class_key, r.term, count(DISTINCT student_id) AS n_students, count(*) AS n_results,
        count(*) FILTER (WHERE valid) AS n_valid, avg(pct) FILTER (WHERE valid) AS avg_pct,
        any_value(c.teacher) AS teacher
@@ -114,10 +123,10 @@ def rerun_replaces_target(spark: SparkSession, base: str) -> DataFrame:
     cols = ("score_id", "subject", "pct", "term")
 
     def all_terms(scores):
-        return current_results(scores).select(*cols)
+        return current_results(scores, cols)
 
     def one_term(scores):
-        return current_results(scores).where(F.col("term") == "2024-fall").select(*cols)
+        return current_results(scores, cols).where(F.col("term") == "2024-fall")
 
     for fn in (all_terms, one_term):
         table_job(spark, base, ["scores"], [CodeStep(inputs=("scores",), fn=fn, output_df="out")],
@@ -126,7 +135,7 @@ def rerun_replaces_target(spark: SparkSession, base: str) -> DataFrame:
     return read_back(spark, target).select(*cols)
 
 
-RERUN_REPLACES_TARGET_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+RERUN_REPLACES_TARGET_SQL = f"""WITH {current_results_cte("score_id", "subject", "pct", "term")}
 SELECT score_id, subject, pct, term FROM current_results WHERE term = '2024-fall'"""
 
 
@@ -188,7 +197,7 @@ def partitioned_scan_pruned(spark: SparkSession, base: str) -> DataFrame:
     target = fresh_dir(spark, "partitioned_scan_pruned")
     table_job(spark, base, ["scores"],
               [CodeStep(inputs=("scores",), output_df="clean",
-                        fn=lambda s: current_results(s).select("score_id", "student_id", "pct", "term", "subject"))],
+                        fn=lambda s: current_results(s, ["score_id", "student_id", "pct", "term", "subject"]))],
               [Sink(frame="clean", target=target, partition_by=("term", "subject"))],
               name="partitioned_scan_pruned")
     back = read_back(spark, target)
@@ -196,7 +205,7 @@ def partitioned_scan_pruned(spark: SparkSession, base: str) -> DataFrame:
         "score_id", "student_id", "pct", "term", "subject")
 
 
-PARTITIONED_SCAN_PRUNED_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+PARTITIONED_SCAN_PRUNED_SQL = f"""WITH {current_results_cte("score_id", "student_id", "pct", "term", "subject")}
 SELECT score_id, student_id, pct, term, subject FROM current_results
 WHERE term = '2023-fall' AND subject IN ('math', 'science')"""
 
@@ -212,8 +221,8 @@ def catalog_table_ctas(spark: SparkSession, base: str) -> DataFrame:
     """
     location = fresh_dir(spark, "catalog_table_ctas")
     frames = table_job(spark, base, ["scores"], [
-        CodeStep(inputs=("scores",), fn=lambda s: valid_results(s).select(
-            "score_id", "student_id", "subject", "term", "pct"), output_alias="valid_current_results"),
+        CodeStep(inputs=("scores",), fn=lambda s: valid_results(
+            s, ["score_id", "student_id", "subject", "term", "pct"]), output_alias="valid_current_results"),
         SqlStep(text=f"DROP TABLE IF EXISTS {CATALOG_TABLE}"),
         SqlStep(text=f"CREATE TABLE {CATALOG_TABLE} USING parquet LOCATION '{location}' AS "
                      "SELECT * FROM global_temp.valid_current_results"),
@@ -222,14 +231,15 @@ def catalog_table_ctas(spark: SparkSession, base: str) -> DataFrame:
     return frames["out"]
 
 
-CATALOG_TABLE_CTAS_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+CATALOG_TABLE_CTAS_SQL = f"""WITH {current_results_cte("score_id", "student_id", "subject", "term", "pct")}
 SELECT score_id, student_id, subject, term, pct FROM valid_results"""
 
 
 # --- joins ---------------------------------------------------------------------------
 
 def _above_average(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull() & F.col("class_key").isNotNull())
+    v = valid_results(scores, ["student_id", "class_key", "pct"]).where(
+        F.col("student_id").isNotNull() & F.col("class_key").isNotNull())
     per_student = v.groupBy("class_key", "student_id").agg(F.avg("pct").alias("student_avg"))
     # Class totals are one row per class: a small side joined without moving the student rows.
     per_class = broadcast_if_small(v.groupBy("class_key").agg(F.avg("pct").alias("class_avg")))
@@ -242,7 +252,7 @@ def above_class_average(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _above_average, "above_class_average")
 
 
-ABOVE_CLASS_AVERAGE_SQL = f"""WITH {CURRENT_RESULTS_CTE},
+ABOVE_CLASS_AVERAGE_SQL = f"""WITH {current_results_cte("student_id", "class_key", "pct")},
 v AS (SELECT * FROM valid_results WHERE student_id IS NOT NULL AND class_key IS NOT NULL),
 s AS (SELECT class_key, student_id, avg(pct) AS student_avg FROM v GROUP BY 1, 2)
 SELECT s.class_key, s.student_id, s.student_avg,
@@ -251,7 +261,7 @@ FROM s WHERE s.student_avg > (SELECT avg(pct) FROM v WHERE v.class_key = s.class
 
 
 def _result_detail(scores, students, classes):
-    r = current_results(scores)
+    r = current_results(scores, ["score_id", "student_id", "class_key", "subject", "term", "pct"])
     s = current_students(students).select("student_id", "name")
     c = broadcast_if_small(classes.select(F.col("class").alias("class_key"), "teacher"))
     return r.join(s, "student_id").join(c, "class_key").select(
@@ -263,7 +273,7 @@ def result_detail_join(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores", "students", "classes"], _result_detail, "result_detail_join")
 
 
-RESULT_DETAIL_JOIN_SQL = f"""WITH {CURRENT_RESULTS_CTE}, {CURRENT_STUDENTS_CTE}
+RESULT_DETAIL_JOIN_SQL = f"""WITH {current_results_cte("score_id", "student_id", "class_key", "subject", "term", "pct")}, {CURRENT_STUDENTS_CTE}
 SELECT r.score_id, r.student_id, s.name, r.class_key, c.teacher, r.subject, r.term, r.pct
 FROM current_results r JOIN current_students s ON s.student_id = r.student_id
 JOIN classes c ON c.class = r.class_key"""
@@ -271,7 +281,7 @@ JOIN classes c ON c.class = r.class_key"""
 
 def _with_class(scores, classes):
     c = broadcast_if_small(classes.select(F.col("class").alias("class_key"), "teacher", "room"))
-    return current_results(scores).join(c, "class_key", "left").select("score_id", "class_key", "teacher", "room", "pct")
+    return current_results(scores, ["score_id", "class_key", "pct"]).join(c, "class_key", "left").select("score_id", "class_key", "teacher", "room", "pct")
 
 
 def results_with_class_small_side(spark: SparkSession, base: str) -> DataFrame:
@@ -283,7 +293,7 @@ def results_with_class_small_side(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores", "classes"], _with_class, "results_with_class_small_side")
 
 
-RESULTS_WITH_CLASS_SMALL_SIDE_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+RESULTS_WITH_CLASS_SMALL_SIDE_SQL = f"""WITH {current_results_cte("score_id", "class_key", "pct")}
 SELECT r.score_id, r.class_key, c.teacher, c.room, r.pct
 FROM current_results r LEFT JOIN classes c ON c.class = r.class_key"""
 
@@ -291,7 +301,7 @@ FROM current_results r LEFT JOIN classes c ON c.class = r.class_key"""
 # --- aggregations ----------------------------------------------------------------------
 
 def _class_subject_stats(scores):
-    v = valid_results(scores).where(F.col("class_key").isNotNull())
+    v = valid_results(scores, ["class_key", "subject", "pct"]).where(F.col("class_key").isNotNull())
     return v.groupBy("class_key", "subject").agg(
         F.count(F.lit(1)).alias("n"), F.sum("pct").alias("sum_pct"), F.avg("pct").alias("avg_pct"),
         F.min("pct").alias("min_pct"), F.max("pct").alias("max_pct"),
@@ -303,7 +313,7 @@ def class_subject_stats(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _class_subject_stats, "class_subject_stats")
 
 
-CLASS_SUBJECT_STATS_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+CLASS_SUBJECT_STATS_SQL = f"""WITH {current_results_cte("class_key", "subject", "pct")}
 SELECT class_key, subject, count(*) AS n, sum(pct) AS sum_pct, avg(pct) AS avg_pct,
        min(pct) AS min_pct, max(pct) AS max_pct
 FROM valid_results WHERE class_key IS NOT NULL
@@ -311,7 +321,7 @@ GROUP BY class_key, subject HAVING count(*) >= 5"""
 
 
 def _rollup(scores):
-    return valid_results(scores).rollup("term", "subject").agg(
+    return valid_results(scores, ["term", "subject", "pct"]).rollup("term", "subject").agg(
         F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("n"), F.avg("pct").alias("avg_pct")
     ).select("term", "subject", "level", "n", "avg_pct")
 
@@ -321,7 +331,7 @@ def score_rollup(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _rollup, "score_rollup")
 
 
-SCORE_ROLLUP_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+SCORE_ROLLUP_SQL = f"""WITH {current_results_cte("term", "subject", "pct")}
 SELECT term, subject, CAST(grouping(term, subject) AS INTEGER) AS level, count(*) AS n, avg(pct) AS avg_pct
 FROM valid_results GROUP BY ROLLUP (term, subject)"""
 
@@ -330,7 +340,7 @@ def _term_pivot(scores, terms):
     # The pivot values come from the terms table (a handful of rows), so the
     # output columns are known before any result is read.
     names = [r["term"] for r in terms.orderBy("starts_at").select("term").limit(10_000).collect()]
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["student_id", "term", "pct"]).where(F.col("student_id").isNotNull())
     wide = v.groupBy("student_id").pivot("term", names).agg(F.avg("pct"))
     return wide.select("student_id", *[F.col(f"`{n}`").alias("t_" + n.replace("-", "_")) for n in names])
 
@@ -340,7 +350,7 @@ def student_term_pivot(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores", "terms"], _term_pivot, "student_term_pivot")
 
 
-STUDENT_TERM_PIVOT_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+STUDENT_TERM_PIVOT_SQL = f"""WITH {current_results_cte("student_id", "term", "pct")}
 SELECT student_id,
   avg(pct) FILTER (WHERE term = '2021-fall') AS t_2021_fall,
   avg(pct) FILTER (WHERE term = '2022-spring') AS t_2022_spring,
@@ -354,7 +364,7 @@ FROM valid_results WHERE student_id IS NOT NULL GROUP BY student_id"""
 
 
 def _subject_statistics(scores):
-    return valid_results(scores).groupBy("subject").agg(
+    return valid_results(scores, ["subject", "term", "pct"]).groupBy("subject").agg(
         F.count(F.lit(1)).alias("n"),
         F.stddev_samp("pct").alias("stddev"),
         F.percentile("pct", F.lit(0.5)).alias("median"),
@@ -372,7 +382,7 @@ def subject_statistics(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _subject_statistics, "subject_statistics")
 
 
-SUBJECT_STATISTICS_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+SUBJECT_STATISTICS_SQL = f"""WITH {current_results_cte("subject", "term", "pct")}
 SELECT subject, count(*) AS n, stddev_samp(pct) AS stddev,
        quantile_cont(pct, 0.5) AS median, quantile_cont(pct, 0.9) AS p90,
        list_sort(list(DISTINCT term)) AS terms
@@ -381,7 +391,7 @@ FROM valid_results GROUP BY subject"""
 
 def _subject_quantiles(scores):
     q = F.percentile_approx("pct", [0.25, 0.5, 0.75], 10_000)
-    return valid_results(scores).groupBy("subject").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    return valid_results(scores, ["subject", "pct"]).groupBy("subject").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "subject", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
 
 
@@ -393,7 +403,8 @@ def subject_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 # --- windows ---------------------------------------------------------------------------------
 
 def _class_rank(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull() & F.col("class_key").isNotNull())
+    v = valid_results(scores, ["class_key", "student_id", "pct"]).where(
+        F.col("student_id").isNotNull() & F.col("class_key").isNotNull())
     # Averaged in decimal: equal averages are then exactly equal and share a rank.
     per = v.groupBy("class_key", "student_id").agg(
         F.avg(F.col("pct").cast("decimal(20,6)")).cast("double").alias("avg_pct"))
@@ -413,7 +424,7 @@ def class_student_rank(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _class_rank, "class_student_rank")
 
 
-CLASS_STUDENT_RANK_SQL = f"""WITH {CURRENT_RESULTS_CTE},
+CLASS_STUDENT_RANK_SQL = f"""WITH {current_results_cte("class_key", "student_id", "pct")},
 p AS (SELECT class_key, student_id, CAST(avg(CAST(pct AS DECIMAL(20, 6))) AS DOUBLE) AS avg_pct FROM valid_results
       WHERE student_id IS NOT NULL AND class_key IS NOT NULL GROUP BY 1, 2)
 SELECT class_key, student_id, avg_pct,
@@ -425,7 +436,8 @@ FROM p"""
 
 
 def _score_change(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["score_id", "student_id", "subject", "taken_at", "pct"]).where(
+        F.col("student_id").isNotNull())
     w = Window.partitionBy("student_id", "subject").orderBy("taken_at", "score_id")
     prev = F.lag("pct").over(w)
     return v.select("score_id", "student_id", "subject", "taken_at", "pct", prev.alias("prev_pct"),
@@ -437,7 +449,7 @@ def score_change(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _score_change, "score_change")
 
 
-SCORE_CHANGE_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+SCORE_CHANGE_SQL = f"""WITH {current_results_cte("score_id", "student_id", "subject", "taken_at", "pct")}
 SELECT score_id, student_id, subject, taken_at, pct,
   lag(pct) OVER w AS prev_pct, pct - lag(pct) OVER w AS delta, lead(taken_at) OVER w AS next_taken_at
 FROM valid_results WHERE student_id IS NOT NULL
@@ -447,7 +459,8 @@ _THIRTY_DAYS_MICROS = 30 * 86_400 * 1_000_000
 
 
 def _moving_average(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull()).withColumn(
+    v = valid_results(scores, ["score_id", "student_id", "taken_at", "pct"]).where(
+        F.col("student_id").isNotNull()).withColumn(
         "_t", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', taken_at)"))
     ordered = Window.partitionBy("student_id").orderBy("taken_at", "score_id")
     last3 = ordered.rowsBetween(-2, Window.currentRow)
@@ -462,7 +475,7 @@ def moving_average(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _moving_average, "moving_average")
 
 
-MOVING_AVERAGE_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+MOVING_AVERAGE_SQL = f"""WITH {current_results_cte("score_id", "student_id", "taken_at", "pct")}
 SELECT score_id, student_id, taken_at,
   avg(pct) OVER (PARTITION BY student_id ORDER BY taken_at, score_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg3,
   CAST(row_number() OVER (PARTITION BY student_id ORDER BY taken_at, score_id) AS INTEGER) AS running_n,
@@ -472,7 +485,7 @@ FROM valid_results WHERE student_id IS NOT NULL"""
 
 
 def _top_students(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["student_id", "pct"]).where(F.col("student_id").isNotNull())
     per = v.groupBy("student_id").agg(F.count(F.lit(1)).alias("n"), F.avg("pct").alias("avg_pct")).where("n >= 5")
     # Top-k: each task keeps its best ten, then one merge; never a global sort.
     top = per.orderBy(F.desc("avg_pct"), F.asc("student_id")).limit(10)
@@ -485,7 +498,7 @@ def top_students(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _top_students, "top_students")
 
 
-TOP_STUDENTS_SQL = f"""WITH {CURRENT_RESULTS_CTE},
+TOP_STUDENTS_SQL = f"""WITH {current_results_cte("student_id", "pct")},
 p AS (SELECT student_id, count(*) AS n, avg(pct) AS avg_pct FROM valid_results
       WHERE student_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 5)
 SELECT CAST(row_number() OVER (ORDER BY avg_pct DESC, student_id) AS INTEGER) AS pos, student_id, n, avg_pct
@@ -495,7 +508,7 @@ FROM p ORDER BY avg_pct DESC, student_id LIMIT 10"""
 # --- set operations -------------------------------------------------------------------------
 
 def _math_and_science(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["student_id", "subject"]).where(F.col("student_id").isNotNull())
     return v.where(F.col("subject") == "math").select("student_id").intersect(
         v.where(F.col("subject") == "science").select("student_id"))
 
@@ -505,7 +518,7 @@ def math_and_science(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _math_and_science, "math_and_science")
 
 
-MATH_AND_SCIENCE_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+MATH_AND_SCIENCE_SQL = f"""WITH {current_results_cte("student_id", "subject")}
 SELECT student_id FROM valid_results WHERE student_id IS NOT NULL AND subject = 'math'
 INTERSECT
 SELECT student_id FROM valid_results WHERE student_id IS NOT NULL AND subject = 'science'"""
@@ -514,7 +527,7 @@ SELECT student_id FROM valid_results WHERE student_id IS NOT NULL AND subject =
 # --- scalar, array and map functions ------------------------------------------------------------
 
 def _percent_bands(scores):
-    v = valid_results(scores)
+    v = valid_results(scores, ["score_id", "pct", "max_score", "points"])
     return v.select("score_id", F.round("pct", 1).alias("pct_1"),
                     (F.floor(F.col("pct") / 10) * 10).cast("int").alias("band"),
                     (F.col("max_score") - F.col("points")).alias("missed"))
@@ -525,14 +538,14 @@ def score_percent_bands(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _percent_bands, "score_percent_bands")
 
 
-SCORE_PERCENT_BANDS_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+SCORE_PERCENT_BANDS_SQL = f"""WITH {current_results_cte("score_id", "pct", "max_score", "points")}
 SELECT score_id, round(pct, 1) AS pct_1, CAST(floor(pct / 10) * 10 AS INTEGER) AS band,
        max_score - points AS missed
 FROM valid_results"""
 
 
 def _subject_arrays(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["score_id", "student_id", "subject", "pct"]).where(F.col("student_id").isNotNull())
     subjects = v.groupBy("student_id").agg(F.array_sort(F.collect_set("subject")).alias("subjects"))
     # Keep each student's three best results before collecting them: the
     # row-number limit is applied per task before the shuffle as well.
@@ -548,7 +561,7 @@ def student_subject_arrays(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["scores"], _subject_arrays, "student_subject_arrays")
 
 
-STUDENT_SUBJECT_ARRAYS_SQL = f"""WITH {CURRENT_RESULTS_CTE}
+STUDENT_SUBJECT_ARRAYS_SQL = f"""WITH {current_results_cte("score_id", "student_id", "subject", "pct")}
 SELECT student_id, list_sort(list(DISTINCT subject)) AS subjects,
        CAST(len(list(DISTINCT subject)) AS INTEGER) AS n_subjects,
        list_slice(list_reverse_sort(list(pct)), 1, 3) AS best3
@@ -556,7 +569,7 @@ FROM valid_results WHERE student_id IS NOT NULL GROUP BY student_id"""
 
 
 def _subject_map(scores):
-    v = valid_results(scores).where(F.col("student_id").isNotNull())
+    v = valid_results(scores, ["student_id", "subject", "pct"]).where(F.col("student_id").isNotNull())
     per = v.groupBy("student_id", "subject").agg(F.avg("pct").alias("avg_pct"))
     # Sorting (-mean, subject) puts the best subject first, ties to the alphabetically first.
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("avg_pct")).alias("k"), "subject")))
@@ -617,7 +630,7 @@ FROM classes c FULL OUTER JOIN u ON c.class = u.class_key"""
 
 
 def _orphans(scores, students, classes):
-    r = current_results(scores)
+    r = current_results(scores, ["score_id", "student_id", "class_key", "subject", "term", "pct"])
     known_students = students.select("student_id").where(F.col("student_id").isNotNull()).distinct() \
         .withColumn("_student_known", F.lit(True))
     known_classes = broadcast_if_small(classes.select(F.col("class").alias("class_key")).distinct()
@@ -651,7 +664,7 @@ def orphan_results_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return read_back(spark, f"{root}/quarantine")
 
 
-ORPHAN_RESULTS_QUARANTINE_SQL = f"""WITH {CURRENT_RESULTS_CTE},
+ORPHAN_RESULTS_QUARANTINE_SQL = f"""WITH {current_results_cte("score_id", "student_id", "class_key", "subject", "term", "pct")},
 f AS (
   SELECT score_id, student_id, class_key, list_sort(list_filter([
     CASE WHEN class_key IS NULL THEN 'class_null' END,

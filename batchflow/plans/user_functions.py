@@ -13,7 +13,7 @@ from batchflow.spec import CodeStep, SqlStep
 def register_letter_grade(scores: DataFrame, spark: SparkSession) -> DataFrame:
     """Register ``letter_grade`` for SQL and hand on the current results."""
     spark.udf.register("letter_grade", letter_grade)
-    return current_results(scores)
+    return current_results(scores, ["score_id", "pct"])
 
 
 def letter_grade_function(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +27,7 @@ def letter_grade_function(spark: SparkSession, base: str) -> DataFrame:
 
 LETTER_GRADE_FUNCTION_SQL = """WITH r AS (SELECT * FROM scores
   QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
-    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1),
+    graded_at DESC, score DESC NULLS LAST, max_score DESC NULLS LAST) = 1),
 p AS (SELECT score_id, CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
                AND CAST(trim(score) AS DOUBLE) BETWEEN 0 AND max_score
              THEN 100.0 * CAST(trim(score) AS DOUBLE) / max_score END AS pct FROM r)
@@ -38,7 +38,7 @@ SELECT score_id, pct, CASE WHEN pct >= 90 THEN 'A' WHEN pct >= 80 THEN 'B' WHEN
 def register_weighted_median(scores: DataFrame, spark: SparkSession) -> DataFrame:
     """Register ``weighted_median`` for SQL and hand on the valid results with a class."""
     spark.udf.register("weighted_median", weighted_median)
-    return valid_results(scores).where(F.col("class_key").isNotNull()).select("class_key", "pct")
+    return valid_results(scores, ["class_key", "pct"]).where(F.col("class_key").isNotNull())
 
 
 CLASS_MEDIAN_STEP_SQL = """WITH hist AS (
@@ -63,7 +63,7 @@ def class_median_function(spark: SparkSession, base: str) -> DataFrame:
 
 CLASS_MEDIAN_FUNCTION_SQL = """WITH r AS (SELECT * FROM scores
   QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY
-    graded_at DESC, student_id DESC NULLS LAST, class DESC NULLS LAST, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST, taken_at DESC NULLS LAST, grader DESC NULLS LAST, comment DESC NULLS LAST) = 1),
+    graded_at DESC, class DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST) = 1),
 p AS (SELECT CASE WHEN trim(class) IS NULL OR trim(class) = '' THEN NULL
                   WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END AS class_key,
              CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
@@ -76,7 +76,7 @@ WHERE pct IS NOT NULL AND class_key IS NOT NULL GROUP BY class_key"""
 def register_split_words(scores: DataFrame, spark: SparkSession) -> DataFrame:
     """Register the ``split_words`` table function and hand on results that carry a comment."""
     spark.udtf.register("split_words", SplitWords)
-    return current_results(scores).where(F.col("comment").isNotNull()).select("score_id", "comment")
+    return current_results(scores, ["score_id", "comment"]).where(F.col("comment").isNotNull())
 
 
 def comment_words(spark: SparkSession, base: str) -> DataFrame:

@@ -27,7 +27,11 @@ def write(df: DataFrame, sink: Sink) -> None:
                 " overwriting it would delete the input"
             )
     if sink.one_file_per_partition and sink.partition_by:
-        df = df.repartition(*sink.partition_by)
+        # An explicit task count: adaptive execution would otherwise fold a small
+        # result into one task that writes every folder in turn.
+        spark = df.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        df = df.repartition(tasks, *sink.partition_by)
     writer = df.write.format(sink.format).mode(sink.mode)
     if sink.partition_by:
         writer = writer.partitionBy(*sink.partition_by)

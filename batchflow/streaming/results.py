@@ -23,7 +23,7 @@ UPSERT_COLUMNS = ("score_id", "student_id", "subject", "term", "graded_at", "poi
 def upsert_results(target: str):
     """A ``foreachBatch`` function merging each batch of raw results into the target log."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(current_results(batch).select(*UPSERT_COLUMNS), target, batch_id)
+        write_batch(current_results(batch, UPSERT_COLUMNS), target, batch_id)
     return process
 
 
