@@ -132,12 +132,12 @@ FROM attendance GROUP BY gate"""
 
 def _daily_badges(attendance):
     return attendance.groupBy(F.to_date("scanned_at").alias("day")).agg(
-        F.approx_count_distinct("student_id", 0.01).alias("approx_students"),
+        F.approx_count_distinct("student_id", 0.02).alias("approx_students"),
         F.count_distinct("student_id").alias("exact_students"))
 
 
 def daily_badges_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Per day: a HyperLogLog++ estimate (1% relative error) and the exact count of badge holders."""
+    """Per day: a HyperLogLog++ estimate (2% relative standard error) and the exact count of badge holders."""
     return code_query(spark, base, ["attendance"], _daily_badges, "daily_badges_approx")
 
 
@@ -146,7 +146,11 @@ def _clustered(attendance):
     # day spans few tasks (bounded files per day) and the sort inside each task is
     # the order readers want.  The writer's partitioning by day keeps that order.
     d = attendance.withColumn("day", F.to_date("scanned_at"))
-    return d.repartitionByRange("day", "scanned_at", "scan_id").sortWithinPartitions("day", "scanned_at", "scan_id")
+    spark = d.sparkSession
+    # An explicit task count, so adaptive execution does not fold the ranges into one writer.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return d.repartitionByRange(tasks, "day", "scanned_at", "scan_id").sortWithinPartitions(
+        "day", "scanned_at", "scan_id")
 
 
 def clustered_scan_export(spark: SparkSession, base: str) -> DataFrame:

@@ -155,7 +155,8 @@ def student_clusters(spark: SparkSession, base: str) -> DataFrame:
         cur = current_students(students).where(F.col("student_id") != 1).select(
             "student_id", class_key("class").alias("class_key"))
         v = valid_results(scores, ["student_id", "subject", "pct"]).where(F.col("student_id").isNotNull())
-        subjects = [r["subject"] for r in v.select("subject").distinct().orderBy("subject").limit(1000).collect()]
+        # The pivot columns are the subjects examined: a short list, known before the pivot runs.
+        subjects = [r["subject"] for r in v.select("subject").distinct().orderBy("subject").collect()]
         per_subject = v.groupBy("student_id").pivot("subject", subjects).agg(F.avg("pct"))
         renamed = per_subject.select("student_id", *[F.col(f"`{s}`").alias(f"pct_{s}") for s in subjects])
         feats = ["absent_rate", "late_rate", "avg_pct"] + [f"pct_{s}" for s in subjects]

@@ -12,7 +12,6 @@ from batchflow.functions import parse_decimal
 from batchflow.operators import broadcast_if_small
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import code_query, current_results, table_job
-from batchflow.plans.io import read_back
 from batchflow.spec import CodeStep, Sink
 
 RAW_TABLES = ("classes", "teachers", "terms", "students", "scores", "attendance", "export_lines")

@@ -20,7 +20,7 @@ from batchflow.plans.common import (
     table_job,
     valid_results,
 )
-from batchflow.plans.io import NO_PARTITION_INFERENCE, read_back
+from batchflow.plans.io import read_back
 from batchflow.spec import CodeStep, Sink, SqlStep
 
 
@@ -339,7 +339,7 @@ FROM valid_results GROUP BY ROLLUP (term, subject)"""
 def _term_pivot(scores, terms):
     # The pivot values come from the terms table (a handful of rows), so the
     # output columns are known before any result is read.
-    names = [r["term"] for r in terms.orderBy("starts_at").select("term").limit(10_000).collect()]
+    names = [r["term"] for r in terms.orderBy("starts_at").select("term").collect()]
     v = valid_results(scores, ["student_id", "term", "pct"]).where(F.col("student_id").isNotNull())
     wide = v.groupBy("student_id").pivot("term", names).agg(F.avg("pct"))
     return wide.select("student_id", *[F.col(f"`{n}`").alias("t_" + n.replace("-", "_")) for n in names])
@@ -505,6 +505,42 @@ SELECT CAST(row_number() OVER (ORDER BY avg_pct DESC, student_id) AS INTEGER) AS
 FROM p ORDER BY avg_pct DESC, student_id LIMIT 10"""
 
 
+# --- subqueries ---------------------------------------------------------------------------
+
+CLASS_TOP_SCORERS_STEP_SQL = """WITH per_student AS (
+  SELECT class_key, student_id, CAST(avg(CAST(pct AS DECIMAL(20, 6))) AS DOUBLE) AS avg_pct
+  FROM global_temp.class_results
+  GROUP BY class_key, student_id)
+SELECT p.class_key, p.student_id, p.avg_pct
+FROM per_student p
+WHERE p.avg_pct = (SELECT max(q.avg_pct) FROM per_student q WHERE q.class_key = p.class_key)
+  AND EXISTS (SELECT 1 FROM attendance a WHERE a.student_id = p.student_id)"""
+
+
+def class_top_scorers(spark: SparkSession, base: str) -> DataFrame:
+    """Per class, the students with the class's best mean percent who were seen by a scanner.
+
+    Written as SQL with a common table expression, a correlated scalar
+    subquery (decorrelated by Spark into a per-class aggregate joined back)
+    and an EXISTS test (a semi join).
+    """
+    return table_job(spark, base, ["scores", "attendance"], [
+        CodeStep(inputs=("scores",), output_alias="class_results",
+                 fn=lambda s: valid_results(s, ["class_key", "student_id", "pct"]).where(
+                     F.col("student_id").isNotNull() & F.col("class_key").isNotNull())),
+        SqlStep(text=CLASS_TOP_SCORERS_STEP_SQL, output_df="out"),
+    ], name="class_top_scorers")["out"]
+
+
+CLASS_TOP_SCORERS_SQL = f"""WITH {current_results_cte("class_key", "student_id", "pct")},
+per_student AS (
+  SELECT class_key, student_id, CAST(avg(CAST(pct AS DECIMAL(20, 6))) AS DOUBLE) AS avg_pct
+  FROM valid_results WHERE student_id IS NOT NULL AND class_key IS NOT NULL GROUP BY 1, 2)
+SELECT p.class_key, p.student_id, p.avg_pct FROM per_student p
+WHERE p.avg_pct = (SELECT max(q.avg_pct) FROM per_student q WHERE q.class_key = p.class_key)
+  AND EXISTS (SELECT 1 FROM attendance a WHERE a.student_id = p.student_id)"""
+
+
 # --- set operations -------------------------------------------------------------------------
 
 def _math_and_science(scores):

@@ -16,7 +16,7 @@ from batchflow.operators import connected_components
 from batchflow.paths import fresh_dir
 from batchflow.pipeline import run
 from batchflow.plans.common import STUDENT_COLUMNS, code_query, current_students, table_job
-from batchflow.plans.io import CSV_TEXT_OPTIONS, NO_PARTITION_INFERENCE, read_back
+from batchflow.plans.io import CSV_TEXT_OPTIONS, read_back
 from batchflow.sources import table_sources
 from batchflow.spec import CodeStep, Job, Sink, Source, SqlStep
 
@@ -342,7 +342,7 @@ def partitioned_sink_two_levels(spark: SparkSession, base: str) -> DataFrame:
     """
     target = fresh_dir(spark, "partitioned_sink_two_levels")
     table_job(spark, base, ["students"], [CodeStep(inputs=("students",), fn=current_students, output_df="snapshot")],
-              [Sink(frame="snapshot", target=target, partition_by=("class", "age"))],
+              [Sink(frame="snapshot", target=target, partition_by=("class", "age"), one_file_per_partition=True)],
               name="partitioned_sink_two_levels")
     back = read_back(spark, target)
     return back.groupBy("class", "age").agg(F.count(F.lit(1)).alias("n_rows"))
