@@ -42,9 +42,35 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
         return None
 
 
-def read_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every row written to the log, without the batch column."""
-    return spark.read.parquet(root).drop(BATCH_COLUMN)
+def write_batch_by(df: DataFrame, root: str, batch_id: int, partition: str) -> None:
+    """Write one micro-batch under ``<root>/<partition>=<value>/batch_id=<n>``.
+
+    Dynamic partition overwrite replaces only this batch's folders, so a
+    replay rewrites them, and readers can list just the ``partition`` values
+    they need instead of every batch ever written.
+    """
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.partitionBy(partition, BATCH_COLUMN)
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root))
+
+
+def read_partitions(spark: SparkSession, root: str, partition: str, values: Sequence[str],
+                    schema=None) -> DataFrame | None:
+    """Rows under the listed ``partition`` values only (a glob, so only those folders are listed)."""
+    if not values:
+        return None
+    pattern = f"{root}/{partition}={{{','.join(values)}}}"
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.parquet(pattern)
+    except AnalysisException:
+        return None
+
+
+def read_rows(spark: SparkSession, root: str, drop: Sequence[str] = ()) -> DataFrame:
+    """Every row written to the log, without the batch column (and any ``drop`` columns)."""
+    return spark.read.parquet(root).drop(BATCH_COLUMN, *drop)
 
 
 def read_latest(spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

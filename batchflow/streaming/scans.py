@@ -19,21 +19,24 @@ window alignment on the wall clock regardless of the session time zone.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchflow.functions import class_key, kind_key, parse_payload
 from batchflow.operators import latest_per_key
-from batchflow.streaming.batch_log import BATCH_COLUMN, read_batches, write_batch
+from batchflow.streaming.batch_log import BATCH_COLUMN, read_partitions, write_batch, write_batch_by
 
 SCAN_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
                "scanned_at timestamp_ntz, received_at timestamp_ntz, payload string")
 SCAN_COLUMNS = ("scan_id", "student_id", "class", "gate", "kind", "scanned_at", "received_at")
 STORED_SCAN_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
                       "scanned_at timestamp_ntz, received_at timestamp_ntz")
+ARRIVAL_DAY = "arrival_day"
 DEDUP_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
-                f"scanned_at timestamp_ntz, received_at timestamp_ntz, {BATCH_COLUMN} int")
+                f"scanned_at timestamp_ntz, received_at timestamp_ntz, {ARRIVAL_DAY} date, {BATCH_COLUMN} int")
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -70,26 +73,36 @@ def first_arrivals(spark: SparkSession, target: str, horizon: str = "2 days"):
     (an aggregation that combines map-side).  Scans already written by an
     earlier batch are removed by an anti join against the output of the last
     ``horizon`` of arrival time only: re-deliveries come within a day, so
-    older output never needs reading and the lookup stays bounded.
+    older output is never read.  Each batch writes one folder under the day
+    of its latest arrival; batches come in arrival order, so every batch that
+    can hold a recent scan sits under a day from ``oldest - horizon`` on, and
+    the lookup lists only those folders however long the stream has run.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*SCAN_COLUMNS).persist()
-        first = latest_per_key(batch, ["scan_id"], ["received_at"], earliest=True)
-        oldest = batch.agg(F.min("received_at")).first()[0]
-        if oldest is None:
+        span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+        if span["lo"] is None:
             batch.unpersist()
             return
+        lo = span["lo"] - _horizon(horizon)
+        days = [str(lo.date() + timedelta(days=i)) for i in range((span["hi"].date() - lo.date()).days + 1)]
+        first = latest_per_key(batch, ["scan_id"], ["received_at"], earliest=True)
+        prior = read_partitions(spark, target, ARRIVAL_DAY, days, schema=DEDUP_SCHEMA)
         fresh = first
-        prior = read_batches(spark, target, schema=DEDUP_SCHEMA)
         if prior is not None:
-            seen = prior.where((F.col(BATCH_COLUMN) < batch_id) & (
-                F.col("received_at") >= F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))).select("scan_id")
+            seen = prior.where((F.col(BATCH_COLUMN) < batch_id) & (F.col("received_at") >= F.lit(lo))).select(
+                "scan_id")
             fresh = first.join(seen, "scan_id", "left_anti")
-        write_batch(fresh, target, batch_id)
+        write_batch_by(fresh.withColumn(ARRIVAL_DAY, F.lit(span["hi"].date())), target, batch_id, ARRIVAL_DAY)
         batch.unpersist()
     return process
 
 
+def _horizon(text: str) -> timedelta:
+    amount, unit = text.split()
+    return timedelta(**{unit if unit.endswith("s") else unit + "s": float(amount)})
+
+
 def start_scan_dedup(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1,
                      available_now: bool = True) -> StreamingQuery:
     """Stream scan files from ``source`` and append each scan's first delivery to ``target``."""
