@@ -56,6 +56,22 @@ def attendance_json_ingest(spark: SparkSession, base: str) -> DataFrame:
     return read_back(spark, target).select(*PARSED_COLUMNS)
 
 
+ATTENDANCE_JSON_INGEST_SQL = """WITH p AS (
+  SELECT scan_id, student_id, scanned_at, payload,
+         coalesce(json_type(try_cast(payload AS JSON)) = 'OBJECT', false) AS payload_ok
+  FROM attendance)
+SELECT scan_id, student_id, scanned_at, payload_ok,
+  CASE WHEN payload_ok THEN json_extract_string(payload, '$.device') END AS device,
+  CASE WHEN payload_ok AND regexp_full_match(json_extract_string(payload, '$.battery'), '-?[0-9]{1,9}')
+       THEN CAST(json_extract_string(payload, '$.battery') AS INTEGER) END AS battery,
+  CASE WHEN payload_ok AND json_type(try_cast(payload AS JSON), '$.temp_c') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(payload, '$.temp_c') AS DOUBLE) END AS temp_c,
+  CASE WHEN payload_ok AND json_type(try_cast(payload AS JSON), '$.tags') = 'ARRAY'
+       THEN CAST(json_extract(payload, '$.tags') AS VARCHAR[]) END AS tags,
+  CASE WHEN payload_ok THEN json_extract_string(payload, '$.note') END AS note
+FROM p"""
+
+
 FILTER_PREDICATES_SQL = """SELECT scan_id, student_id, gate, kind, scanned_at FROM attendance
 WHERE lower(trim(kind)) IN ('late', 'absent')
   AND gate LIKE 'gate-%'
@@ -340,6 +356,16 @@ def absence_streaks(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["attendance"], _absence_runs, "absence_streaks")
 
 
+ABSENCE_STREAKS_SQL = """WITH d AS (
+  SELECT DISTINCT student_id, CAST(scanned_at AS DATE) AS day FROM attendance
+  WHERE student_id IS NOT NULL AND student_id <> 1 AND lower(trim(kind)) = 'absent'),
+i AS (SELECT *, (date_diff('day', DATE '1970-01-05', day) // 7) * 5
+                + least(date_diff('day', DATE '1970-01-05', day) % 7, 4) AS step FROM d),
+g AS (SELECT *, step - row_number() OVER (PARTITION BY student_id ORDER BY step) AS island FROM i)
+SELECT student_id, min(day) AS start_day, max(day) AS end_day, CAST(max(step) - min(step) + 1 AS INTEGER) AS days
+FROM g GROUP BY student_id, island HAVING max(step) - min(step) + 1 >= 2"""
+
+
 def _cohorts(students, attendance):
     cur = current_students(students).where(F.col("enrolled_at").isNotNull() & (F.col("student_id") != 1)).select(
         "student_id", F.trunc(F.col("enrolled_at").cast("date"), "month").alias("cohort_month"))
@@ -400,3 +426,23 @@ def _risk(students, attendance, scores):
 def student_risk_report(spark: SparkSession, base: str) -> DataFrame:
     """Per current student: absence and lateness rates, mean percent and an at-risk flag."""
     return code_query(spark, base, ["students", "attendance", "scores"], _risk, "student_risk_report")
+
+
+STUDENT_RISK_REPORT_SQL = """WITH cs AS (
+  SELECT DISTINCT student_id FROM students WHERE student_id <> 1),
+f AS (SELECT student_id, lower(trim(kind)) AS k FROM attendance
+      WHERE student_id IS NOT NULL AND student_id <> 1
+      QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at, student_id NULLS FIRST,
+                                 kind NULLS FIRST) = 1),
+s AS (SELECT student_id, count(*) AS scans, count(*) FILTER (WHERE k = 'absent') AS a,
+             count(*) FILTER (WHERE k = 'late') AS l FROM f GROUP BY 1),
+r AS (SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY graded_at DESC,
+        student_id DESC NULLS LAST, score DESC NULLS LAST, max_score DESC NULLS LAST) = 1),
+v AS (SELECT student_id, avg(100.0 * CAST(trim(score) AS DOUBLE) / max_score) AS avg_pct FROM r
+      WHERE regexp_full_match(trim(score), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+        AND CAST(trim(score) AS DOUBLE) BETWEEN 0 AND max_score AND student_id IS NOT NULL GROUP BY 1)
+SELECT cs.student_id, coalesce(s.scans, 0) AS scans,
+       CASE WHEN s.scans > 0 THEN s.a / s.scans END AS absent_rate,
+       CASE WHEN s.scans > 0 THEN s.l / s.scans END AS late_rate, v.avg_pct,
+       (CASE WHEN s.scans > 0 THEN s.a / s.scans END) > 0.1 OR v.avg_pct < 60 AS at_risk
+FROM cs LEFT JOIN s USING (student_id) LEFT JOIN v USING (student_id)"""

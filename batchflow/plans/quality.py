@@ -118,6 +118,25 @@ def table_profile(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, list(RAW_TABLES), _profiles, "table_profile")
 
 
+# Columns of the raw tables, in table order.
+RAW_TABLE_COLUMNS = {
+    "classes": ("class", "teacher", "average", "room", "capacity"),
+    "teachers": ("teacher_id", "name", "email", "subject", "hired_at"),
+    "terms": ("term", "starts_at", "ends_at"),
+    "students": ("student_id", "name", "class", "age", "email", "city", "enrolled_at", "updated_at", "withdrew"),
+    "scores": ("score_id", "student_id", "class", "subject", "term", "score", "max_score", "taken_at", "graded_at",
+               "grader", "comment"),
+    "attendance": ("scan_id", "student_id", "class", "gate", "kind", "scanned_at", "received_at", "payload"),
+    "export_lines": ("line_id", "file", "line_no", "line"),
+}
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", '{c}' AS "column", count(*) AS rows, count(*) - count("{c}") AS nulls,
+       count(DISTINCT CAST("{c}" AS VARCHAR)) AS "distinct", CAST(min(length(CAST("{c}" AS VARCHAR))) AS INTEGER) AS min_len,
+       CAST(max(length(CAST("{c}" AS VARCHAR))) AS INTEGER) AS max_len FROM {t}"""
+    for t, cols in RAW_TABLE_COLUMNS.items() for c in cols)
+
+
 def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows, repeated rows, distinct keys and keys found in several distinct rows.
 

@@ -188,6 +188,10 @@ def format_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+FORMAT_ROUNDTRIP_SQL = """SELECT f AS format, (SELECT count(*) FROM scores) AS rows_read, true AS same
+FROM (VALUES ('parquet'), ('orc'), ('json'), ('csv')) v(f)"""
+
+
 def partitioned_scan_pruned(spark: SparkSession, base: str) -> DataFrame:
     """Write clean results partitioned by term and subject; read back only some partitions.
 

@@ -83,7 +83,10 @@ def roster_csv_export(spark: SparkSession, base: str) -> DataFrame:
     return read_pipe_csv(spark, target, schema=frames["students"].schema)
 
 
-ROSTER_CSV_EXPORT_SQL = "SELECT * FROM students"
+# The CSV round trip turns empty text into null.
+ROSTER_CSV_EXPORT_SQL = """SELECT student_id, nullif(name, '') AS name, nullif(class, '') AS class,
+  nullif(age, '') AS age, nullif(email, '') AS email, nullif(city, '') AS city, enrolled_at, updated_at, withdrew
+FROM students"""
 
 CUSTOMER_SLICE_SCHEMA = ("n_nationkey int, c_custkey bigint, c_name string, c_acctbal double, "
                          "n_name string, n_regionkey int")
@@ -229,6 +232,17 @@ def _normalized(students):
         email_hash("email").alias("email_hash"))
 
 
+NAME_NORMALIZE_SQL = r"""WITH d AS (SELECT DISTINCT student_id, name, email FROM students),
+k AS (SELECT *, nullif(lower(regexp_replace(regexp_replace(nfc_normalize(name), '^\s+|\s+$', '', 'g'),
+                                            '\s+', ' ', 'g')), '') AS name_key FROM d)
+SELECT student_id, name, email, name_key,
+  CASE WHEN name_key IS NOT NULL
+       THEN array_to_string(list_transform(string_split(name_key, ' '), lambda w: upper(left(w, 1))), '') END
+       AS initials,
+  CASE WHEN email IS NOT NULL THEN sha256(lower(trim(email))) END AS email_hash
+FROM k"""
+
+
 def name_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Matching keys for names and e-mails: NFC lower-case name, initials, SHA-256 of the e-mail."""
     return code_query(spark, base, ["students"], _normalized, "name_normalize")
@@ -348,6 +362,14 @@ def partitioned_sink_two_levels(spark: SparkSession, base: str) -> DataFrame:
     return back.groupBy("class", "age").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+PARTITIONED_SINK_TWO_LEVELS_SQL = """WITH d AS (
+  SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew FROM students),
+cur AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC,
+        name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST,
+        city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1)
+SELECT nullif(class, '') AS class, nullif(age, '') AS age, count(*) AS n_rows FROM cur GROUP BY 1, 2"""
+
+
 # --- identity resolution and sampling ----------------------------------------------------------------
 
 def identity_links(students: DataFrame) -> DataFrame:

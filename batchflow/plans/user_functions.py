@@ -86,3 +86,11 @@ def comment_words(spark: SparkSession, base: str) -> DataFrame:
         SqlStep(text="SELECT r.score_id, w.pos, w.word FROM global_temp.commented_results r, "
                      "LATERAL split_words(r.comment) w", output_df="out"),
     ], name="comment_words")["out"]
+
+
+COMMENT_WORDS_SQL = r"""WITH r AS (SELECT * FROM scores QUALIFY row_number() OVER (
+    PARTITION BY score_id ORDER BY graded_at DESC, comment DESC NULLS LAST) = 1),
+w AS (SELECT score_id, string_split_regex(regexp_replace(comment, '^\s+|\s+$', '', 'g'), '\s+') AS ws
+      FROM r WHERE comment IS NOT NULL)
+SELECT score_id, CAST(unnest(range(1, len(ws) + 1)) AS INTEGER) AS pos, lower(unnest(ws)) AS word
+FROM w WHERE ws <> ['']"""
