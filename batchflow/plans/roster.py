@@ -325,7 +325,8 @@ FROM cur LEFT JOIN b USING (student_id) LEFT JOIN n USING (student_id)"""
 
 def _transfers(students):
     d = students.select("student_id", "updated_at", class_key("class").alias("class_key")).distinct()
-    w = Window.partitionBy("student_id").orderBy("updated_at")
+    # Versions are ordered by time; the class key settles a tie, so the order never depends on the run.
+    w = Window.partitionBy("student_id").orderBy("updated_at", "class_key")
     prev = F.lag("class_key").over(w)
     first = F.row_number().over(w) == 1
     return d.select("student_id", F.col("updated_at").alias("moved_at"), prev.alias("from_class"),
@@ -343,7 +344,8 @@ CLASS_TRANSFER_HISTORY_SQL = """WITH d AS (SELECT DISTINCT student_id, updated_a
         WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END AS class_key
    FROM (SELECT DISTINCT * FROM students)),
 l AS (SELECT student_id, updated_at AS moved_at, lag(class_key) OVER w AS from_class, class_key AS to_class,
-             row_number() OVER w AS rn FROM d WINDOW w AS (PARTITION BY student_id ORDER BY updated_at))
+             row_number() OVER w AS rn FROM d
+      WINDOW w AS (PARTITION BY student_id ORDER BY updated_at, class_key NULLS FIRST))
 SELECT student_id, moved_at, from_class, to_class FROM l
 WHERE rn > 1 AND from_class IS DISTINCT FROM to_class"""
 
