@@ -13,11 +13,29 @@ import argparse
 import logging
 import sys
 
+import yaml
+
 from pyspark.sql import SparkSession
 
 from batchflow.jobfile import load_job
 from batchflow.pipeline import run
-from batchflow.spec import JobError
+from batchflow.spec import JobError, option_map
+
+
+def session_settings(path: str | None) -> dict[str, str]:
+    """Session settings from an application file: a ``spark`` list of maps or a ``settings`` map.
+
+    Other sections are ignored.  Keys must be Spark settings (``spark.*``).
+    """
+    if not path:
+        return {}
+    try:
+        with open(path, encoding="utf-8") as fh:
+            doc = yaml.safe_load(fh) or {}
+    except (OSError, yaml.YAMLError) as exc:
+        raise JobError(f"{path}: cannot read settings: {exc}") from exc
+    settings = option_map(doc.get("settings") or doc.get("spark"))
+    return {k: v for k, v in settings.items() if k.startswith("spark.")}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     run_cmd.add_argument("job", help="path of the job file")
     run_cmd.add_argument("--var", action="append", default=[], metavar="NAME=VALUE",
                          help="value for a ${NAME} placeholder; may repeat")
+    run_cmd.add_argument("--settings", metavar="FILE",
+                         help="YAML file whose 'spark' list (or 'settings' map) configures the session")
     run_cmd.add_argument("--check", action="store_true", help="validate the job file and stop")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
@@ -44,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
             validate(job)
             print(f"{args.job}: {len(job.sources)} sources, {len(job.processors)} steps, {len(job.sinks)} sinks")
             return 0
-        spark = SparkSession.builder.appName(f"batchflow {args.job}").getOrCreate()
+        builder = SparkSession.builder.appName(f"batchflow {args.job}")
+        for key, value in session_settings(args.settings).items():
+            builder = builder.config(key, value)
+        spark = builder.getOrCreate()
         try:
             run(spark, job)
         finally:

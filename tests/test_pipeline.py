@@ -248,3 +248,18 @@ def test_step_errors_name_the_step(spark):
         run(spark, Job(processors=(SqlStep(text="select * from no_such_table_anywhere", output_df="broken"),)))
     with pytest.raises(AnalysisException):
         spark.sql("select * from no_such_table_anywhere")
+
+
+def test_command_line_checks_a_job_file(tmp_path, capsys):
+    from batchflow.__main__ import main, session_settings
+    from batchflow.jobs import job_file
+
+    args = ["run", job_file("roster_class_report.yml"), "--check"]
+    for name in ("students_csv", "classes_csv", "roster_target", "joined_target"):
+        args += ["--var", f"{name}=/data/{name}"]
+    assert main(args) == 0
+    assert "2 sources, 2 steps, 2 sinks" in capsys.readouterr().out
+    assert main(["run", job_file("roster_class_report.yml"), "--check"]) == 1
+    app = tmp_path / "app.yml"
+    app.write_text("spark:\n  - spark.sql.shuffle.partitions: 16\n  - app.name: ignored\nelastic:\n  - a: b\n")
+    assert session_settings(str(app)) == {"spark.sql.shuffle.partitions": "16"}
