@@ -15,6 +15,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The check is a bounded count (it stops reading after ``max_rows + 1``
     rows).  A larger side is returned unchanged, so the join falls back to a
     shuffle join that adaptive execution may still convert at run time.
+    Use it on sides that are cheap to read, such as a dimension table: the
+    count runs the side's plan once more.  For a small side computed from a
+    large input, leave the choice to adaptive execution, which measures the
+    shuffled result instead of computing it twice.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -377,7 +377,7 @@ def _cohorts(students, attendance):
         "cohort_month", F.months_between("scan_month", "cohort_month").cast("int").alias("month_offset"))
     active = j.where(F.col("month_offset") >= 0).groupBy("cohort_month", "month_offset").agg(
         F.count(F.lit(1)).alias("active"))
-    return active.join(broadcast_if_small(sizes), "cohort_month").select(
+    return active.join(sizes, "cohort_month").select(
         "cohort_month", "month_offset", "cohort_size", "active",
         (F.col("active") / F.col("cohort_size")).alias("share"))
 

@@ -245,8 +245,10 @@ def _above_average(scores):
     v = valid_results(scores, ["student_id", "class_key", "pct"]).where(
         F.col("student_id").isNotNull() & F.col("class_key").isNotNull())
     per_student = v.groupBy("class_key", "student_id").agg(F.avg("pct").alias("student_avg"))
-    # Class totals are one row per class: a small side joined without moving the student rows.
-    per_class = broadcast_if_small(v.groupBy("class_key").agg(F.avg("pct").alias("class_avg")))
+    # Class totals are one row per class.  Adaptive execution sees how small that
+    # shuffle output is and broadcasts it at run time, so the student rows are
+    # not moved again; counting it up front would compute the results twice.
+    per_class = v.groupBy("class_key").agg(F.avg("pct").alias("class_avg"))
     return per_student.join(per_class, "class_key").where(F.col("student_avg") > F.col("class_avg")).select(
         "class_key", "student_id", "student_avg", "class_avg")
 
