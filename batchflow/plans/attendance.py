@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, kind_key, parse_payload
-from batchflow.operators import broadcast_if_small, interval_join, weekday_index
+from batchflow.operators import interval_join, weekday_index
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import code_query, current_students, first_scans, table_job
 from batchflow.plans.io import read_back
