@@ -11,6 +11,7 @@ engine settings.  Accepted keys, with clearer synonyms:
 * sink: ``type`` (``hdfs`` or ``file``), ``persiteDf`` (or ``inputDf``),
   ``target``, ``format``, ``options``, ``partitionby`` (or ``partitionBy``),
   ``disabled``, ``mode``, ``ifMissing``
+* any source or processor: ``persist: true`` keeps its frame while the sinks run
 
 Placeholders such as ``${students_csv}`` are replaced from ``variables`` before
 parsing, so one job file serves many environments.  Job files may hold Python
@@ -57,6 +58,7 @@ def job_from_dict(doc: Mapping[str, Any], name: str = "job") -> Job:
             schema=s.get("schema"),
             output_df=_first(s, "outputDf", "output_df"),
             output_alias=_first(s, "outputAlias", "output_alias"),
+            persist=is_disabled(s.get("persist")),
         ))
     for i, p in enumerate(doc.get("processors") or []):
         kind = str(p.get("type", "")).lower()
@@ -65,13 +67,14 @@ def job_from_dict(doc: Mapping[str, Any], name: str = "job") -> Job:
         scope = str(_first(p, "aliasScope", "alias_scope", default="global"))
         if kind == "sql":
             processors.append(SqlStep(text=str(_first(p, "text", default="")), output_df=out_df,
-                                      output_alias=alias, alias_scope=scope))
+                                      output_alias=alias, alias_scope=scope, persist=is_disabled(p.get("persist"))))
         elif kind in ("dataframe", "code"):
             processors.append(CodeStep(
                 inputs=split_names(_first(p, "inputDf", "inputs", default=())),
                 text=_first(p, "text"), function=_first(p, "function"),
                 output_df=out_df, output_alias=alias, alias_scope=scope,
                 if_missing=str(_first(p, "ifMissing", "if_missing", default="fail")),
+                persist=is_disabled(p.get("persist")),
             ))
         else:
             raise JobError(f"{name}: processors[{i}]: unknown type {kind!r}")

@@ -15,6 +15,7 @@ import inspect
 import logging
 from collections.abc import Iterator, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,6 +108,16 @@ def _run_code(spark: SparkSession, step: CodeStep, frames: dict[str, DataFrame])
     return fn(*inputs, **kwargs)
 
 
+@contextlib.contextmanager
+def _released(kept: list[DataFrame]) -> Iterator[None]:
+    """Unpersist the frames a job kept once its sinks have run (or failed)."""
+    try:
+        yield
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
     """Validate and run ``job``; return the named frames (lazy DataFrames).
 
@@ -115,12 +126,16 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
     """
     validate(job)
     frames: dict[str, DataFrame] = {}
-    with engine_settings(spark, job.settings):
+    kept: list[DataFrame] = []
+    with engine_settings(spark, job.settings), _released(kept):
         for source in job.sources:
             try:
                 df = load(spark, source)
             except Exception as exc:
                 raise JobError(f"{job.name}: source {source.name!r} failed: {exc}") from exc
+            if source.persist:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                kept.append(df)
             if source.output_df:
                 frames[source.output_df] = df
             if source.output_alias:
@@ -137,6 +152,9 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
                 raise
             except Exception as exc:
                 raise JobError(f"{job.name}: step {step.name!r} failed: {exc}") from exc
+            if step.persist:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                kept.append(df)
             _publish(spark, frames, df, step.output_df, step.output_alias, step.alias_scope)
         for sink in job.sinks:
             if sink.disabled:

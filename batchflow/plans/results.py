@@ -696,7 +696,7 @@ def orphan_results_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """
     root = fresh_dir(spark, "orphan_results_quarantine")
     table_job(spark, base, ["scores", "students", "classes"], [
-        CodeStep(inputs=("scores", "students", "classes"), fn=_orphans, output_df="checked"),
+        CodeStep(inputs=("scores", "students", "classes"), fn=_orphans, output_df="checked", persist=True),
         CodeStep(inputs=("checked",), fn=lambda d: d.where(F.size("reasons") > 0)
                  .select("score_id", "student_id", "class_key", "reasons"), output_df="quarantine"),
         CodeStep(inputs=("checked",), fn=lambda d: d.where(F.size("reasons") == 0).drop("reasons"),

@@ -45,7 +45,7 @@ def roster_class_job(students_csv: str, classes_csv: str, roster_target: str, jo
     return Job(
         sources=(
             Source(path=students_csv, format="csv", options=ROSTER_CSV_READ, output_df="dfStudent",
-                   output_alias="student"),
+                   output_alias="student", persist=True),
             Source(path=classes_csv, format="csv", options=ROSTER_CSV_READ, output_df="dfClass",
                    output_alias="class"),
         ),
@@ -152,15 +152,25 @@ def tokenize_export_lines(lines: DataFrame) -> DataFrame:
 
 def parsed_export_rows(lines: DataFrame) -> DataFrame:
     """Well-formed export lines as typed roster rows (file, line_no, student_id, name, class, age, email)."""
-    t = tokenize_export_lines(lines).where((F.col("n_fields") == 5) & F.col("id_ok"))
+    return well_formed(tokenize_export_lines(lines))
+
+
+def quarantined_export_lines(lines: DataFrame) -> DataFrame:
+    """Malformed export lines with their file, line number, text and reason."""
+    return malformed(tokenize_export_lines(lines))
+
+
+def well_formed(tokens: DataFrame) -> DataFrame:
+    """Typed roster rows from tokenized lines with five fields and an integer id."""
+    t = tokens.where((F.col("n_fields") == 5) & F.col("id_ok"))
     f = F.col("fields")
     return t.select("file", "line_no", f[0].cast("bigint").alias("student_id"), f[1].alias("name"),
                     f[2].alias("class"), f[3].alias("age"), f[4].alias("email"))
 
 
-def quarantined_export_lines(lines: DataFrame) -> DataFrame:
-    """Malformed export lines with their file, line number, text and reason."""
-    t = tokenize_export_lines(lines).where((F.col("n_fields") != 5) | ~F.col("id_ok"))
+def malformed(tokens: DataFrame) -> DataFrame:
+    """Tokenized lines that are not well formed, with the reason."""
+    t = tokens.where((F.col("n_fields") != 5) | ~F.col("id_ok"))
     reason = F.when(F.col("n_fields") != 5, F.lit("field_count")).otherwise(F.lit("bad_id"))
     return t.select("file", "line_no", "line", reason.alias("reason"))
 
@@ -168,8 +178,9 @@ def quarantined_export_lines(lines: DataFrame) -> DataFrame:
 def _ingest(spark: SparkSession, base: str) -> str:
     root = fresh_dir(spark, "roster_csv_ingest")
     table_job(spark, base, ["export_lines"], [
-        CodeStep(inputs=("export_lines",), fn=parsed_export_rows, output_df="rows"),
-        CodeStep(inputs=("export_lines",), fn=quarantined_export_lines, output_df="quarantine"),
+        CodeStep(inputs=("export_lines",), fn=tokenize_export_lines, output_df="tokens", persist=True),
+        CodeStep(inputs=("tokens",), fn=well_formed, output_df="rows"),
+        CodeStep(inputs=("tokens",), fn=malformed, output_df="quarantine"),
     ], [Sink(frame="rows", target=f"{root}/rows"), Sink(frame="quarantine", target=f"{root}/quarantine")],
         name="roster_csv_ingest")
     return root

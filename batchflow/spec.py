@@ -69,7 +69,9 @@ class Source:
 
     ``columns`` keeps and orders columns; ``"*"`` or empty keeps all.  Struct
     fields may be named with a dotted path.  ``output_df`` names the frame,
-    ``output_alias`` publishes a session view.
+    ``output_alias`` publishes a session view.  ``persist`` (on any step)
+    keeps the frame in memory and on local disk while the job's sinks run, so
+    several sinks reading it compute it once; Spark recomputes lost blocks.
     """
 
     path: str
@@ -79,6 +81,7 @@ class Source:
     schema: Union[str, StructType, None] = None
     output_df: str | None = None
     output_alias: str | None = None
+    persist: bool = False
 
     @property
     def name(self) -> str:
@@ -98,6 +101,7 @@ class SqlStep:
     output_df: str | None = None
     output_alias: str | None = None
     alias_scope: str = "global"
+    persist: bool = False
 
     @property
     def name(self) -> str:
@@ -123,6 +127,7 @@ class CodeStep:
     output_alias: str | None = None
     alias_scope: str = "global"
     if_missing: str = "fail"
+    persist: bool = False
 
     @property
     def name(self) -> str:

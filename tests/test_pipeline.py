@@ -263,3 +263,16 @@ def test_command_line_checks_a_job_file(tmp_path, capsys):
     app = tmp_path / "app.yml"
     app.write_text("spark:\n  - spark.sql.shuffle.partitions: 16\n  - app.name: ignored\nelastic:\n  - a: b\n")
     assert session_settings(str(app)) == {"spark.sql.shuffle.partitions": "16"}
+
+
+def test_persisted_frame_feeds_two_sinks_and_is_released(spark, scratch):
+    doc = {"sources": [],
+           "processors": [{"type": "sql", "text": "select id, id % 3 as g from range(30)", "outputDf": "rows",
+                           "persist": "true"}],
+           "sinks": [{"persiteDf": "rows", "target": f"{scratch}/a", "format": "parquet"},
+                     {"persiteDf": "rows", "target": f"{scratch}/b", "format": "json"}]}
+    job = job_from_dict(doc)
+    assert job.processors[0].persist
+    frames = run(spark, job)
+    assert spark.read.parquet(f"{scratch}/a").count() == spark.read.json(f"{scratch}/b").count() == 30
+    assert not frames["rows"].is_cached
