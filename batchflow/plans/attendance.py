@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, kind_key, parse_payload
-from batchflow.operators import interval_join, weekday_index
+from batchflow.operators import cut_lineage, interval_join, weekday_index
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import code_query, current_students, first_scans, table_job
 from batchflow.plans.io import read_back
@@ -324,7 +324,10 @@ def heavy_badges_approx(spark: SparkSession, base: str) -> DataFrame:
     that bounded list, and reports those above the midpoint of the band.
     """
     frames = table_job(spark, base, ["attendance"], [], name="heavy_badges_approx")
-    scans = frames["attendance"].where(F.col("student_id").isNotNull()).select("scan_id", "student_id").distinct()
+    # The distinct (scan, badge) pairs are read three times (total, sketch, exact
+    # counts), so they are written once to the work folder rather than recomputed.
+    scans = cut_lineage(spark, frames["attendance"].where(F.col("student_id").isNotNull()).select(
+        "scan_id", "student_id").distinct(), "distinct_scans")
     total = scans.count()
     found = scans.stat.freqItems(["student_id"], support=HEAVY_FLOOR).collect()[0][0]
     candidates = spark.createDataFrame([(int(x),) for x in found], "student_id bigint")
