@@ -15,16 +15,21 @@ def weekday_index(day) -> Column:
     return (weeks * 5 + dow).cast("long")
 
 
-def consecutive_runs(df: DataFrame, entity: str, step: str) -> DataFrame:
+def consecutive_runs(df: DataFrame, entity: str, step: str, label: str | None = None) -> DataFrame:
     """Group distinct (entity, step) rows into maximal runs of consecutive integer steps.
 
-    Returns entity, run_start, run_end and length.  ``step - row_number`` is
-    constant within a run (the classic gaps-and-islands key), so one window
-    sorted within each entity and one aggregation find every run.
+    Returns entity, run_start, run_end and length, and with ``label`` (a
+    column that grows with ``step``, such as the date a step stands for) also
+    first_label and last_label.  ``step - row_number`` is constant within a
+    run (the classic gaps-and-islands key), so one window sorted within each
+    entity and one aggregation find every run.
     """
-    d = df.select(entity, step).distinct()
+    cols = [entity, step] + ([label] if label else [])
+    d = df.select(*cols).distinct()
     w = Window.partitionBy(entity).orderBy(step)
     keyed = d.withColumn("_island", F.col(step) - F.row_number().over(w))
-    return keyed.groupBy(entity, "_island").agg(
-        F.min(step).alias("run_start"), F.max(step).alias("run_end"), F.count(F.lit(1)).alias("length")
-    ).drop("_island")
+    aggs = [F.min(step).alias("run_start"), F.max(step).alias("run_end"),
+            (F.max(step) - F.min(step) + 1).alias("length")]
+    if label:
+        aggs += [F.min(label).alias("first_label"), F.max(label).alias("last_label")]
+    return keyed.groupBy(entity, "_island").agg(*aggs).drop("_island")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, kind_key, parse_payload
-from batchflow.operators import cut_lineage, interval_join, weekday_index
+from batchflow.operators import consecutive_runs, cut_lineage, interval_join, weekday_index
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import code_query, current_students, first_scans, table_job
 from batchflow.plans.io import read_back
@@ -340,14 +340,11 @@ def heavy_badges_approx(spark: SparkSession, base: str) -> DataFrame:
 def _absence_runs(attendance):
     a = attendance.where(F.col("student_id").isNotNull() & (F.col("student_id") != 1) &
                          (kind_key("kind") == "absent"))
-    days = a.select("student_id", F.to_date("scanned_at").alias("day")).distinct().withColumn(
-        "_step", weekday_index("day"))
-    w = Window.partitionBy("student_id").orderBy("_step")
-    keyed = days.withColumn("_island", F.col("_step") - F.row_number().over(w))
-    runs = keyed.groupBy("student_id", "_island").agg(
-        F.min("day").alias("start_day"), F.max("day").alias("end_day"),
-        (F.max("_step") - F.min("_step") + 1).cast("int").alias("days"))
-    return runs.where(F.col("days") >= 2).select("student_id", "start_day", "end_day", "days")
+    days = a.select("student_id", F.to_date("scanned_at").alias("day")).withColumn("_step", weekday_index("day"))
+    runs = consecutive_runs(days, "student_id", "_step", label="day")
+    return runs.where(F.col("length") >= 2).select(
+        "student_id", F.col("first_label").alias("start_day"), F.col("last_label").alias("end_day"),
+        F.col("length").cast("int").alias("days"))
 
 
 def absence_streaks(spark: SparkSession, base: str) -> DataFrame:

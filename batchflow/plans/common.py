@@ -17,7 +17,7 @@ from batchflow.functions import class_key, parse_decimal
 from batchflow.operators import latest_per_key
 from batchflow.pipeline import run
 from batchflow.sources import table_sources
-from batchflow.spec import CodeStep, Job, Processor, Sink, SqlStep
+from batchflow.spec import CodeStep, Job, Processor, Sink
 
 RESULT_COLUMNS = ("score_id", "student_id", "class_key", "subject", "term", "taken_at", "graded_at",
                   "points", "valid", "pct")
@@ -119,9 +119,3 @@ def code_query(spark: SparkSession, base: str, tables: Sequence[str], fn, name:
     """Run ``fn`` over the named tables as a one-step job and return its frame."""
     frames = table_job(spark, base, tables, [CodeStep(inputs=tuple(tables), fn=fn, output_df=name)], name=name)
     return frames[name]
-
-
-def sql_query(spark: SparkSession, base: str, tables: Sequence[str], text: str, name: str) -> DataFrame:
-    """Run one SQL statement over the named tables (published as views) and return its frame."""
-    frames = table_job(spark, base, tables, [SqlStep(text=text, output_df=name)], name=name)
-    return frames[name]

@@ -171,11 +171,6 @@ class Job:
     settings: Mapping[str, str] = field(default_factory=dict)
     name: str = "job"
 
-    def frame_names(self) -> list[str]:
-        names = [s.output_df for s in self.sources if s.output_df]
-        names += [p.output_df for p in self.processors if p.output_df]
-        return names
-
 
 def validate(job: Job) -> None:
     """Check a whole job before any data is read.
