@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from batchflow.functions import class_key, kind_key, parse_int_part
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import current_students, first_scans, table_job, valid_results
-from batchflow.spec import CodeStep
+from batchflow.plans.io import read_back
+from batchflow.spec import CodeStep, Sink
 
 
 def is_held_out(c) -> F.Column:
@@ -67,9 +68,11 @@ def withdrawal_table(students: DataFrame, attendance: DataFrame, scores: DataFra
 def withdrawal_model(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression on engagement features predicting withdrawal; held-out students scored.
 
-    The fitted pipeline (imputation, scaling, model) is saved under the work folder.
+    The fitted pipeline (imputation, scaling, model) is saved under the work
+    folder, and the test predictions are written next to it and read back.
     """
-    model_dir = fresh_dir(spark, "withdrawal_model")
+    root = fresh_dir(spark, "withdrawal_model")
+    model_dir = f"{root}/model"
 
     def train_and_score(students, attendance, scores):
         data = withdrawal_table(students, attendance, scores)
@@ -83,9 +86,10 @@ def withdrawal_model(spark: SparkSession, base: str) -> DataFrame:
         return scored.select("student_id", F.col("label").cast("int").alias("label"),
                              vector_to_array("probability")[1].alias("prob"))
 
-    return table_job(spark, base, ["students", "attendance", "scores"], [
+    table_job(spark, base, ["students", "attendance", "scores"], [
         CodeStep(inputs=("students", "attendance", "scores"), fn=train_and_score, output_df="out")],
-        name="withdrawal_model")["out"]
+        [Sink(frame="out", target=f"{root}/predictions")], name="withdrawal_model")
+    return read_back(spark, f"{root}/predictions")
 
 
 FORECAST_FEATURES = ["student_mean", "student_n", "student_subject_mean", "student_subject_n", "subject_mean",

@@ -138,3 +138,20 @@ def test_first_arrivals_keep_earliest_and_survive_replays(spark, scratch):
 def test_split_words_counts(spark, text, n):
     spark.udtf.register("split_words_count", SplitWords)
     assert spark.sql(f"SELECT count(*) FROM split_words_count('{text}')").first()[0] == n
+
+
+def test_snapshot_merge_is_idempotent(spark):
+    from batchflow.plans.roster import MERGE_COLUMNS, merge_snapshot
+
+    # Made-up roster versions: ids 1 and 2 in the base, 2 and 3 updated.
+    t = dt.datetime(2024, 1, 1)
+    cols = "student_id long, name string, class string, age string, email string, updated_at timestamp_ntz"
+    base = spark.createDataFrame([(1, "a", "1", "9", None, t), (2, "b", "2", "10", None, t)], cols)
+    updates = spark.createDataFrame([(2, "b", "3", "10", "b@x", t + dt.timedelta(days=1)),
+                                     (3, "c", "1", "8", None, t + dt.timedelta(days=2))], cols)
+    once = merge_snapshot(base, updates)
+    assert sorted((r["student_id"], r["action"]) for r in once.collect()) == [
+        (1, "unchanged"), (2, "update"), (3, "insert")]
+    twice = merge_snapshot(once.select(*MERGE_COLUMNS), updates)
+    assert sorted(tuple(r) for r in twice.select(*MERGE_COLUMNS).collect()) == sorted(
+        tuple(r) for r in once.select(*MERGE_COLUMNS).collect())
