@@ -151,12 +151,15 @@ def _to_ntz(field: str) -> Column:
 
 
 def start_gate_counts(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,
-                      files_per_batch: int = 8) -> StreamingQuery:
+                      files_per_batch: int = 8, mode: str = "update") -> StreamingQuery:
     """Scans and badge holders per gate and 15-minute window of scan time.
 
     A scan counts only if it arrived at most two hours after its window
-    ended.  Update mode: each micro-batch writes the windows it changed, and
-    windows behind the watermark are final and leave the state store.
+    ended.  In ``update`` mode each micro-batch writes the windows it changed
+    (read the table with the latest row per window); windows behind the
+    watermark are final and leave the state store.  In ``append`` mode each
+    window is written once, when the watermark passes it and it can no longer
+    change; the newest windows wait for later scans to move the watermark.
     """
     w = _windowed(dedup_stream(spark, dedup_folder, files_per_batch), "15 minutes").where(_within_limit())
     agg = w.groupBy("gate", "_w").agg(F.count(F.lit(1)).alias("scans"),
@@ -164,7 +167,7 @@ def start_gate_counts(spark: SparkSession, dedup_folder: str, target: str, check
 
     def shape(b: DataFrame) -> DataFrame:
         return b.select("gate", *_window_bounds(), "scans", F.size("_students").cast("long").alias("students"))
-    return _start(agg, checkpoint, "update", _log_batches(target, shape))
+    return _start(agg, checkpoint, mode, _log_batches(target, shape))
 
 
 def start_late_quarantine(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,

@@ -155,3 +155,30 @@ def test_snapshot_merge_is_idempotent(spark):
     twice = merge_snapshot(once.select(*MERGE_COLUMNS), updates)
     assert sorted(tuple(r) for r in twice.select(*MERGE_COLUMNS).collect()) == sorted(
         tuple(r) for r in once.select(*MERGE_COLUMNS).collect())
+
+
+def test_gate_windows_in_append_mode_are_final(spark, scratch):
+    from batchflow.streaming.batch_log import read_latest as latest
+    from batchflow.streaming.scans import run_to_end, start_gate_counts
+
+    # Made-up scans written as three arrival-ordered files; the last one moves the watermark.
+    t0 = dt.datetime(2024, 5, 6, 8, 0)
+    cols = "scan_id long, student_id long, class string, gate string, kind string, " \
+           "scanned_at timestamp_ntz, received_at timestamp_ntz"
+    files = [[(1, 7, "1", "g", "in", t0, t0 + dt.timedelta(seconds=5)),
+              (2, 8, "1", "g", "in", t0 + dt.timedelta(minutes=3), t0 + dt.timedelta(minutes=3))],
+             [(3, 7, "1", "g", "out", t0 + dt.timedelta(minutes=20), t0 + dt.timedelta(minutes=20)),
+              (4, 9, "1", "g", "in", t0 + dt.timedelta(minutes=1), t0 + dt.timedelta(minutes=40))],
+             [(5, 9, "1", "g", "out", t0 + dt.timedelta(hours=5), t0 + dt.timedelta(hours=5))]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+    out = {}
+    for mode in ("append", "update"):
+        run_to_end(start_gate_counts(spark, f"{scratch}/in", f"{scratch}/{mode}", f"{scratch}/ck-{mode}",
+                                     files_per_batch=1, mode=mode))
+        out[mode] = spark.read.parquet(f"{scratch}/{mode}")
+    appended = [(r["window_start"], r["scans"], r["students"]) for r in out["append"].collect()]
+    assert sorted(appended) == [(t0, 3, 3), (t0 + dt.timedelta(minutes=15), 1, 1)]
+    final = sorted((r["window_start"], r["scans"]) for r in latest(spark, f"{scratch}/update",
+                                                                     ["gate", "window_start"]).collect())
+    assert final == [(t0, 3), (t0 + dt.timedelta(minutes=15), 1), (t0 + dt.timedelta(hours=5), 1)]
