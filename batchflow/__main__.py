@@ -1,6 +1,6 @@
 """Command line: run a YAML job file.
 
-    spark-submit --py-files batchflow.zip -m batchflow run job.yml --var students_csv=/data/s ...
+    spark-submit --py-files batchflow.zip batchflow/__main__.py run job.yml --var students_csv=/data/s ...
     python -m batchflow run job.yml --var name=value
 
 The session comes from the usual Spark settings (``spark-submit`` options or

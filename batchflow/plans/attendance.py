@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from batchflow.functions import class_key, kind_key, parse_payload
 from batchflow.operators import consecutive_runs, cut_lineage, interval_join, weekday_index
 from batchflow.paths import fresh_dir
-from batchflow.plans.common import code_query, current_students, first_scans, table_job
+from batchflow.plans.common import CURRENT_STUDENTS_CTE, code_query, current_students, first_scans, table_job
 from batchflow.plans.io import read_back
 from batchflow.spec import CodeStep, Job, Sink, Source, SqlStep
 from batchflow.pipeline import run
@@ -100,11 +100,8 @@ def students_with_scans(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["students", "attendance"], _with_scans, "students_with_scans")
 
 
-STUDENTS_WITH_SCANS_SQL = """WITH cs AS (
-  SELECT * FROM (SELECT DISTINCT * FROM students)
-  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
-    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1)
-SELECT student_id, name FROM cs WHERE student_id IN (SELECT student_id FROM attendance)"""
+STUDENTS_WITH_SCANS_SQL = f"""WITH {CURRENT_STUDENTS_CTE}
+SELECT student_id, name FROM current_students WHERE student_id IN (SELECT student_id FROM attendance)"""
 
 
 def _scans_per_term(attendance, terms):
@@ -387,11 +384,8 @@ def enrollment_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return code_query(spark, base, ["students", "attendance"], _cohorts, "enrollment_cohorts")
 
 
-ENROLLMENT_COHORTS_SQL = """WITH cs AS (
-  SELECT * FROM (SELECT DISTINCT * FROM students)
-  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
-    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1),
-c AS (SELECT student_id, CAST(date_trunc('month', enrolled_at) AS DATE) AS cohort_month FROM cs
+ENROLLMENT_COHORTS_SQL = f"""WITH {CURRENT_STUDENTS_CTE},
+c AS (SELECT student_id, CAST(date_trunc('month', enrolled_at) AS DATE) AS cohort_month FROM current_students
       WHERE enrolled_at IS NOT NULL AND student_id <> 1),
 sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
 seen AS (SELECT DISTINCT student_id, CAST(date_trunc('month', scanned_at) AS DATE) AS m FROM attendance

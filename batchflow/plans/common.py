@@ -92,6 +92,17 @@ def current_students(students: DataFrame) -> DataFrame:
 SCAN_TIE_ORDER = ("student_id", "class", "gate", "kind", "scanned_at", "payload")
 
 
+# DuckDB statement of the current roster with version counts, for checks of the jobs below;
+# ties fall to the same columns in the same order as current_students.
+CURRENT_STUDENTS_CTE = r"""current_students AS (
+  SELECT *, count(*) OVER (PARTITION BY student_id) AS versions
+  FROM (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew
+        FROM students) d
+  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
+    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1
+)"""
+
+
 def first_scans(attendance: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``scan_id``: its earliest-received delivery.
 

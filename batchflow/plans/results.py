@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from batchflow.operators import broadcast_if_small
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import (
+    CURRENT_STUDENTS_CTE,
     RESULT_COLUMNS,
     result_raw_columns,
     code_query,
@@ -46,14 +47,6 @@ def current_results_cte(*columns: str) -> str:
 ), valid_results AS (SELECT * FROM current_results WHERE valid)"""
 
 
-CURRENT_STUDENTS_CTE = r"""current_students AS (
-  SELECT *, count(*) OVER (PARTITION BY student_id) AS versions
-  FROM (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew
-        FROM students) d
-  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
-    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1
-)"""
-
 
 # --- cleaning -----------------------------------------------------------------
 

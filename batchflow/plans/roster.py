@@ -15,7 +15,7 @@ from batchflow.functions import class_key, collapse_spaces, email_hash, initials
 from batchflow.operators import connected_components
 from batchflow.paths import fresh_dir
 from batchflow.pipeline import run
-from batchflow.plans.common import STUDENT_COLUMNS, code_query, current_students, table_job
+from batchflow.plans.common import CURRENT_STUDENTS_CTE, STUDENT_COLUMNS, code_query, current_students, table_job
 from batchflow.plans.io import CSV_TEXT_OPTIONS, read_back
 from batchflow.sources import table_sources
 from batchflow.spec import CodeStep, Job, Sink, Source, SqlStep
@@ -275,10 +275,8 @@ def student_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return read_back(spark, target).select(*SNAPSHOT_COLUMNS)
 
 
-STUDENT_CURRENT_SNAPSHOT_SQL = """SELECT *, count(*) OVER (PARTITION BY student_id) AS versions
-FROM (SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew FROM students) d
-QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY
-    updated_at DESC, name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1"""
+STUDENT_CURRENT_SNAPSHOT_SQL = f"""WITH {CURRENT_STUDENTS_CTE}
+SELECT * FROM current_students"""
 
 MERGE_CUTOFF = "2024-01-01 00:00:00"
 MERGE_COLUMNS = ("student_id", "name", "class", "age", "email", "updated_at")
@@ -375,12 +373,8 @@ def partitioned_sink_two_levels(spark: SparkSession, base: str) -> DataFrame:
     return back.groupBy("class", "age").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-PARTITIONED_SINK_TWO_LEVELS_SQL = """WITH d AS (
-  SELECT DISTINCT student_id, name, class, age, email, city, enrolled_at, updated_at, withdrew FROM students),
-cur AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY updated_at DESC,
-        name DESC NULLS LAST, class DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST,
-        city DESC NULLS LAST, enrolled_at DESC NULLS LAST, withdrew DESC NULLS LAST) = 1)
-SELECT nullif(class, '') AS class, nullif(age, '') AS age, count(*) AS n_rows FROM cur GROUP BY 1, 2"""
+PARTITIONED_SINK_TWO_LEVELS_SQL = f"""WITH {CURRENT_STUDENTS_CTE}
+SELECT nullif(class, '') AS class, nullif(age, '') AS age, count(*) AS n_rows FROM current_students GROUP BY 1, 2"""
 
 
 # --- identity resolution and sampling ----------------------------------------------------------------
