@@ -440,3 +440,33 @@ SELECT cs.student_id, coalesce(s.scans, 0) AS scans,
        CASE WHEN s.scans > 0 THEN s.l / s.scans END AS late_rate, v.avg_pct,
        (CASE WHEN s.scans > 0 THEN s.a / s.scans END) > 0.1 OR v.avg_pct < 60 AS at_risk
 FROM cs LEFT JOIN s USING (student_id) LEFT JOIN v USING (student_id)"""
+
+
+def _hourly_peaks(attendance):
+    s = first_scans(attendance, ["gate", "scanned_at"]).select(
+        "gate", F.to_date("scanned_at").alias("day"), F.hour("scanned_at").alias("hour"))
+    per_hour = s.groupBy("gate", "day", "hour").agg(F.count(F.lit(1)).alias("n"))
+    # The busiest hour of a day is the largest count, the earlier hour on a tie:
+    # the greatest (count, -hour) pair, found by aggregation (24 rows a day at most).
+    best = F.max(F.struct("n", (-F.col("hour")).alias("neg_hour")))
+    per_day = per_hour.groupBy("gate", "day").agg(best.alias("_best"), F.sum("n").alias("day_scans"))
+    return per_day.select(
+        "gate", "day", (-F.col("_best.neg_hour")).cast("int").alias("peak_hour"),
+        F.col("_best.n").alias("peak_scans"), F.col("day_scans").cast("long").alias("day_scans"),
+        (F.col("_best.n") / F.col("day_scans")).alias("share"))
+
+
+def gate_hourly_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per gate and day: the busiest hour of scan time, its scans and its share of the day's scans.
+
+    Each scan counts once (its first delivery); on a tie the earlier hour wins.
+    """
+    return code_query(spark, base, ["attendance"], _hourly_peaks, "gate_hourly_peaks")
+
+
+GATE_HOURLY_PEAKS_SQL = f"""WITH {first_scans_cte("gate", "scanned_at")},
+h AS (SELECT gate, CAST(scanned_at AS DATE) AS day, hour(scanned_at) AS hr, count(*) AS n FROM first_scans
+      GROUP BY 1, 2, 3)
+SELECT gate, day, CAST(arg_max(hr, (n, -hr)) AS INTEGER) AS peak_hour, max(n) AS peak_scans,
+       CAST(sum(n) AS BIGINT) AS day_scans, max(n) / sum(n) AS share
+FROM h GROUP BY gate, day"""

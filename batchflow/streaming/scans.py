@@ -185,11 +185,12 @@ def start_late_quarantine(spark: SparkSession, dedup_folder: str, target: str, c
 
 
 def start_class_sliding(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,
-                        files_per_batch: int = 8) -> StreamingQuery:
+                        files_per_batch: int = 8, mode: str = "update") -> StreamingQuery:
     """Scans per class in one-hour windows sliding every 15 minutes (each scan in four windows).
 
-    The lateness limit applies per window: a scan may count in its earlier
-    windows' successors but not in windows that closed too long before it arrived.
+    The lateness limit applies per window: a scan counts in the windows that
+    closed at most two hours before it arrived, and not in older ones.  Modes
+    as for :func:`start_gate_counts`.
     """
     s = dedup_stream(spark, dedup_folder, files_per_batch).withColumn("class_key", class_key("class")).where(
         F.col("class_key").isNotNull())
@@ -198,7 +199,7 @@ def start_class_sliding(spark: SparkSession, dedup_folder: str, target: str, che
 
     def shape(b: DataFrame) -> DataFrame:
         return b.select("class_key", *_window_bounds(), "scans")
-    return _start(agg, checkpoint, "update", _log_batches(target, shape))
+    return _start(agg, checkpoint, mode, _log_batches(target, shape))
 
 
 SESSION_GAP = "30 minutes"
