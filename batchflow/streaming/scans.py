@@ -27,7 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchflow.functions import class_key, kind_key, parse_payload
 from batchflow.operators import latest_per_key
-from batchflow.streaming.batch_log import BATCH_COLUMN, read_partitions, write_batch, write_batch_by
+from batchflow.streaming.batch_log import (
+    BATCH_COLUMN,
+    read_latest,
+    read_partitions,
+    read_rows,
+    write_batch,
+    write_batch_by,
+)
 
 SCAN_SCHEMA = ("scan_id bigint, student_id bigint, class string, gate string, kind string, "
                "scanned_at timestamp_ntz, received_at timestamp_ntz, payload string")
@@ -151,23 +158,41 @@ def _to_ntz(field: str) -> Column:
 
 
 def start_gate_counts(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,
-                      files_per_batch: int = 8, mode: str = "update") -> StreamingQuery:
+                      files_per_batch: int = 8, mode: str = "update") -> list[StreamingQuery]:
     """Scans and badge holders per gate and 15-minute window of scan time.
 
     A scan counts only if it arrived at most two hours after its window
-    ended.  In ``update`` mode each micro-batch writes the windows it changed
-    (read the table with the latest row per window); windows behind the
-    watermark are final and leave the state store.  In ``append`` mode each
-    window is written once, when the watermark passes it and it can no longer
-    change; the newest windows wait for later scans to move the watermark.
+    ended.  Two queries read the same input: one counts scans per window; the
+    other keeps each (gate, window, badge) once, a streaming deduplication
+    whose state the watermark evicts, and counts those.  No state row holds a
+    set of badges, so a busy gate's window never grows into one large value.
+    In ``update`` mode each micro-batch writes the windows it changed; windows
+    behind the watermark are final and leave the state store.  In ``append``
+    mode each window is written once, when the watermark passes it; the
+    newest windows wait for later scans.  Read the result with :func:`read_gate_counts`.
     """
     w = _windowed(dedup_stream(spark, dedup_folder, files_per_batch), "15 minutes").where(_within_limit())
-    agg = w.groupBy("gate", "_w").agg(F.count(F.lit(1)).alias("scans"),
-                                      F.collect_set("student_id").alias("_students"))
+    scans = w.groupBy("gate", "_w").agg(F.count(F.lit(1)).alias("scans"))
+    badges = w.where(F.col("student_id").isNotNull()).dropDuplicates(["gate", "_w", "student_id"]).groupBy(
+        "gate", "_w").agg(F.count(F.lit(1)).alias("students"))
 
-    def shape(b: DataFrame) -> DataFrame:
-        return b.select("gate", *_window_bounds(), "scans", F.size("_students").cast("long").alias("students"))
-    return _start(agg, checkpoint, mode, _log_batches(target, shape))
+    def shape(column: str):
+        return lambda b: b.select("gate", *_window_bounds(), column)
+    return [_start(scans, f"{checkpoint}/scans", mode, _log_batches(f"{target}/scans", shape("scans"))),
+            _start(badges, f"{checkpoint}/badges", mode, _log_batches(f"{target}/badges", shape("students")))]
+
+
+def read_gate_counts(spark: SparkSession, target: str, mode: str = "update") -> DataFrame:
+    """The gate window table: scans and distinct badge holders per (gate, window)."""
+    keys = ["gate", "window_start", "window_end"]
+
+    def table(part: str) -> DataFrame:
+        if mode == "append":
+            return read_rows(spark, f"{target}/{part}")
+        return read_latest(spark, f"{target}/{part}", keys)
+    badges = table("badges")
+    return table("scans").join(badges, keys, "left").select(
+        *keys, "scans", F.coalesce("students", F.lit(0)).cast("long").alias("students"))
 
 
 def start_late_quarantine(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,
@@ -278,8 +303,9 @@ def start_json_ingest(spark: SparkSession, source: str, target: str, checkpoint:
     return _start(parsed, checkpoint, "append", path=target)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to consume its input, and surface its failure if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+def run_to_end(query: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait for available-now queries to consume their input, and surface a failure if any."""
+    for q in query if isinstance(query, list) else [query]:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {q.exception()}")

@@ -158,8 +158,7 @@ def test_snapshot_merge_is_idempotent(spark):
 
 
 def test_gate_windows_in_append_mode_are_final(spark, scratch):
-    from batchflow.streaming.batch_log import read_latest as latest
-    from batchflow.streaming.scans import run_to_end, start_gate_counts
+    from batchflow.streaming.scans import read_gate_counts, run_to_end, start_gate_counts
 
     # Made-up scans written as three arrival-ordered files; the last one moves the watermark.
     t0 = dt.datetime(2024, 5, 6, 8, 0)
@@ -176,9 +175,9 @@ def test_gate_windows_in_append_mode_are_final(spark, scratch):
     for mode in ("append", "update"):
         run_to_end(start_gate_counts(spark, f"{scratch}/in", f"{scratch}/{mode}", f"{scratch}/ck-{mode}",
                                      files_per_batch=1, mode=mode))
-        out[mode] = spark.read.parquet(f"{scratch}/{mode}")
-    appended = [(r["window_start"], r["scans"], r["students"]) for r in out["append"].collect()]
-    assert sorted(appended) == [(t0, 3, 3), (t0 + dt.timedelta(minutes=15), 1, 1)]
-    final = sorted((r["window_start"], r["scans"]) for r in latest(spark, f"{scratch}/update",
-                                                                     ["gate", "window_start"]).collect())
-    assert final == [(t0, 3), (t0 + dt.timedelta(minutes=15), 1), (t0 + dt.timedelta(hours=5), 1)]
+        out[mode] = sorted((r["window_start"], r["scans"], r["students"])
+                           for r in read_gate_counts(spark, f"{scratch}/{mode}", mode).collect())
+    # Each appended window was written once, when it could no longer change.
+    assert spark.read.parquet(f"{scratch}/append/scans").count() == 2
+    assert out["append"] == [(t0, 3, 3), (t0 + dt.timedelta(minutes=15), 1, 1)]
+    assert out["update"] == [(t0, 3, 3), (t0 + dt.timedelta(minutes=15), 1, 1), (t0 + dt.timedelta(hours=5), 1, 1)]
