@@ -264,15 +264,26 @@ def name_normalize(spark: SparkSession, base: str) -> DataFrame:
 SNAPSHOT_COLUMNS = STUDENT_COLUMNS + ("versions",)
 
 
+SNAPSHOT_TABLE = "student_current_snapshot"
+
+
 def student_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """One current row per student (latest version) with its version count, written as a table.
 
-    Rerunning gives the same snapshot: the choice of row is deterministic.
+    The snapshot is written as Parquet and registered in the session catalog
+    under ``student_current_snapshot`` (replacing an earlier registration), then
+    read back by name.  Rerunning gives the same snapshot: the choice of row is
+    deterministic.
     """
     target = fresh_dir(spark, "student_current_snapshot")
     table_job(spark, base, ["students"], [CodeStep(inputs=("students",), fn=current_students, output_df="snapshot")],
               [Sink(frame="snapshot", target=target)], name="student_current_snapshot")
-    return read_back(spark, target).select(*SNAPSHOT_COLUMNS)
+    frames = run(spark, Job(processors=(
+        SqlStep(text=f"DROP TABLE IF EXISTS {SNAPSHOT_TABLE}"),
+        SqlStep(text=f"CREATE TABLE {SNAPSHOT_TABLE} USING parquet LOCATION '{target}'"),
+        SqlStep(text=f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM {SNAPSHOT_TABLE}", output_df="snapshot"),
+    ), name="student_current_snapshot_table"))
+    return frames["snapshot"]
 
 
 STUDENT_CURRENT_SNAPSHOT_SQL = f"""WITH {CURRENT_STUDENTS_CTE}
