@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from batchflow.functions import parse_decimal
 from batchflow.operators import broadcast_if_small
 from batchflow.paths import fresh_dir
-from batchflow.plans.common import code_query, current_results, table_job
+from batchflow.plans.common import code_query, current_results, table_job, valid_results
 from batchflow.spec import CodeStep, Sink
 
 RAW_TABLES = ("classes", "teachers", "terms", "students", "scores", "attendance", "export_lines")
@@ -172,3 +172,40 @@ DUPLICATE_REPORT_SQL = " UNION ALL ".join(
                           GROUP BY {k} HAVING count(*) >= 2)) AS repeated_keys)"""
     for t, k in (("classes", "class"), ("teachers", "teacher_id"), ("terms", "term"), ("students", "student_id"),
                  ("scores", "score_id"), ("attendance", "scan_id"), ("export_lines", "line_id")))
+
+
+GRADER_GAP = 10.0
+GRADER_MIN_RESULTS = 5
+
+
+def _grader_consistency(scores):
+    v = valid_results(scores, ["grader", "subject", "term", "pct"]).withColumn("grader_key", name_match_key("grader"))
+    per_grader = v.where(F.col("grader_key").isNotNull() & (F.col("grader_key") != "")).groupBy(
+        "grader_key", "subject", "term").agg(F.count(F.lit(1)).alias("n"), F.avg("pct").alias("avg_pct"))
+    # One row per (subject, term): a few dozen rows that adaptive execution broadcasts.
+    peers = v.groupBy("subject", "term").agg(F.avg("pct").alias("peer_avg"))
+    diff = F.col("avg_pct") - F.col("peer_avg")
+    return per_grader.join(peers, ["subject", "term"]).select(
+        "grader_key", "subject", "term", "n", "avg_pct", "peer_avg", diff.alias("diff"),
+        ((F.abs(diff) > GRADER_GAP) & (F.col("n") >= GRADER_MIN_RESULTS)).alias("flagged"))
+
+
+def grader_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Per grader, subject and term: mean percent given against the mean of all results of that
+    subject and term; flags graders more than ten points away over five or more results."""
+    return code_query(spark, base, ["scores"], _grader_consistency, "grader_consistency")
+
+
+GRADER_CONSISTENCY_SQL = """WITH r AS (SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY score_id
+    ORDER BY graded_at DESC, subject DESC NULLS LAST, term DESC NULLS LAST, score DESC NULLS LAST,
+             max_score DESC NULLS LAST, grader DESC NULLS LAST) = 1),
+v AS (SELECT lower(trim(grader)) AS grader_key, subject, term,
+             100.0 * CAST(trim(score) AS DOUBLE) / max_score AS pct FROM r
+      WHERE regexp_full_match(trim(score), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+        AND CAST(trim(score) AS DOUBLE) BETWEEN 0 AND max_score),
+g AS (SELECT grader_key, subject, term, count(*) AS n, avg(pct) AS avg_pct FROM v
+      WHERE grader_key IS NOT NULL AND grader_key <> '' GROUP BY 1, 2, 3),
+p AS (SELECT subject, term, avg(pct) AS peer_avg FROM v GROUP BY 1, 2)
+SELECT grader_key, subject, term, n, avg_pct, peer_avg, avg_pct - peer_avg AS diff,
+       abs(avg_pct - peer_avg) > 10 AND n >= 5 AS flagged
+FROM g JOIN p USING (subject, term)"""
