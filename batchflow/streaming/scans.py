@@ -92,7 +92,10 @@ def first_arrivals(spark: SparkSession, target: str, horizon: str = "2 days"):
             batch.unpersist()
             return
         lo = span["lo"] - _horizon(horizon)
-        days = [str(lo.date() + timedelta(days=i)) for i in range((span["hi"].date() - lo.date()).days + 1)]
+        # Earlier batches may end a little after this one starts when arrivals are
+        # slightly out of order, so the folders looked at run one horizon past it too.
+        hi = span["hi"] + _horizon(horizon)
+        days = [str(lo.date() + timedelta(days=i)) for i in range((hi.date() - lo.date()).days + 1)]
         first = latest_per_key(batch, ["scan_id"], ["received_at"], earliest=True)
         prior = read_partitions(spark, target, ARRIVAL_DAY, days, schema=DEDUP_SCHEMA)
         fresh = first
