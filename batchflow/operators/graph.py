@@ -2,8 +2,11 @@
 
 Min-label propagation with DataFrames: every node starts with its own id as
 label and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes.  Each round is one join and one
-aggregation; the intermediate labels are written out so the plan stays short.
+neighbours, until no label changes.  After each propagation step every node
+also takes its label's own label (pointer jumping), which halves long chains,
+so a path of n nodes settles in about log n rounds instead of n.  Each round
+is a few joins and one aggregation; the labels are written out after every
+round so the plan stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     """Label each node with the smallest node id in its component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction).  Returns ``id`` and ``component``.  Labels only decrease, so
-    the loop ends after at most as many rounds as the longest shortest path.
+    direction).  Returns ``id`` and ``component``.  Labels only decrease and
+    always name a node of the same component, so the loop ends, with each
+    component labelled by its smallest id.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(spark, both.where("src <> dst").distinct(), "edges")
@@ -31,7 +35,10 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
         updated = labels.join(best, "id", "left").select(
             "id", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        updated = cut_lineage(spark, updated, "labels")
+        parent = updated.select(F.col("id").alias("_parent"), F.col("component").alias("_grand"))
+        jumped = updated.join(parent, updated["component"] == parent["_parent"], "left").select(
+            "id", F.least("component", F.coalesce("_grand", "component")).alias("component"))
+        updated = cut_lineage(spark, jumped, "labels")
         changed = updated.join(labels.withColumnRenamed("component", "old"), "id").where(
             F.col("component") != F.col("old")).limit(1).count()
         labels = updated

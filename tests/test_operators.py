@@ -181,3 +181,27 @@ def test_gate_windows_in_append_mode_are_final(spark, scratch):
     assert spark.read.parquet(f"{scratch}/append/scans").count() == 2
     assert out["append"] == [(t0, 3, 3), (t0 + dt.timedelta(minutes=15), 1, 1)]
     assert out["update"] == [(t0, 3, 3), (t0 + dt.timedelta(minutes=15), 1, 1), (t0 + dt.timedelta(hours=5), 1, 1)]
+
+
+def test_connected_components_match_union_find(spark):
+    from batchflow.operators import connected_components
+
+    rng = random.Random(11)
+    chain = [(i, i + 1) for i in range(100, 140)]            # one long path
+    loose = [(rng.randint(1, 60), rng.randint(1, 60)) for _ in range(45)]
+    edges = chain + loose + [(500, 501), (501, 500)]
+    ids = sorted({x for e in edges for x in e} | {900, 901})   # two isolated nodes
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = spark.createDataFrame([(i,) for i in ids], "id long")
+    e = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["id"]: r["component"] for r in connected_components(spark, nodes, e).collect()}
+    assert got == {i: find(i) for i in ids}
