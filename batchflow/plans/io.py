@@ -25,8 +25,14 @@ CSV_TEXT_OPTIONS = {
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, options=None,
               settings=None, name: str = "read_back") -> DataFrame:
-    """Load a written folder as a one-source job and return its frame."""
+    """Load a written folder as a one-source job and return its frame.
+
+    Folder listing runs as one Spark task per core rather than one per folder,
+    which matters for outputs with thousands of partition folders.
+    """
+    conf = dict(NO_PARTITION_INFERENCE if settings is None else settings)
+    conf.setdefault("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                    str(spark.sparkContext.defaultParallelism))
     job = Job(sources=(Source(path=path, format=fmt, schema=schema, options=dict(options or {}),
-                              output_df=name),),
-              settings=dict(NO_PARTITION_INFERENCE if settings is None else settings), name=name)
+                              output_df=name),), settings=conf, name=name)
     return run(spark, job)[name]
