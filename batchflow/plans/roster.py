@@ -456,19 +456,35 @@ def class_stratified_sample(spark: SparkSession, base: str) -> DataFrame:
 
 # --- text and JSON sources ------------------------------------------------------------------------------
 
+def text_lines(files: DataFrame) -> DataFrame:
+    """Lines of whole text files (column ``value``), split at line feeds.
+
+    A carriage return ending a line is dropped, and the empty piece after a
+    file's final line feed is not a line (so an empty file has no lines).  Reading files whole keeps a leading
+    byte-order mark, which the line-by-line reader would drop.
+    """
+    pieces = F.split(F.col("value"), "\n")
+    exploded = files.select("*", F.posexplode(pieces).alias("_pos", "_line"), F.size(pieces).alias("_n"))
+    ends_line = F.col("value").endswith("\n") | (F.col("value") == "")
+    last_empty = ends_line & (F.col("_pos") == F.col("_n") - 1)
+    return exploded.where(~last_empty).withColumn("value", F.regexp_replace("_line", "\r$", "")).drop(
+        "_pos", "_line", "_n")
+
+
 def text_lines_scan(spark: SparkSession, base: str) -> DataFrame:
     """Write each export file as plain text and read all files back as a text source.
 
     Files are written under ``file=<name>`` folders, so the file name comes
-    back as a partition value; each line is one ``value`` row.
+    back as a partition value.  Export files are read whole (each is a roster
+    export of bounded size) and split into one ``value`` row per line.
     """
     target = fresh_dir(spark, "text_lines_scan")
     table_job(spark, base, ["export_lines"], [CodeStep(
         inputs=("export_lines",), output_df="lines",
         fn=lambda e: e.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line"))],
         [Sink(frame="lines", target=target, format="text", partition_by=("file",))], name="text_lines_write")
-    back = read_back(spark, target, fmt="text")
-    return back.select("file", "value")
+    back = read_back(spark, target, fmt="text", options={"wholetext": "true"})
+    return text_lines(back).select("file", "value")
 
 
 TEXT_LINES_SCAN_SQL = r"""SELECT file, regexp_replace(line, '\r$', '') AS value FROM export_lines"""

@@ -16,16 +16,12 @@ CASES = sorted(
 )
 MODULE_BY_NAME = {m.__name__.rsplit(".", 1)[1]: m for m in MODULES}
 
-# Spark's text source drops a UTF-8 byte-order mark at the start of a file.
-BOM_DROPPED = {"text_lines_scan"}
 
 
 def _compare(spark, base, module, name):
     mod = MODULE_BY_NAME[module]
     got = getattr(mod, name)(spark, base).collect()
     want = duck(base, getattr(mod, name.upper() + "_SQL"))
-    if name in BOM_DROPPED:
-        want = [tuple(v.removeprefix("\ufeff") if isinstance(v, str) else v for v in r) for r in want]
     assert_same_rows(got, want)
 
 
