@@ -83,8 +83,6 @@ def norm(v):
     return v
 
 
-def bag(rows) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
 def _close(a, b) -> bool:
