@@ -276,3 +276,17 @@ def test_persisted_frame_feeds_two_sinks_and_is_released(spark, scratch):
     frames = run(spark, job)
     assert spark.read.parquet(f"{scratch}/a").count() == spark.read.json(f"{scratch}/b").count() == 30
     assert not frames["rows"].is_cached
+
+
+def test_one_file_per_partition_folder(spark, scratch):
+    df = spark.range(200).selectExpr("id", "id % 4 AS g", "id % 3 AS h").repartition(7)
+    job = Job(processors=(CodeStep(fn=lambda spark: df, output_df="d"),),
+              sinks=(Sink(frame="d", target=f"{scratch}/t", partition_by=("g", "h"), one_file_per_partition=True),))
+    run(spark, job)
+    per_folder = {}
+    for f in _files(f"{scratch}/t"):
+        if f.endswith(".parquet"):
+            folder = os.path.relpath(os.path.dirname(f), f"{scratch}/t")
+            per_folder[folder] = per_folder.get(folder, 0) + 1
+    assert len(per_folder) == 12 and set(per_folder.values()) == {1}
+    assert spark.read.parquet(f"{scratch}/t").count() == 200
