@@ -317,3 +317,12 @@ def test_clusters_cover_current_students(spark, tiny):
     cur = current_students(spark.read.parquet(f"{tiny}/students.parquet")).where("student_id <> 1").count()
     assert len(rows) == cur == len({r["student_id"] for r in rows})
     assert {r["cluster"] for r in rows} <= set(range(learning.CLUSTER_COUNT))
+
+
+def test_catalog_tables_are_replaced_on_rerun(spark, tiny):
+    first = results.catalog_table_ctas(spark, tiny).count()
+    again = results.catalog_table_ctas(spark, tiny)
+    assert again.count() == first == again.select("score_id").distinct().count()
+    snap = sorted(tuple(r) for r in roster.student_current_snapshot(spark, tiny).collect())
+    assert sorted(tuple(r) for r in roster.student_current_snapshot(spark, tiny).collect()) == snap
+    assert spark.table(roster.SNAPSHOT_TABLE).count() == len(snap)
