@@ -215,3 +215,22 @@ def test_whole_text_files_split_into_lines(spark):
                                   "file string, value string")
     got = [(r["file"], r["value"]) for r in text_lines(files).collect()]
     assert sorted(got) == sorted([("a", "\ufeffh1,h2"), ("a", "x"), ("a", ""), ("a", "y"), ("b", "only\rmid")])
+
+
+def test_sliding_windows_apply_the_limit_per_window(spark, scratch):
+    from batchflow.streaming.batch_log import read_latest as latest
+    from batchflow.streaming.scans import run_to_end, start_class_sliding
+
+    # Made-up scans: one arrives late, inside the limit of its three later windows only.
+    t0 = dt.datetime(2024, 5, 6, 8, 5)
+    cols = "scan_id long, student_id long, class string, gate string, kind string, " \
+           "scanned_at timestamp_ntz, received_at timestamp_ntz"
+    rows = [(1, 7, " 012", "g", "in", t0, t0 + dt.timedelta(seconds=5)),
+            (2, 8, "12", "g", "in", t0 + dt.timedelta(minutes=20), t0 + dt.timedelta(hours=2, minutes=40))]
+    spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{scratch}/in/f0")
+    run_to_end(start_class_sliding(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_batch=1))
+    got = sorted((r["window_start"].strftime("%H:%M"), r["scans"])
+                 for r in latest(spark, f"{scratch}/out", ["class_key", "window_start"]).collect())
+    # Scan 1 (08:05) is in the windows starting 07:15 to 08:00; scan 2 (08:25) in 07:30 to 08:15,
+    # but arrived at 10:45: within two hours of the ends (08:45 on) of the windows from 07:45 only.
+    assert got == [("07:15", 1), ("07:30", 1), ("07:45", 2), ("08:00", 2), ("08:15", 1)]
