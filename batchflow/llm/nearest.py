@@ -71,7 +71,7 @@ def nearest_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, q
     """The ``k`` nearest candidates of every query in one block; ties go to the smaller id."""
     found = []
     forest = PrefixForest(rows, trees)
-    for own, query, near in zip(query_ids, queries, forest.candidates(queries, int(share * len(rows)), 4 * k)):
+    for own, query, near in zip(query_ids, queries, forest.candidates(queries, int(share * len(rows)), 50 * k)):
         near = near[ids[near] != own]
         distance = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
         best = np.lexsort((ids[near], distance))[:k]
