@@ -5,33 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Declared payload schema.  Scalars that may arrive as text are read as text and
-# typed afterwards, so one odd field never voids the rest of the object.
-PAYLOAD_SCHEMA = "device string, battery string, temp_c double, tags array<string>, note string"
-
 PAYLOAD_FIELDS = ("payload_ok", "device", "battery", "temp_c", "tags", "note")
 
 
+def _fields(parsed: Column) -> Column:
+    """The payload's fields from the parsed text, in which a marker follows the payload."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
+    ok = kind.startswith("OBJECT") & F.coalesce(F.try_variant_get(parsed, "$[1]", "boolean"), F.lit(False))
+    ok = F.coalesce(ok, F.lit(False))
+
+    def number(name: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{name}", "variant")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+
+    def text(name: str) -> Column:
+        return F.try_variant_get(parsed, f"$[0].{name}", "string")
+
+    digits = F.when(number("battery"), F.try_variant_get(parsed, "$[0].battery", "double")).when(
+        text("battery").rlike("^[0-9]+$"), text("battery").try_cast("double"))
+    fields = {"device": text("device"), "battery": digits.try_cast("int"),
+              "temp_c": F.when(number("temp_c"), F.try_variant_get(parsed, "$[0].temp_c", "double")),
+              "tags": F.try_variant_get(parsed, "$[0].tags", "array<string>"), "note": text("note")}
+    return F.struct(ok.alias("payload_ok"), *[F.when(ok, value).alias(name) for name, value in fields.items()])
+
+
 def parse_payload(c) -> list[Column]:
-    """Columns payload_ok, device, battery, temp_c, tags and note from a payload column.
+    """Columns payload_ok, device, battery, temp_c, tags and note from a payload column, for a select.
 
     ``payload_ok`` is true for a complete JSON object and false for null or
-    invalid text; all parsed fields are null when it is false.  ``battery`` is
-    an integer from a JSON number or a string of ASCII digits; ``temp_c`` a
-    double from a JSON number.
+    invalid text, text after the object included; all parsed fields are null
+    when it is false.  ``battery`` is an integer from a JSON number or a string
+    of ASCII digits, null beyond the range of an int; ``temp_c`` a double from
+    a JSON number.  Each payload is parsed once.
     """
     raw = F.col(c) if isinstance(c, str) else c
-    ok = F.coalesce(raw.isNotNull() & F.json_object_keys(raw).isNotNull(), F.lit(False))
-    parsed = F.from_json(raw, PAYLOAD_SCHEMA)
-    battery = parsed["battery"]
-    fields = {
-        "device": parsed["device"],
-        "battery": F.when(battery.rlike(r"^-?[0-9]{1,9}$"), battery.cast("int")),
-        "temp_c": parsed["temp_c"],
-        "tags": parsed["tags"],
-        "note": parsed["note"],
-    }
-    out = [ok.alias("payload_ok")]
-    for name, value in fields.items():
-        out.append(F.when(ok, value).alias(name))
-    return out
+    parsed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",true]")))
+    return [F.inline(F.transform(F.array(parsed), _fields))]

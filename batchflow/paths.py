@@ -26,6 +26,17 @@ def _qualify(path: str) -> tuple[str, str]:
     return root, posixpath.normpath(p).rstrip("/") or "/"
 
 
+def on_default_store(path: str, default_fs: str) -> str:
+    """``path`` with the cluster's default file system in front if it names none.
+
+    ``/data/x`` and ``hdfs://namenode/data/x`` are one folder where
+    ``hdfs://namenode`` is the default.
+    """
+    if "://" in path or path.startswith("file:") or default_fs.startswith("file:"):
+        return path
+    return default_fs.rstrip("/") + posixpath.abspath(path)
+
+
 def _expand(path: str) -> list[str]:
     root, p = _qualify(path)
     if root == "file://" and any(ch in p for ch in "*?["):

@@ -127,6 +127,7 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
     validate(job)
     frames: dict[str, DataFrame] = {}
     kept: list[DataFrame] = []
+    held: set[str] = set()  # files behind persisted frames
     with engine_settings(spark, job.settings), _released(kept):
         for source in job.sources:
             try:
@@ -134,6 +135,7 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
             except Exception as exc:
                 raise JobError(f"{job.name}: source {source.name!r} failed: {exc}") from exc
             if source.persist:
+                held.update(df.inputFiles())
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 kept.append(df)
             if source.output_df:
@@ -153,6 +155,7 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
             except Exception as exc:
                 raise JobError(f"{job.name}: step {step.name!r} failed: {exc}") from exc
             if step.persist:
+                held.update(df.inputFiles())
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 kept.append(df)
             _publish(spark, frames, df, step.output_df, step.output_alias, step.alias_scope)
@@ -164,7 +167,7 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
                 log.warning("sink of %s: unknown frame; skipped", sink.frame)
                 continue
             try:
-                write(frames[sink.frame], sink)
+                write(frames[sink.frame], sink, held)
             except JobError:
                 raise
             except Exception as exc:

@@ -121,8 +121,9 @@ WHERE c.c_acctbal > 1000"""
 
 # --- raw roster export files ---------------------------------------------------------------
 
-# One CSV field: a double-quoted run (with "" for a quote) or a run without commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a double-quoted run (with "" for a quote) and whatever follows it, or a run without commas.
+# Possessive repeats never go back, so fields of any length need no deep stack.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def _unquote(f):

@@ -8,20 +8,23 @@ commits, so a failed run leaves no partial part files visible and a rerun in
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from batchflow.paths import file_overlaps
+from batchflow.paths import file_overlaps, on_default_store
 from batchflow.spec import JobError, Sink
 
 
-def write(df: DataFrame, sink: Sink) -> None:
-    """Write ``df`` as the sink describes, refusing to overwrite one of its own inputs."""
+def write(df: DataFrame, sink: Sink, held: Collection[str] = ()) -> None:
+    """Write ``df`` as the sink describes, refusing to overwrite one of its own inputs.
+
+    ``held`` lists further files that must survive: a persisted frame no longer
+    tells which files it was read from.
+    """
     if sink.mode == "overwrite":
-        try:
-            files = df.inputFiles()
-        except Exception:
-            files = []
-        if file_overlaps(sink.target, files):
+        default_fs = df.sparkSession.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if file_overlaps(on_default_store(sink.target, default_fs), [*df.inputFiles(), *held]):
             raise JobError(
                 f"sink of {sink.frame!r}: target {sink.target!r} holds files this frame reads;"
                 " overwriting it would delete the input"

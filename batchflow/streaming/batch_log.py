@@ -74,8 +74,14 @@ def read_rows(spark: SparkSession, root: str, drop: Sequence[str] = ()) -> DataF
 
 
 def read_latest(spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """The current table: one row per key, the greatest ``order`` (then the latest batch) winning."""
+    """The current table: one row per key.
+
+    The latest batch wins, or with ``order`` the greatest values of it; a later
+    batch with equal values then changes nothing.
+    """
     log = spark.read.parquet(root)
+    if order:
+        log = log.withColumn(BATCH_COLUMN, -F.col(BATCH_COLUMN))
     return latest_per_key(log, keys, [*order, BATCH_COLUMN]).drop(BATCH_COLUMN)
 
 

@@ -140,9 +140,17 @@ LATE_LIMIT = "2 hours"
 WATERMARK_DELAY = "2 hours 1 minute"
 
 
-def _windowed(stream: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+def _windowed(stream: DataFrame, size: str, slide: str | None = None, mode: str = "update") -> DataFrame:
+    """Scans with their windows.
+
+    Only ``append`` mode, which needs to know when a window is over, gets a
+    watermark.  A watermark drops scans as soon as files of one arrival period
+    are read in several batches; in ``update`` mode the lateness limit alone
+    decides what counts.
+    """
     e = stream.withColumn("_event", as_instant("scanned_at")).withColumn("_arrival", as_instant("received_at"))
-    e = e.withWatermark("_event", WATERMARK_DELAY)
+    if mode == "append":
+        e = e.withWatermark("_event", WATERMARK_DELAY)
     w = F.window("_event", size, slide) if slide else F.window("_event", size)
     return e.withColumn("_w", w)
 
@@ -166,15 +174,15 @@ def start_gate_counts(spark: SparkSession, dedup_folder: str, target: str, check
 
     A scan counts only if it arrived at most two hours after its window
     ended.  Two queries read the same input: one counts scans per window; the
-    other keeps each (gate, window, badge) once, a streaming deduplication
-    whose state the watermark evicts, and counts those.  No state row holds a
-    set of badges, so a busy gate's window never grows into one large value.
-    In ``update`` mode each micro-batch writes the windows it changed; windows
-    behind the watermark are final and leave the state store.  In ``append``
-    mode each window is written once, when the watermark passes it; the
-    newest windows wait for later scans.  Read the result with :func:`read_gate_counts`.
+    other keeps each (gate, window, badge) once, by a streaming deduplication,
+    and counts those.  No state row holds a set of badges, so a busy gate's
+    window never grows into one large value.  In ``update`` mode each
+    micro-batch writes the windows it changed, in whatever order files arrive;
+    the state keeps all windows.  In ``append`` mode each window is written
+    once, when the watermark passes it, and leaves the state store; files must
+    then arrive in order, and the newest windows wait for later scans.  Read the result with :func:`read_gate_counts`.
     """
-    w = _windowed(dedup_stream(spark, dedup_folder, files_per_batch), "15 minutes").where(_within_limit())
+    w = _windowed(dedup_stream(spark, dedup_folder, files_per_batch), "15 minutes", mode=mode).where(_within_limit())
     scans = w.groupBy("gate", "_w").agg(F.count(F.lit(1)).alias("scans"))
     badges = w.where(F.col("student_id").isNotNull()).dropDuplicates(["gate", "_w", "student_id"]).groupBy(
         "gate", "_w").agg(F.count(F.lit(1)).alias("students"))
@@ -222,7 +230,7 @@ def start_class_sliding(spark: SparkSession, dedup_folder: str, target: str, che
     """
     s = dedup_stream(spark, dedup_folder, files_per_batch).withColumn("class_key", class_key("class")).where(
         F.col("class_key").isNotNull())
-    w = _windowed(s, "1 hour", "15 minutes").where(_within_limit())
+    w = _windowed(s, "1 hour", "15 minutes", mode).where(_within_limit())
     agg = w.groupBy("class_key", "_w").agg(F.count(F.lit(1)).alias("scans"))
 
     def shape(b: DataFrame) -> DataFrame:
@@ -230,7 +238,8 @@ def start_class_sliding(spark: SparkSession, dedup_folder: str, target: str, che
     return _start(agg, checkpoint, mode, _log_batches(target, shape))
 
 
-SESSION_GAP = "30 minutes"
+# Scans exactly 30 minutes apart are in two sessions, while windows that touch would be merged.
+SESSION_GAP = "1799999999 microseconds"
 
 
 def start_badge_sessions(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,
@@ -250,8 +259,8 @@ def start_badge_sessions(spark: SparkSession, dedup_folder: str, target: str, ch
         F.count(F.lit(1)).alias("scans"))
 
     def shape(b: DataFrame) -> DataFrame:
-        return b.select("student_id", _to_ntz("_w.start").alias("session_start"),
-                        _to_ntz("_w.end").alias("session_end"), "scans")
+        return b.withColumn("_end", _to_ntz("_w.end")).select("student_id", _to_ntz("_w.start").alias("session_start"),
+                        F.expr("_end + INTERVAL '0.000001' SECOND").alias("session_end"), "scans")
     return _start(agg, checkpoint, mode, _log_batches(target, shape))
 
 
