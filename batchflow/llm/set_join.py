@@ -14,6 +14,9 @@ that from comparing all with all:
   So a group of thousands of near copies costs one comparison for each, and
   only pairs that are still apart are compared one by one.
 
+Before any two sets are compared, 512 parities of each tell how much they differ
+at least; that alone rules out nearly all pairs that aren't similar.
+
 How common an n-gram is comes from counts over all texts, in a table of fixed
 size that hashed n-grams share.  It only decides the order, so sharing costs no
 exactness.
@@ -32,8 +35,11 @@ from pyspark.sql import functions as F
 
 from batchflow.operators import broadcast_if_small, connected_components, cut_lineage
 
-# The table of n-gram counts: 2 ** 20 of them, sent in slices.
-COUNTS, SLICES = 1 << 20, 64
+# The table of n-gram counts: 2 ** 22 of them, found by the highest bits of an n-gram and sent in slices.
+PLACE_BITS, SLICES = 22, 64
+
+# Words of 64 bits in which a set's parities are kept.
+PARITY_WORDS = 8
 
 # Words whose hashes are remembered in a task.
 REMEMBERED = 400_000
@@ -70,13 +76,29 @@ class Shingler(dict):
         return np.unique(grams)
 
 
+def _places(grams: np.ndarray) -> np.ndarray:
+    """Where n-grams are counted."""
+    return (grams >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """For each value of the lowest bits, whether an odd number of n-grams has it.
+
+    Each n-gram that only one of two sets has changes one parity, so two sets
+    differ by at least as many n-grams as their parities do.
+    """
+    size = 64 * PARITY_WORDS
+    odd = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
     """In how many texts n-grams occur, added up over those that share a place in the table."""
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        shingler, counts = Shingler(words), np.zeros(COUNTS, np.int64)
+        shingler, counts = Shingler(words), np.zeros(1 << PLACE_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, (shingler.of(text) >> np.uint64(44)).astype(np.int64), 1)
+                np.add.at(counts, _places(shingler.of(text)), 1)
         yield pd.DataFrame({"slice": range(SLICES), "counts": [c.astype("<u4").tobytes() for c in np.split(counts, SLICES)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,7 +110,7 @@ def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
 
     schema = "slice int, counts binary"
     slices = texts.mapInPandas(count, schema).repartition("slice").mapInPandas(add, schema).toPandas().sort_values("slice")
-    return np.frombuffer(b"".join(slices["counts"]) or bytes(4 * COUNTS), "<u4")
+    return np.frombuffer(b"".join(slices["counts"]) or bytes(4 << PLACE_BITS), "<u4")
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -142,26 +164,30 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = shingler.of(text)
                 first = len(grams) - -(-percent * len(grams) // 100) + 1
-                order = np.lexsort((grams, common.value[(grams >> np.uint64(44)).astype(np.int64)]))[:first]
-                rows.append((doc_id, len(grams), _set_id(grams), grams[order].view(np.int64).tolist()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "front"])
+                order = np.lexsort((grams, common.value[_places(grams)]))[:first]
+                rows.append((doc_id, len(grams), _set_id(grams), _parities(grams).tolist(), grams[order].view(np.int64).tolist()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "parity", "front"])
 
-    indexed = cut_lineage(spark, texts.mapInPandas(index, "doc_id long, n long, set_id long, front array<long>"), "indexed")
+    indexed = cut_lineage(spark, texts.mapInPandas(index, "doc_id long, n long, set_id long, parity array<long>, front array<long>"), "indexed")
     filled = indexed.where("n > 0")
     owners = cut_lineage(spark, filled.groupBy("set_id").agg(F.min("doc_id").alias("owner")), "owners")
     owned = filled.join(owners.select(F.col("set_id").alias("_set"), "owner"), (F.col("set_id") == F.col("_set")) & (F.col("doc_id") == F.col("owner")))
-    lists = owned.dropDuplicates(["set_id"]).select("set_id", "n", F.posexplode("front").alias("at", "gram"))
+    owned = owned.dropDuplicates(["set_id"]).select("set_id", "n", "parity", "front")
+    lists = owned.select("set_id", "n", F.posexplode("front").alias("at", "gram"))
 
     # Lists of one set lead nowhere; of the rest, skip what stands too far back for the foremost set.
     foremost = F.min(F.struct("at", "n", "set_id")).alias("head")
     heads = lists.groupBy("gram").agg(foremost, F.count("*").alias("sets")).where("sets > 1").select("gram", "head")
     reach = (F.col("at") + F.col("head.at")) * percent <= F.col("n") * (100 - percent)
-    lists = cut_lineage(spark, lists.join(heads, "gram").where(reach).drop("head"), "lists")
+    lists = lists.join(heads, "gram").where(reach).drop("head")
+    lists = cut_lineage(spark, lists.join(owned.select("set_id", "parity"), "set_id"), "lists")
+    foremost = F.min(F.struct("at", "n", "set_id", "parity")).alias("head")
 
     def fits(a: str, b: str):
-        """Sizes and positions of two list entries allow enough overlap."""
-        n, m, i, j = (F.col(f"{s}.{c}") for c in ("n", "at") for s in (a, b))
-        return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & ((i + j) * (100 + percent) <= (n + m) * (100 - percent))
+        """Sizes, positions and parities of two list entries allow enough overlap."""
+        n, m, i, j, p, q = (F.col(f"{s}.{c}") for c in ("n", "at", "parity") for s in (a, b))
+        differ = sum(F.bit_count(p[w].bitwiseXOR(q[w])) for w in range(PARITY_WORDS))
+        return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.greatest(i + j, differ) * (100 + percent) <= (n + m) * (100 - percent))
 
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "id long, component long")
@@ -173,7 +199,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
         edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         groups = connected_components(spark, edges.select(F.col("src").alias("id")).union(edges.select("dst")), edges)
         # The foremost set is done with; go on with lists whose other sets aren't all linked.
-        rest = met.select("gram", "own.set_id", "own.n", "own.at").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+        rest = met.select("gram", "own.set_id", "own.n", "own.at", "own.parity").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
         rest = rest.withColumn("group", F.coalesce("component", "set_id")).drop("component")
         apart = rest.groupBy("gram").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low <> _high").select("gram")
         lists = cut_lineage(spark, rest.join(apart, "gram"), "lists")
