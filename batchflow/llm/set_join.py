@@ -25,12 +25,13 @@ exactness.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.operators import broadcast_if_small, connected_components, cut_lineage
@@ -92,6 +93,11 @@ def _parities(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as they travel: mostly small numbers, which shrink to a few bits each."""
+    return zlib.compress(np.minimum(counts, 2 ** 32 - 1).astype("<u4").tobytes(), 1)
+
+
 def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
     """In how many texts n-grams occur, added up over those that share a place in the table."""
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -99,18 +105,18 @@ def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(counts, _places(shingler.of(text)), 1)
-        yield pd.DataFrame({"slice": range(SLICES), "counts": [c.astype("<u4").tobytes() for c in np.split(counts, SLICES)]})
+        yield pd.DataFrame({"slice": range(SLICES), "counts": [_packed(c) for c in np.split(counts, SLICES)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch["slice"], batch["counts"]):
-                sums[number] = sums.get(number, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        yield pd.DataFrame({"slice": list(sums), "counts": [np.minimum(c, 2 ** 32 - 1).astype("<u4").tobytes() for c in sums.values()]})
+                sums[number] = sums.get(number, 0) + np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
+        yield pd.DataFrame({"slice": list(sums), "counts": [_packed(c) for c in sums.values()]})
 
     schema = "slice int, counts binary"
     slices = texts.mapInPandas(count, schema).repartition("slice").mapInPandas(add, schema).toPandas().sort_values("slice")
-    return np.frombuffer(b"".join(slices["counts"]) or bytes(4 << PLACE_BITS), "<u4")
+    return np.frombuffer(b"".join(map(zlib.decompress, slices["counts"])) or bytes(4 << PLACE_BITS), "<u4")
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -139,7 +145,7 @@ def _similar(spark: SparkSession, pairs: DataFrame, texts: DataFrame, owners: Da
             yield batch.loc[linked, ["a", "b"]]
 
     sets = texts.join(needed, texts["doc_id"] == F.col("_owner")).select("text").mapInPandas(rebuild, "set_id long, grams binary")
-    sets = cut_lineage(spark, sets.dropDuplicates(["set_id"]), "sets")
+    sets = sets.dropDuplicates(["set_id"])  # both joins read this one shuffle
     sides = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("x")), "a")
     sides = sides.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("y")), "b")
     return cut_lineage(spark, sides.mapInPandas(compare, "a long, b long"), "links")
@@ -168,44 +174,51 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
                 rows.append((doc_id, len(grams), _set_id(grams), _parities(grams).tolist(), grams[order].view(np.int64).tolist()))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "parity", "front"])
 
-    indexed = cut_lineage(spark, texts.mapInPandas(index, "doc_id long, n long, set_id long, parity array<long>, front array<long>"), "indexed")
+    indexed = texts.mapInPandas(index, "doc_id long, n int, set_id long, parity array<long>, front array<long>")
+    indexed = cut_lineage(spark, indexed.withColumn("row", F.monotonically_increasing_id()), "indexed")
     filled = indexed.where("n > 0")
-    owners = cut_lineage(spark, filled.groupBy("set_id").agg(F.min("doc_id").alias("owner")), "owners")
-    owned = filled.join(owners.select(F.col("set_id").alias("_set"), "owner"), (F.col("set_id") == F.col("_set")) & (F.col("doc_id") == F.col("owner")))
-    owned = owned.dropDuplicates(["set_id"]).select("set_id", "n", "parity", "front")
+    owners = cut_lineage(spark, filled.groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.min("row").alias("row")), "owners")
+    owned = filled.join(owners.select("row"), "row", "left_semi")
+    parities = cut_lineage(spark, owned.select("set_id", "parity"), "parities")
     lists = owned.select("set_id", "n", F.posexplode("front").alias("at", "gram"))
 
     # Lists of one set lead nowhere; of the rest, skip what stands too far back for the foremost set.
-    foremost = F.min(F.struct("at", "n", "set_id")).alias("head")
-    heads = lists.groupBy("gram").agg(foremost, F.count("*").alias("sets")).where("sets > 1").select("gram", "head")
-    reach = (F.col("at") + F.col("head.at")) * percent <= F.col("n") * (100 - percent)
-    lists = lists.join(heads, "gram").where(reach).drop("head")
-    lists = cut_lineage(spark, lists.join(owned.select("set_id", "parity"), "set_id"), "lists")
-    foremost = F.min(F.struct("at", "n", "set_id", "parity")).alias("head")
+    shared = lists.groupBy("gram").agg(F.min("at").alias("first"), F.count("*").alias("sets")).where("sets > 1").select("gram", "first")
+    shared = broadcast_if_small(cut_lineage(spark, shared, "shared"))
+    reach = (F.col("at") + F.col("first")) * percent <= F.col("n") * (100 - percent)
+    lists = cut_lineage(spark, lists.join(shared, "gram").where(reach).drop("first"), "lists")
 
     def fits(a: str, b: str):
-        """Sizes, positions and parities of two list entries allow enough overlap."""
-        n, m, i, j, p, q = (F.col(f"{s}.{c}") for c in ("n", "at", "parity") for s in (a, b))
-        differ = sum(F.bit_count(p[w].bitwiseXOR(q[w])) for w in range(PARITY_WORDS))
-        return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.greatest(i + j, differ) * (100 + percent) <= (n + m) * (100 - percent))
+        """Sizes and positions of two list entries allow enough overlap."""
+        n, m, i, j = (F.col(f"{s}.{c}") for c in ("n", "at") for s in (a, b))
+        return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & ((i + j) * (100 + percent) <= (n + m) * (100 - percent))
+
+    def alike(p: Column, q: Column, sizes: Column):
+        """Parities of two sets of so many n-grams together allow enough overlap."""
+        return sum(F.bit_count(p[w].bitwiseXOR(q[w])) for w in range(PARITY_WORDS)) * (100 + percent) <= sizes * (100 - percent)
 
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "id long, component long")
     for _ in range(2):
-        heads = lists.groupBy("gram").agg(foremost)
+        heads = lists.groupBy("gram").agg(F.min(F.struct("at", "n", "set_id")).alias("head"), F.count("*").alias("sets"))
         met = lists.alias("own").join(heads, "gram").where(F.col("own.set_id") != F.col("head.set_id"))
-        pairs = met.where(fits("own", "head")).select(F.least("own.set_id", "head.set_id").alias("a"), F.greatest("own.set_id", "head.set_id").alias("b"))
-        links = links.union(_similar(spark, pairs, texts, owners, words, percent))
+        pairs = met.where(fits("own", "head")).select(F.least("own.set_id", "head.set_id").alias("a"), F.greatest("own.set_id", "head.set_id").alias("b"),
+                                                      (F.col("own.n") + F.col("head.n")).alias("sizes")).distinct()
+        pairs = pairs.join(parities.select(F.col("set_id").alias("a"), F.col("parity").alias("p")), "a")
+        pairs = pairs.join(parities.select(F.col("set_id").alias("b"), F.col("parity").alias("q")), "b").where(alike(F.col("p"), F.col("q"), F.col("sizes")))
+        links = links.union(_similar(spark, pairs.select("a", "b"), texts, owners, words, percent))
         edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         groups = connected_components(spark, edges.select(F.col("src").alias("id")).union(edges.select("dst")), edges)
-        # The foremost set is done with; go on with lists whose other sets aren't all linked.
-        rest = met.select("gram", "own.set_id", "own.n", "own.at", "own.parity").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+        # The foremost set is done with; go on with lists of several others that aren't all linked.
+        rest = met.where("sets > 2").select("gram", "own.set_id", "own.n", "own.at").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
         rest = rest.withColumn("group", F.coalesce("component", "set_id")).drop("component")
         apart = rest.groupBy("gram").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low <> _high").select("gram")
         lists = cut_lineage(spark, rest.join(apart, "gram"), "lists")
         lists, grouped = lists.drop("group"), lists
+    grouped = grouped.join(parities, "set_id")
     pairs = grouped.alias("x").join(grouped.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_id") < F.col("y.set_id"))
-                                    & (F.col("x.group") != F.col("y.group")) & fits("x", "y"))
+                                    & (F.col("x.group") != F.col("y.group")) & fits("x", "y")
+                                    & alike(F.col("x.parity"), F.col("y.parity"), F.col("x.n") + F.col("y.n")))
     more = _similar(spark, pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), texts, owners, words, percent)
     if more.limit(1).count():
         edges = links.union(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -215,7 +228,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
     least = named.groupBy("group").agg(F.min("owner").alias("component_id"))
     named = named.join(least, "group").select("set_id", "component_id")
     linked = indexed.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
-    return linked.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return linked.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
