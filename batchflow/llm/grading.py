@@ -168,7 +168,8 @@ def grade_documents(spark: SparkSession, docs: DataFrame, model: OrdinalModel) -
             yield pd.DataFrame({"expected": [float(a.sum()) for a in above], "top": [float(a[-1]) for a in above]})
 
     name = free_name(docs, "grade")
-    graded = docs.withColumn(name, F.pandas_udf(grade, "expected double, top double")("text"))
+    once = F.pandas_udf(grade, "expected double, top double").asNondeterministic()  # else a filter on a figure grades texts again
+    graded = docs.withColumn(name, once("text"))
     kept = [docs[c] for c in docs.columns if c not in ("expected_grade", "top_probability")]
     return graded.select(*kept, graded[name]["expected"].alias("expected_grade"), graded[name]["top"].alias("top_probability"))
 
