@@ -38,6 +38,14 @@ def session_settings(path: str | None) -> dict[str, str]:
     return {k: v for k, v in settings.items() if k.startswith("spark.")}
 
 
+def session_builder(name: str, settings: dict[str, str], hive: bool = False) -> SparkSession.Builder:
+    """Builder of the session a job runs in."""
+    builder = SparkSession.builder.appName(name)
+    for key, value in settings.items():
+        builder = builder.config(key, value)
+    return builder.enableHiveSupport() if hive else builder
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="batchflow", description="Run a declarative batch job.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -47,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
                          help="value for a ${NAME} placeholder; may repeat")
     run_cmd.add_argument("--settings", metavar="FILE",
                          help="YAML file whose 'spark' list (or 'settings' map) configures the session")
+    run_cmd.add_argument("--hive", action="store_true", help="use the Hive catalog, which keeps tables from run to run")
     run_cmd.add_argument("--check", action="store_true", help="validate the job file and stop")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
@@ -64,10 +73,7 @@ def main(argv: list[str] | None = None) -> int:
             validate(job)
             print(f"{args.job}: {len(job.sources)} sources, {len(job.processors)} steps, {len(job.sinks)} sinks")
             return 0
-        builder = SparkSession.builder.appName(f"batchflow {args.job}")
-        for key, value in session_settings(args.settings).items():
-            builder = builder.config(key, value)
-        spark = builder.getOrCreate()
+        spark = session_builder(f"batchflow {args.job}", session_settings(args.settings), args.hive).getOrCreate()
         try:
             run(spark, job)
         finally:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, kind_key, parse_int_part
+from batchflow.operators import broadcast_if_small, cut_lineage
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import current_students, first_scans, table_job, valid_results
 from batchflow.plans.io import read_back
@@ -110,10 +111,11 @@ def forecast_table(scores: DataFrame, attendance: DataFrame) -> DataFrame:
     own_n = F.when(~F.col("test"), F.lit(1)).otherwise(F.lit(0))
     s = v.groupBy("student_id").agg(F.sum(train_pct).alias("_s"), F.count(train_pct).alias("_n"))
     ss = v.groupBy("student_id", "subject").agg(F.sum(train_pct).alias("_ss"), F.count(train_pct).alias("_sn"))
-    subj = v.groupBy("subject").agg(F.avg(train_pct).alias("subject_mean"))
-    term = v.groupBy("term").agg(F.avg(train_pct).alias("term_mean"))
-    j = v.join(s, "student_id").join(ss, ["student_id", "subject"]).join(F.broadcast(subj), "subject").join(
-        F.broadcast(term), "term").join(scan_features(attendance).select("student_id", "absent_rate", "late_rate"),
+    # Stored first, so that checking their size does not compute the results again.
+    subj = cut_lineage(v.sparkSession, v.groupBy("subject").agg(F.avg(train_pct).alias("subject_mean")), "subject_means")
+    term = cut_lineage(v.sparkSession, v.groupBy("term").agg(F.avg(train_pct).alias("term_mean")), "term_means")
+    j = v.join(s, "student_id").join(ss, ["student_id", "subject"]).join(broadcast_if_small(subj), "subject").join(
+        broadcast_if_small(term), "term").join(scan_features(attendance).select("student_id", "absent_rate", "late_rate"),
                                         "student_id", "left")
     n_other = F.col("_n") - own_n
     sn_other = F.col("_sn") - own_n

@@ -30,34 +30,30 @@ PIPE_CSV = {**CSV_TEXT_OPTIONS, "delimiter": "|", "multiLine": "true"}
 # failing the whole job; '10.5' compares as 10.
 LEGACY_CASTS = {"spark.sql.ansi.enabled": "false"}
 
-ROSTER_FILTER_SQL = "select * from student where age > 9"
+OLDER_THAN_NINE = "SELECT * FROM roster WHERE CAST(age AS INT) > 9"
 
 
-def join_class(students: DataFrame, classes: DataFrame) -> DataFrame:
+def join_class(students: DataFrame, register: DataFrame) -> DataFrame:
     """Left join on the class text as stored: class first, then the student, then the class columns."""
-    return students.join(classes, ["class"], "left_outer")
+    return students.join(register, "class", "left")
 
 
-def roster_class_job(students_csv: str, classes_csv: str, roster_target: str, joined_target: str) -> Job:
+def roster_class_job(students_csv: str, classes_csv: str, roster_target: str, joined_target: str, multi_line: bool = True) -> Job:
     """The exchange job: read roster and class CSV exports, keep students older than
     nine, left-join their class, and write the roster and the joined rows as
-    pipe-delimited CSV, replacing earlier output."""
+    pipe-delimited CSV, replacing earlier output.
+
+    Exports whose fields hold no line breaks can be read with ``multi_line``
+    off, which lets Spark split large files among tasks.
+    """
+    read = {**ROSTER_CSV_READ, "multiLine": str(multi_line).lower()}
     return Job(
-        sources=(
-            Source(path=students_csv, format="csv", options=ROSTER_CSV_READ, output_df="dfStudent",
-                   output_alias="student", persist=True),
-            Source(path=classes_csv, format="csv", options=ROSTER_CSV_READ, output_df="dfClass",
-                   output_alias="class"),
-        ),
-        processors=(
-            SqlStep(text=ROSTER_FILTER_SQL, output_df="dfStudent1", output_alias="student1"),
-            CodeStep(inputs=("dfStudent1", "dfClass"), fn=join_class, output_df="dfStudentClass",
-                     output_alias="studentClass"),
-        ),
-        sinks=(
-            Sink(frame="dfStudent", target=roster_target, format="csv", options=PIPE_CSV),
-            Sink(frame="dfStudentClass", target=joined_target, format="csv", options=PIPE_CSV),
-        ),
+        sources=(Source(path=students_csv, format="csv", options=read, output_df="roster", output_alias="roster"),
+                 Source(path=classes_csv, format="csv", options=read, output_df="register")),
+        processors=(SqlStep(text=OLDER_THAN_NINE, output_df="older"),
+                    CodeStep(inputs=("older", "register"), fn=join_class, output_df="with_class")),
+        sinks=(Sink(frame="roster", target=roster_target, format="csv", options=PIPE_CSV),
+               Sink(frame="with_class", target=joined_target, format="csv", options=PIPE_CSV)),
         settings=LEGACY_CASTS,
         name="roster_class_report",
     )
@@ -70,8 +66,8 @@ def read_pipe_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def run_roster_class_report(spark: SparkSession, students_csv: str, classes_csv: str, out_dir: str) -> DataFrame:
     """Run the exchange job into ``out_dir`` and return the joined output read back."""
-    run(spark, roster_class_job(students_csv, classes_csv, f"{out_dir}/student", f"{out_dir}/studentClass"))
-    return read_pipe_csv(spark, f"{out_dir}/studentClass")
+    run(spark, roster_class_job(students_csv, classes_csv, f"{out_dir}/roster", f"{out_dir}/with_class"))
+    return read_pipe_csv(spark, f"{out_dir}/with_class")
 
 
 def roster_csv_export(spark: SparkSession, base: str) -> DataFrame:

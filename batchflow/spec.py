@@ -67,6 +67,7 @@ def is_disabled(value: Any) -> bool:
 class Source:
     """Read one path (or glob, or directory tree) with a named format.
 
+    A connector whose ``options`` say what to read, such as ``jdbc``, needs no path.
     ``columns`` keeps and orders columns; ``"*"`` or empty keeps all.  Struct
     fields may be named with a dotted path.  ``output_df`` names the frame,
     ``output_alias`` publishes a session view.  ``persist`` (on any step)
@@ -74,7 +75,7 @@ class Source:
     several sinks reading it compute it once; Spark recomputes lost blocks.
     """
 
-    path: str
+    path: str = ""
     format: str = "parquet"
     columns: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
@@ -183,8 +184,8 @@ def validate(job: Job) -> None:
 
     known: set[str] = set()
     for s in job.sources:
-        if not s.path or not s.format:
-            raise JobError(f"source {s.name!r}: path and format are required")
+        if not s.format or not (s.path or s.options):
+            raise JobError(f"source {s.name!r}: a format and a path, or options that say what to read, are required")
         if s.output_df:
             known.add(s.output_df)
     for p in job.processors:
@@ -211,7 +212,7 @@ def validate(job: Job) -> None:
             raise JobError(f"sink of {k.frame!r}: unknown mode {k.mode!r}")
         if not k.disabled and k.mode == "overwrite":
             for s in job.sources:
-                if overlaps(k.target, s.path):
+                if s.path and overlaps(k.target, s.path):
                     raise JobError(
                         f"sink of {k.frame!r}: target {k.target!r} overlaps source path {s.path!r};"
                         " overwriting it would delete the input"

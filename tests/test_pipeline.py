@@ -4,6 +4,7 @@ on small frames built by each test (names and values are made up for the tests).
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from batchflow.jobfile import fill_placeholders, job_from_dict, job_from_yaml
 from batchflow.pipeline import engine_settings, run
 from batchflow.plans.roster import PIPE_CSV, ROSTER_CSV_READ, roster_class_job
 from batchflow.sources.files import load, project
-from batchflow.spec import CodeStep, Job, JobError, Sink, Source, SqlStep, is_disabled, option_map, split_names
+from batchflow.spec import CodeStep, Job, JobError, Sink, Source, SqlStep, is_disabled, option_map, split_names, validate
 
-STUDENTS = [("edmund", "1", "10"), ("tom", "1", "20"), ("jack", "2", "20")]
-CLASSES = [("1", "smith", "3.9"), ("2", "black", "4.5")]
+STUDENTS = [("Ines", "4b", "11"), ("Omar", "4b", "9"), ("Wanda", "7a", "14"), ("Yuki", "none", "12")]
+CLASSES = [("4b", "Ferrari", "71.5"), ("7a", "Okafor", "64"), ("9c", "Lind", "80")]
 
 
 def _csv(spark, rows, schema, path, sep=","):
@@ -53,13 +54,32 @@ def test_sample_job_end_to_end(spark, scratch):
     joined = spark.read.options(**PIPE_CSV).csv(f"{scratch}/out/joined")
     assert joined.columns == ["class", "name", "age", "teacher", "average"]
     assert sorted(map(tuple, joined.collect())) == [
-        ("1", "edmund", "10", "smith", "3.9"), ("1", "tom", "20", "smith", "3.9"), ("2", "jack", "20", "black", "4.5")]
+        ("4b", "Ines", "11", "Ferrari", "71.5"), ("7a", "Wanda", "14", "Okafor", "64"), ("none", "Yuki", "12", None, None)]
     roster = spark.read.options(**PIPE_CSV).csv(f"{scratch}/out/student")
-    assert roster.count() == 3
+    assert roster.count() == 4
     header = open([f for f in _files(f"{scratch}/out/joined") if f.endswith(".csv")][0]).readline().strip()
     assert header == "class|name|age|teacher|average"
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_sample_job_has_the_plan_of_hand_written_code(spark, scratch, multi_line):
+    students = _csv(spark, STUDENTS, "name string, class string, age string", f"{scratch}/student")
+    classes = _csv(spark, CLASSES, "class string, teacher string, average string", f"{scratch}/class")
+    job = roster_class_job(students, classes, f"{scratch}/out/student", f"{scratch}/out/joined", multi_line)
+    by_job = run(spark, job)["with_class"]
+    with engine_settings(spark, job.settings):
+        read = spark.read.options(**{**ROSTER_CSV_READ, "multiLine": str(multi_line).lower()})
+        by_hand = read.csv(students).where("CAST(age AS INT) > 9").join(read.csv(classes), "class", "left")
+        plans = [re.sub(r"#\d+", "", df._jdf.queryExecution().optimizedPlan().toString()) for df in (by_job, by_hand)]
+    assert plans[0] == plans[1]
+
+
+def test_a_connector_needs_options_but_no_path():
+    validate(Job(sources=(Source(format="jdbc", options={"url": "jdbc:x", "dbtable": "t"}, output_df="t"),)))
+    with pytest.raises(JobError, match="path"):
+        validate(Job(sources=(Source(format="parquet", output_df="t"),)))
+
+
 def test_dirty_ages_filter_with_legacy_casts(spark, scratch):
     ages = ["10", "9", "9.5", "10.5", "abc", " 12 ", None, "", "١٣"]
     rows = [(f"s{i}", "1", a) for i, a in enumerate(ages)]
@@ -168,7 +188,7 @@ def test_projection_reorders_and_reads_struct_fields(spark):
 
 
 def test_partitioned_sink_uses_every_column_and_reruns_replace(spark, scratch):
-    rows = [("edmund", "1", "10"), ("tom", "1", "20"), ("jack", "2", "20")]
+    rows = [("Ines", "4b", "11"), ("Omar", "4b", "9"), ("Wanda", "7a", "9")]
     df = spark.createDataFrame(rows, "name string, class string, age string")
     df.createOrReplaceTempView("roster_rows")
     target = f"{scratch}/parts"
@@ -187,10 +207,10 @@ sinks:
 """)
     run(spark, job)
     folders = sorted(os.path.relpath(os.path.dirname(f), target) for f in _files(target))
-    assert sorted(set(folders)) == ["class=1/age=10", "class=1/age=20", "class=2/age=20"]
-    spark.createDataFrame([("jack", "2", "20")], df.schema).createOrReplaceTempView("roster_rows")
+    assert sorted(set(folders)) == ["class=4b/age=11", "class=4b/age=9", "class=7a/age=9"]
+    spark.createDataFrame([("Wanda", "7a", "9")], df.schema).createOrReplaceTempView("roster_rows")
     run(spark, job)
-    assert sorted(set(os.path.relpath(os.path.dirname(f), target) for f in _files(target))) == ["class=2/age=20"]
+    assert sorted(set(os.path.relpath(os.path.dirname(f), target) for f in _files(target))) == ["class=7a/age=9"]
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
@@ -251,7 +271,7 @@ def test_step_errors_name_the_step(spark):
 
 
 def test_command_line_checks_a_job_file(tmp_path, capsys):
-    from batchflow.__main__ import main, session_settings
+    from batchflow.__main__ import main, session_builder, session_settings
     from batchflow.jobs import job_file
 
     args = ["run", job_file("roster_class_report.yml"), "--check"]
@@ -263,6 +283,8 @@ def test_command_line_checks_a_job_file(tmp_path, capsys):
     app = tmp_path / "app.yml"
     app.write_text("spark:\n  - spark.sql.shuffle.partitions: 16\n  - app.name: ignored\nelastic:\n  - a: b\n")
     assert session_settings(str(app)) == {"spark.sql.shuffle.partitions": "16"}
+    assert session_builder("job", {}, hive=True)._options["spark.sql.catalogImplementation"] == "hive"
+    assert "spark.sql.catalogImplementation" not in session_builder("job", {})._options
 
 
 def test_persisted_frame_feeds_two_sinks_and_is_released(spark, scratch):
