@@ -70,6 +70,24 @@ def test_site_lines(spark):
     assert site_lines.drop_site_lines(spark, docs.limit(0)).collect() == []
 
 
+def test_site_lines_keep_near_copies_whole(spark):
+    """Made-up pages: a third are one article with a few words changed, all have the site's menu."""
+    rng = random.Random(3)
+
+    def article() -> list[list[str]]:
+        return [[f"w{rng.randrange(5000)}" for _ in range(30)] for _ in range(8)]
+
+    menu, reprinted, rows = "Home News About Contact", article(), []
+    for i in range(300):
+        lines = [list(line) for line in reprinted] if i % 3 == 0 else article()
+        for _ in range(i % 4):
+            rng.choice(lines)[rng.randrange(30)] = f"changed{i}"
+        rows.append((i, "site", "\n".join([menu, *map(" ".join, lines)])))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark, docs).collect()}
+    assert got == {i: text.removeprefix(f"{menu}\n") for i, _, text in rows}
+
+
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"))
 
 
