@@ -5,6 +5,8 @@ and keeps the strings in a sorted array.  Vectors that share a long prefix with
 a query lie next to its place in the array, so a binary search finds them.  A
 search starts at the longest prefixes and ascends in all trees at once, one bit
 at a time, until there are enough candidates; their distances are then exact.
+Vectors of nearly one direction fall into the same places of all trees.  Such a
+group counts as one candidate, however large, and is compared as a whole.
 
 The table is cut into blocks of a few thousand vectors.  Each block has a
 forest of its own and answers all queries, and the blocks' answers are merged,
@@ -25,6 +27,22 @@ from batchflow.operators import cut_lineage
 
 BITS = 64
 
+# Vectors whose cosine with the first of their group is so high count as one candidate.
+ALIKE = 0.95
+
+
+def alike_groups(rows: np.ndarray) -> np.ndarray:
+    """Number of the group of each row, from 0: a row joins the first that points nearly the same way, or starts a group."""
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    group = np.full(len(rows), -1)
+    number = 0
+    for row in range(len(rows)):
+        if group[row] < 0:
+            group[row:][(group[row:] < 0) & (unit[row:] @ unit[row] >= ALIKE)] = number
+            group[row] = number
+            number += 1
+    return group
+
 
 class PrefixForest:
     """Sorted arrays of 64-bit hash strings over the rows of a matrix."""
@@ -36,6 +54,11 @@ class PrefixForest:
         strings = self.strings(rows)
         self.order = np.argsort(strings, axis=1, kind="stable")
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
+        self.group = alike_groups(rows)
+        self.groups = int(self.group.max(initial=-1)) + 1
+        # Entries before each place of a tree, where the members of a group make up one entry.
+        parts = (1 / np.bincount(self.group))[self.group]
+        self.before = np.pad(np.cumsum(parts[self.order], axis=1), ((0, 0), (1, 0)))
 
     def strings(self, rows: np.ndarray) -> np.ndarray:
         """Hash strings by tree and row; the first hyperplane gives the highest bit."""
@@ -45,25 +68,29 @@ class PrefixForest:
     def candidates(self, queries: np.ndarray, enough: int, least: int) -> Iterator[np.ndarray]:
         """For each query, the rows that share its prefix in some tree, at the longest length that yields enough of them.
 
-        Enough are ``enough`` entries of all trees together and ``least`` different rows, or all rows.
+        Enough are ``enough`` entries of all trees together and ``least`` different
+        rows, or all; a group counts as one.  A group that was met is returned whole.
         """
         strings = self.strings(queries)
         low = np.zeros((*strings.shape, BITS + 1), dtype=np.int64)
         high = np.full_like(low, len(self.rows))
-        for free in range(BITS):  # bits below the prefix
-            below = np.uint64((1 << free) - 1)
+        found = np.zeros((len(queries), BITS + 1))
+        for free in range(BITS + 1):  # bits below the prefix
             for t, own in enumerate(self.sorted):
-                low[t, :, free] = np.searchsorted(own, strings[t] & ~below, side="left")
-                high[t, :, free] = np.searchsorted(own, strings[t] | below, side="right")
-        found = (high - low).sum(axis=0) >= min(enough, len(self.rows))
+                if free < BITS:
+                    below = np.uint64((1 << free) - 1)
+                    low[t, :, free] = np.searchsorted(own, strings[t] & ~below, side="left")
+                    high[t, :, free] = np.searchsorted(own, strings[t] | below, side="right")
+                found[:, free] += self.before[t, high[t, :, free]] - self.before[t, low[t, :, free]]
+        found = found >= np.minimum(enough, found[:, -1:]) - 1e-6
         for q, free in enumerate(found.argmax(axis=1)):
-            hit = np.zeros(len(self.rows), dtype=bool)
+            hit = np.zeros(self.groups, dtype=bool)
             for free in range(free, BITS + 1):
                 for t in range(len(self.sorted)):
-                    hit[self.order[t, low[t, q, free]:high[t, q, free]]] = True
-                if hit.sum() >= min(least, len(hit)):
+                    hit[self.group[self.order[t, low[t, q, free]:high[t, q, free]]]] = True
+                if hit.sum() >= min(least, self.groups):
                     break
-            yield np.flatnonzero(hit)
+            yield np.flatnonzero(hit[self.group])
 
 
 def nearest_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, trees: int,
@@ -87,8 +114,9 @@ def nearest_vectors(spark: SparkSession, table: DataFrame, every: int = 100, k:
     vec_id and score (the distance), fewer rows where there are fewer vectors.
     Which vectors take part is told at ``usable_vectors``; vectors of different
     length are never compared.  A search looks on until the trees hold
-    ``share`` times as many entries as the block has vectors: evenly spread
-    vectors need much, clustered ones far less for the same recall.
+    ``share`` times as many entries as the block has vectors, those of nearly one
+    direction counted once: evenly spread vectors need much, clustered ones far
+    less for the same recall.
     """
     vectors = cut_lineage(spark, usable_vectors(table), "vectors")
     blocks = -(-vectors.count() // block) or 1

@@ -88,6 +88,27 @@ def test_nearest_recall_and_distances(spark):
     assert {r.query_id for r in got} == set(range(0, 3000, 100))
 
 
+@pytest.mark.parametrize("noise", [0.0, 0.02])
+def test_nearest_recall_beside_a_large_group(noise):
+    """A third of the rows are copies or near copies of one vector; the others' neighbours are still found."""
+    hits = total = 0
+    for seed in range(3):
+        rng = np.random.default_rng(seed)
+        x = rng.standard_normal((2000, 64))
+        x[:667] = x[0] + noise * rng.standard_normal((667, 64))
+        queries = np.arange(600, 800)
+        got = nearest.nearest_in_block(np.arange(2000), x, queries, x[queries], k=10, trees=32, share=0.6)
+        for q, found in got.groupby("query_id"):
+            distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+            distance[q] = np.inf
+            near = set(np.lexsort((np.arange(2000), distance))[:10].tolist())
+            if q < 667:
+                assert set(found["vec_id"]) == near
+            else:
+                hits, total = hits + len(near & set(found["vec_id"])), total + 10
+    assert hits / total >= 0.9
+
+
 def test_nearest_few_vectors(spark):
     few = vectors(spark, [(0, [1, 0]), (0, [1, 0]), (1, [0, 1]), (2, [1, 0]), (100, [5, 5, 5])])
     assert [(r.query_id, r["rank"], r.vec_id) for r in nearest.nearest_vectors(spark, few).orderBy("rank").collect()] == [(0, 1, 2), (0, 2, 1)]
