@@ -234,11 +234,26 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
 def drop_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones: that with the smallest doc_id.
 
-    Documents without words stay.  If a doc_id repeats, one of its rows stays.
+    Documents without words stay.  A doc_id may be null or repeat: only the
+    texts decide what is similar.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
+        return _drop_similar_rows(spark, docs, words, percent)
     linked = cut_lineage(spark, link_texts(spark, docs, words, percent), "linked")
-    gone = linked.groupBy("doc_id").agg(F.min("component_id").alias("to")).where("to <> doc_id").select(F.col("doc_id").alias("_gone"))
+    gone = linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_gone"))
     gone = broadcast_if_small(cut_lineage(spark, gone, "gone"))
-    kept = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
-    repeated = linked.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+
+
+def _drop_similar_rows(spark: SparkSession, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``drop_similar`` where doc_id doesn't tell rows apart: a hash of doc_id and text takes its place."""
+    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    filled = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    texts = rows.where(filled).groupBy("_row").agg(F.min("doc_id").alias("_id"), F.min("text").alias("text"))
+    texts = cut_lineage(spark, texts, "texts")
+    linked = link_texts(spark, texts.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    linked = linked.select(F.col("doc_id").alias("_row"), "component_id").join(texts.select("_row", "_id"), "_row")
+    first = linked.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
+    first = cut_lineage(spark, first.select(F.col("first._row").alias("_row")), "first")
+    kept = rows.where(filled).join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.select(*docs.columns).union(rows.where(~filled).select(*docs.columns))

@@ -57,6 +57,14 @@ def test_similar_texts_odd_tables(spark):
     assert set_join.link_texts(spark, docs.limit(0)).collect() == []
 
 
+def test_different_texts_of_one_id_stay(spark):
+    rows = [(1, "a b c d e"), (1, "f g h i j"), (1, "f g h i j"), (None, "k l m n o"), (None, "p q r s t"), (None, "a b c d e"),
+            (2, "p q r s t"), (3, None), (3, " "), (None, None)]
+    kept = set_join.drop_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(1, "a b c d e"), (1, "f g h i j"), (None, "k l m n o"), (2, "p q r s t"), (3, None), (3, " "), (None, None)]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
+
+
 ODD_VECTORS = [(9001, None), (9002, []), (9003, [0.0] * 16), (9004, [float("nan")] + [1.0] * 15), (9005, [None] + [1.0] * 15),
                (9006, [float("inf")] + [1.0] * 15), (9007, [1.0] * 8), (None, [1.0] * 16)]
 
