@@ -68,6 +68,30 @@ def polytope_buckets(rows: np.ndarray, tables: int, hashes: int, seed: int = 5)
     return found
 
 
+def meeting_chance(dim: int, cosine: float, hashes: int, pairs: int = 20_000, seed: int = 8) -> float:
+    """Chance that two vectors at ``cosine`` meet in one table with so many hashes per bucket, from made-up pairs.
+
+    They meet if all hashes agree, or if all but one do and that one is the second-best axis of the other vector.
+    """
+    random = np.random.default_rng(seed)
+    x, y = random.standard_normal((2, pairs, dim))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-300)
+    a, b = (polytope_buckets(v, 1, 1)[:, 0] for v in (x, cosine * x + math.sqrt(1 - cosine * cosine) * y))
+    same = a[:, 0] == b[:, 0]
+    agree, probed = same.mean(), (~same & ((a[:, 1] == b[:, 0]) | (a[:, 0] == b[:, 1]))).mean()
+    return float(agree ** hashes + hashes * agree ** (hashes - 1) * probed)
+
+
+def enough_tables(dim: int, cosine: float, hashes: int, tables: int) -> int:
+    """Tables that miss a pair at ``cosine`` no more often than ``tables`` do with two hashes per bucket."""
+    if hashes <= 2:
+        return tables
+    two, more = (meeting_chance(dim, cosine, h) for h in (2, hashes))
+    return tables if more >= two else math.ceil(tables * math.log1p(-min(two, 1 - 1e-9)) / math.log1p(-more))
+
+
 def sketches(rows: np.ndarray, seed: int = 6) -> np.ndarray:
     """Two words of sign bits per row."""
     planes = np.random.default_rng(seed).standard_normal((rows.shape[1], SKETCH))
@@ -98,12 +122,15 @@ def link_vectors(spark: SparkSession, table: DataFrame, least: float = 0.95, tab
     marks the vector that carries it.  One row per vec_id; vectors that
     can't be compared (see ``usable_vectors``) link with nothing, and neither do
     vectors of different length.  Pairs below ``least`` are never linked; pairs
-    above are missed only if they share no bucket in any table.
+    above are missed only if they share no bucket in any table.  There are
+    ``tables`` of them for buckets of up to two hashes, and more for the longer
+    buckets of large tables, so that the chance of a miss doesn't grow.
     """
     widest = math.acos(least)
     vectors = cut_lineage(spark, usable_vectors(table), "vectors")
     size = vectors.agg(F.count("*").alias("n"), F.coalesce(F.max("dim"), F.lit(2)).alias("dim")).first()
     hashes = max(1, round(math.log(size["n"] + 1) / math.log(2 * size["dim"])))  # a few strangers per bucket at any size
+    tables = enough_tables(size["dim"], least, hashes, tables)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -147,5 +147,19 @@ def test_linked_vectors_equal_brute_force(spark):
     assert len(got) == len(x) + len(ODD_VECTORS)
 
 
+def test_vectors_meet_as_often_in_longer_buckets():
+    """Pairs at the least linked cosine, hashed as in tables of thousands and of hundreds of millions of vectors."""
+    rng = np.random.default_rng(4)
+    x, y = rng.standard_normal((2, 20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    for hashes in (2, 3, 4):
+        tables = cosine_links.enough_tables(64, 0.95, hashes, 12)
+        a, b = (cosine_links.polytope_buckets(v, tables, hashes) for v in (x, y))
+        met = (a[:, :, :1] == b).any(axis=(1, 2)) | (a == b[:, :, :1]).any(axis=(1, 2))
+        assert met.all()
+
+
 def test_linked_vectors_empty_table(spark):
     assert cosine_links.link_vectors(spark, vectors(spark, ODD_VECTORS).limit(0)).collect() == []
