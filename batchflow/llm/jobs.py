@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import (cosine_links, grading, host_reputation, mixing, nearest, packing, set_join, site_lines, token_counts,
-                           token_records)
+from batchflow.llm import (collocations, cosine_links, fill_middle, grading, host_reputation, license_scan, mixing, nearest, packing, set_join,
+                           site_lines, token_counts, token_records)
 
 # Rules of the URL filter: host, path and verdict.
 URL_RULES = (
@@ -80,3 +80,29 @@ def remove_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that its source repeats."""
     cleaned = site_lines.drop_site_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"))
     return cleaned.select("doc_id", "source", "lines_dropped", "text")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.find_collocations(spark, spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document prepared for filling in its middle, with digests of the result and of the text restored from it."""
+    docs = fill_middle.fill_in_middle(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    restored = fill_middle.restored_text(docs["output"], docs["form"])
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    docs = license_scan.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    named = F.filter("places", lambda p: p["named"])
+    starts = F.transform(named, lambda p: p["start"].cast("long"))
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return docs.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                       F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("places")).alias("labels"), "score")
