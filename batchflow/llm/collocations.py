@@ -7,10 +7,10 @@ as frequent as the phrase, no phrase that starts with a word w can score more
 than ``1000 * n / count(w)``.
 
 So phrases are grown best first.  The first round grows those that start with
-rare words, whose bound is high.  Each later round goes on with first words
-whose bound still reaches the last score that would be returned; once there are
-none, the result is settled.  The most frequent words, which start most
-phrases, are often never grown.
+the rarest words, whose bound is highest.  Each later round goes on with more
+frequent first words, as far as their bound still reaches the last score that
+would be returned; once there are none, the result is settled.  The most
+frequent words, which start most phrases, are often never grown.
 
 Growing by one word is one pass over the corpus, stored as runs of frequent
 words.  A phrase is only counted where the phrase without its last word was
@@ -53,9 +53,9 @@ def words_of(text: str | None) -> Iterator[list[bytes]]:
         start = end
 
 
-def word_key(lang: str, word: bytes) -> int:
-    """A number for a word of a language."""
-    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang.encode("utf-8", "replace")))
+def seed_of(lang: str) -> int:
+    """With this seed, a word's hash is its key in a language."""
+    return xxhash.xxh64_intdigest(lang.encode("utf-8", "replace"))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 del counts[b"."]
                 if not counts:
                     continue
-                keys = np.fromiter((word_key(lang, w) for w in counts), np.uint64, len(counts)).view(np.int64)
+                seed = seed_of(lang)
+                keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in counts), np.uint64, len(counts)).view(np.int64)
                 yield pd.DataFrame({"lang": lang, "word": [w.decode() for w in counts], "key": keys, "n": list(counts.values())})
 
     counted = texts.mapInPandas(count, "lang string, word string, key long, n long")
@@ -82,7 +83,7 @@ def bitmap(keys: DataFrame) -> Broadcast:
     place = F.col("key").bitwiseAND((1 << BITS) - 1) + 1  # Spark's bitmaps begin at 1
     buckets = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((1 << BITS - BUCKET, 1 << BUCKET - 3), np.uint8)
-    for row in buckets.toLocalIterator():
+    for row in buckets.collect():  # as many bits at most, whatever the number of keys
         bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return keys.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
@@ -98,11 +99,12 @@ def frequent_runs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     class Keys(dict):
         def __init__(self, lang: str):
             super().__init__({b".": 0})
-            self.lang = lang
+            self.seed, self.bits = seed_of(lang), memoryview(frequent.value)
 
         def __missing__(self, word: bytes) -> int:
-            key = np.array([word_key(self.lang, word)], np.uint64)
-            found = self[word] = int(key[0]) if present(key, frequent.value)[0] else 0
+            key = xxhash.xxh64_intdigest(word, self.seed)
+            place = key & (1 << BITS) - 1
+            found = self[word] = key if self.bits[place >> 3] >> (place & 7) & 1 else 0
             return found
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +203,7 @@ def scored(spark: SparkSession, phrases: DataFrame, runs: DataFrame, words: Data
 
 
 def find_collocations(spark: SparkSession, docs: DataFrame, top: int = 2000, least: int = 100, longest: int = 5,
-                      bounds: Sequence[int] = (10 ** 7, 10 ** 4, 0)) -> DataFrame:
+                      reaches: Sequence[int] = (10, 100, 10_000)) -> DataFrame:
     """Each language's ``top`` phrases by score: lang, rank, phrase, a, l, r, n and score.
 
     ``docs`` has lang (null: ``und``) and text (null: empty).  Phrases have 2 to
@@ -211,8 +213,8 @@ def find_collocations(spark: SparkSession, docs: DataFrame, top: int = 2000, lea
     more frequent phrase, then to the first by its bytes.  Repeated rows count
     as often as they occur; a language without such phrases has no rows.
 
-    Round i grows phrases that may score ``bounds[i]`` or more; the last bound
-    must be 0, so that all are grown that may still matter.
+    Round i grows phrases whose first word occurs up to ``reaches[i] * least``
+    times, and a last round all others, each as far as they may still matter.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = cut_lineage(spark, word_counts(texts), "words")
@@ -221,14 +223,14 @@ def find_collocations(spark: SparkSession, docs: DataFrame, top: int = 2000, lea
     words = cut_lineage(spark, words.withColumn("bound", F.expr("cast(1000 * cast(total as decimal(19, 0)) as decimal(38, 0)) div n")), "frequent")
     runs = cut_lineage(spark, frequent_runs(texts, bitmap(words)), "runs")
 
-    found, above = None, None
-    for bound in bounds:
-        starts = words.where((F.col("bound") >= bound) & (F.lit(above is None) | (F.col("bound") < (above or 0))))
+    found, below = None, 0
+    for most in (*(reach * least for reach in reaches), 1 << 62):
+        starts = words.where((F.col("n") > below) & (F.col("n") <= most))
         if found is not None:
             best = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score")))).where(F.col("rank") <= top)
             last = best.groupBy("lang").agg(F.min("score").alias("last"), F.count("*").alias("_found")).where(F.col("_found") == top)
             starts = starts.join(last, "lang", "left").where(F.col("bound") >= F.coalesce("last", F.lit(0)))
-        above = bound
+        below = most
         if starts.isEmpty():
             continue
         frequent = [bitmap(starts)]

@@ -48,8 +48,8 @@ def test_equals_a_count_of_all_phrases(spark):
     rows = [(rng.choice(["en", "en", "de", None]), prose(rng, rng.randint(0, 12))) for _ in range(400)]
     rows += [("en", None), ("fr", ""), ("fr", "only few words"), ("de", "ha " * 3000), rows[0], rows[0]]
     docs = spark.createDataFrame([(lang, text, 1) for lang, text in rows], "lang string, text string, n int").repartition(5)
-    for top, least, longest, bounds in ((2000, 3, 5, (10 ** 7, 10 ** 4, 0)), (7, 5, 5, (100_000, 20_000, 0)), (20, 1, 3, (0,)), (5, 4, 2, (50_000, 0))):
-        got = collocations.find_collocations(spark, docs, top, least, longest, bounds).collect()
+    for top, least, longest, reaches in ((2000, 3, 5, (10, 100)), (7, 5, 5, (4, 16)), (20, 1, 3, ()), (5, 4, 2, (3,))):
+        got = collocations.find_collocations(spark, docs, top, least, longest, reaches).collect()
         assert sorted(map(tuple, got)) == expected(rows, top, least, longest)
 
 
