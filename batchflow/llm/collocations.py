@@ -14,7 +14,7 @@ frequent words, which start most phrases, are often never grown.
 
 Growing by one word is one pass over the corpus, stored as runs of frequent
 words.  A phrase is only counted where the phrase without its last word was
-frequent, which tasks look up in a bitmap of fixed size.  Bits are shared by
+frequent, which tasks look up in a bitmap of limited size.  Bits are shared by
 chance, which costs a little counting but never changes a result, since every
 phrase is decided by its exact count.
 """
@@ -40,7 +40,7 @@ STOPS = bytes.maketrans(SIGNS, b"." * len(SIGNS))
 # Bytes of a text that are split into words at a time, and words that are grown at a time.
 PART, BLOCK = 1 << 20, 1 << 19
 
-# Bits of a bitmap, as a power of two; Spark's bitmap functions fill it in buckets of 2 ** 15.
+# Most bits of a bitmap, as a power of two; Spark's bitmap functions fill it in buckets of 2 ** 15.
 BITS, BUCKET = 26, 15
 
 
@@ -85,12 +85,15 @@ def bitmap(keys: DataFrame) -> Broadcast:
     bits = np.zeros((1 << BITS - BUCKET, 1 << BUCKET - 3), np.uint8)
     for row in buckets.collect():  # as many bits at most, whatever the number of keys
         bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    bits = bits.reshape(-1)
+    while len(bits) > 1024 and np.bitwise_count(bits).sum() < len(bits) // 4:  # fold it while few bits are set
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
+    return keys.sparkSession.sparkContext.broadcast(bits)
 
 
 def present(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Which keys have their bit set; 0 is no key."""
-    place = keys & np.uint64((1 << BITS) - 1)
+    place = keys & np.uint64(8 * len(bits) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (keys != 0)
 
 
@@ -103,7 +106,7 @@ def frequent_runs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
 
         def __missing__(self, word: bytes) -> int:
             key = xxhash.xxh64_intdigest(word, self.seed)
-            place = key & (1 << BITS) - 1
+            place = key & 8 * len(self.bits) - 1
             found = self[word] = key if self.bits[place >> 3] >> (place & 7) & 1 else 0
             return found
 
