@@ -86,7 +86,7 @@ def bitmap(keys: DataFrame) -> Broadcast:
     for row in buckets.collect():  # as many bits at most, whatever the number of keys
         bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     bits = bits.reshape(-1)
-    while len(bits) > 1024 and np.bitwise_count(bits).sum() < len(bits) // 4:  # fold it while few bits are set
+    while len(bits) > 1024 and np.bitwise_count(bits).sum() < len(bits) // 64:  # fold it while few bits are set
         bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
     return keys.sparkSession.sparkContext.broadcast(bits)
 
