@@ -40,6 +40,9 @@ STOPS = bytes.maketrans(SIGNS, b"." * len(SIGNS))
 # Bytes of a text that are split into words at a time, and words that are grown at a time.
 PART, BLOCK = 1 << 20, 1 << 19
 
+# Different words that are counted or remembered at a time.
+REMEMBERED = 50_000
+
 # Most bits of a bitmap, as a power of two; Spark's bitmap functions fill it in buckets of 2 ** 15.
 BITS, BUCKET = 26, 15
 
@@ -60,6 +63,14 @@ def seed_of(lang: str) -> int:
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """Occurrences of every word: lang, word, key and n."""
+    def table(lang: str, counts: Counter) -> Iterator[pd.DataFrame]:
+        del counts[b"."]
+        if counts:
+            seed = seed_of(lang)
+            keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in counts), np.uint64, len(counts)).view(np.int64)
+            yield pd.DataFrame({"lang": lang, "word": [w.decode() for w in counts], "key": keys, "n": list(counts.values())})
+        counts.clear()
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, group in batch.groupby("lang")["text"]:
@@ -67,12 +78,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 for text in group:
                     for words in words_of(text):
                         counts.update(words)
-                del counts[b"."]
-                if not counts:
-                    continue
-                seed = seed_of(lang)
-                keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in counts), np.uint64, len(counts)).view(np.int64)
-                yield pd.DataFrame({"lang": lang, "word": [w.decode() for w in counts], "key": keys, "n": list(counts.values())})
+                    if len(counts) > REMEMBERED:
+                        yield from table(lang, counts)
+                yield from table(lang, counts)
 
     counted = texts.mapInPandas(count, "lang string, word string, key long, n long")
     return counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
@@ -105,6 +113,9 @@ def frequent_runs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             self.seed, self.bits = seed_of(lang), memoryview(frequent.value)
 
         def __missing__(self, word: bytes) -> int:
+            if len(self) > REMEMBERED:
+                self.clear()
+                self[b"."] = 0
             key = xxhash.xxh64_intdigest(word, self.seed)
             place = key & 8 * len(self.bits) - 1
             found = self[word] = key if self.bits[place >> 3] >> (place & 7) & 1 else 0

@@ -28,8 +28,8 @@ from batchflow.llm.columns import free_name
 # Signs around a word that aren't part of it.
 SIGNS = ".,;:!?\"'()[]#$%&*"
 
-# Words whose features are remembered in a task.
-REMEMBERED = 400_000
+# Words whose features are remembered in a task: some ten megabytes.
+REMEMBERED = 50_000
 
 
 class TextFeatures(dict):
@@ -66,14 +66,13 @@ class TextFeatures(dict):
         return found
 
 
-def telling_features(features: list[np.ndarray], grades: np.ndarray, least: int, deviations: float) -> np.ndarray:
-    """Features that tell some grade from the better ones.
+def telling_features(features: np.ndarray, text: np.ndarray, grades: np.ndarray, least: int, deviations: float) -> np.ndarray:
+    """Features that tell some grade from the better ones; ``text`` says which text each belongs to.
 
     Among texts of grade k or better, such a feature is in at least ``least``
     texts, whose share above k is so many standard deviations off that of all.
     """
-    known, column = np.unique(np.concatenate(features), return_inverse=True)
-    text = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    known, column = np.unique(features, return_inverse=True)
     tells = np.zeros(len(known), bool)
     for k in range(int(grades.max())):
         rest = grades >= k
@@ -107,10 +106,10 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, least: int = 5,
     """
     if not len(features):
         return OrdinalModel({}, (0.0,))
-    known = telling_features(features, grades, least, deviations)
-    text = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    used = np.isin(np.concatenate(features), known)
-    text, column = text[used], np.searchsorted(known, np.concatenate(features)[used])
+    text, found = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features]), np.concatenate(features)
+    known = telling_features(found, text, grades, least, deviations)
+    used = np.isin(found, known)
+    text, column = text[used], np.searchsorted(known, found[used])
     top = max(int(grades.max()), 1)
     theta = np.concatenate([np.zeros(len(known)), [0.0], np.zeros(max(top - 1, 0))])  # weights, lowest threshold, log gaps
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -151,7 +150,7 @@ def train_grader(spark: SparkSession, docs: DataFrame, ratings: DataFrame, sampl
             yield pd.DataFrame({"grade": batch["grade"], "features": found})
 
     rows = texts.mapInPandas(describe, "grade int, features binary").toPandas()
-    return fit_ordinal([np.frombuffer(f, dtype="<u4").astype(np.int64) for f in rows["features"]], rows["grade"].to_numpy(dtype=int))
+    return fit_ordinal([np.frombuffer(f, dtype="<u4") for f in rows["features"]], rows["grade"].to_numpy(dtype=int))
 
 
 def grade_documents(spark: SparkSession, docs: DataFrame, model: OrdinalModel) -> DataFrame:

@@ -72,8 +72,9 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict of every page's URL, by rule or by the reputation of its host."""
-    return host_reputation.filter_urls(spark, spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+    """Verdict of every page's URL, by rule or by how many of its host's pages have text worth reading."""
+    good = host_reputation.page_outcome(F.col("url"), F.col("html"))
+    return host_reputation.filter_urls(spark, spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES, good)
 
 
 def remove_site_lines(spark: SparkSession, folder: str) -> DataFrame:

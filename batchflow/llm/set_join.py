@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchflow.llm.columns import free_name
 from batchflow.operators import broadcast_if_small, connected_components, cut_lineage
 
 # The table of n-gram counts: 2 ** 22 of them, found by the highest bits of an n-gram and sent in slices.
@@ -42,8 +43,8 @@ PLACE_BITS, SLICES = 22, 64
 # Words of 64 bits in which a set's parities are kept.
 PARITY_WORDS = 8
 
-# Words whose hashes are remembered in a task.
-REMEMBERED = 400_000
+# Words whose hashes are remembered in a task: some ten megabytes.
+REMEMBERED = 50_000
 
 
 class Shingler(dict):
@@ -101,10 +102,10 @@ def _packed(counts: np.ndarray) -> bytes:
 def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
     """In how many texts n-grams occur, added up over those that share a place in the table."""
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        shingler, counts = Shingler(words), np.zeros(1 << PLACE_BITS, np.int64)
+        shingler, counts = Shingler(words), np.zeros(1 << PLACE_BITS, np.uint32)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, _places(shingler.of(text)), 1)
+                np.add.at(counts, _places(shingler.of(text)), np.uint32(1))
         yield pd.DataFrame({"slice": range(SLICES), "counts": [_packed(c) for c in np.split(counts, SLICES)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +159,9 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
     intersection of at least ``percent`` % of their union.  ``component_id`` is
     the smallest doc_id reachable by links.  ``docs`` has doc_id and text; one
     row per input row.  Null texts and texts without words have no n-grams and
-    link with nothing; repeated rows link with each other.
+    link with nothing; repeated rows link with each other.  A text whose rows
+    all lack a doc_id links with its exact copies only; ``drop_similar`` takes
+    such texts too.
     """
     texts = docs.select("doc_id", "text")
     common = spark.sparkContext.broadcast(_gram_counts(texts, words))
@@ -247,13 +250,14 @@ def drop_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
 
 def _drop_similar_rows(spark: SparkSession, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``drop_similar`` where doc_id doesn't tell rows apart: a hash of doc_id and text takes its place."""
-    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    row = free_name(docs, "_row")
+    rows = docs.withColumn(row, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
     filled = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    texts = rows.where(filled).groupBy("_row").agg(F.min("doc_id").alias("_id"), F.min("text").alias("text"))
+    texts = rows.where(filled).groupBy(F.col(row).alias("_row")).agg(F.min("doc_id").alias("_id"), F.min("text").alias("text"))
     texts = cut_lineage(spark, texts, "texts")
     linked = link_texts(spark, texts.select(F.col("_row").alias("doc_id"), "text"), words, percent)
     linked = linked.select(F.col("doc_id").alias("_row"), "component_id").join(texts.select("_row", "_id"), "_row")
     first = linked.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
     first = cut_lineage(spark, first.select(F.col("first._row").alias("_row")), "first")
-    kept = rows.where(filled).join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    kept = rows.where(filled).join(first.withColumnRenamed("_row", row), row, "left_semi").dropDuplicates([row])
     return kept.select(*docs.columns).union(rows.where(~filled).select(*docs.columns))

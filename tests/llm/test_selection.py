@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchflow.llm import grading, host_reputation, jobs, mixing, site_lines
 
@@ -105,20 +106,78 @@ RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 ])
 def test_url_rules(spark, url, host, path, rule):
     pages = spark.createDataFrame([(1, url, "x")], "page_id long, url string, host string")
-    got = host_reputation.filter_urls(spark, pages, RULES).first()
+    got = host_reputation.filter_urls(spark, pages, RULES, F.lit(None).cast("boolean")).first()
     assert (got.host, got.path, got.rule) == (host, path, rule)
-    assert got.verdict == {r[0] + r[1]: r[2] for r in RULES}.get(rule, got.verdict) and got.verdict in ("allow", "block")
+    assert got.verdict == {r[0] + r[1]: r[2] for r in RULES}.get(rule, "allow")
+
+
+def expected_posteriors(hosts: list[tuple]) -> dict[str, tuple[float, float]]:
+    """Posterior mean and variance of each (suffix, domain, host, n, good), level by level in plain Python."""
+    def shrink(members: dict) -> dict:
+        """``members``: key -> (n, good, prior mean, prior variance)."""
+        spread = total = pairs = 0
+        for n, good, prior, _ in members.values():
+            p = min(max(prior, 0.01), 0.99)
+            spread, total, pairs = spread + (good - n * p) ** 2 / (p * (1 - p)), total + n, pairs + n * (n - 1)
+        strength = 1 / min(max((spread - total) / pairs if pairs else 0.5, 0.001), 0.5) - 1
+        found = {}
+        for key, (n, good, prior, unsure) in members.items():
+            mean = (good + strength * prior) / (n + strength)
+            found[key] = mean, mean * (1 - mean) / (n + strength + 1) + unsure * (strength / (n + strength)) ** 2
+        return found
+
+    def counts(size: int) -> dict:
+        sums = defaultdict(lambda: [0, 0])
+        for row in hosts:
+            sums[row[:size]][0] += row[3]
+            sums[row[:size]][1] += row[4]
+        return sums
+
+    n, good = sum(r[3] for r in hosts), sum(r[4] for r in hosts)
+    rate, above = (good + 1) / (n + 2), {}
+    for size in (1, 2, 3):
+        priors = {k: (rate, rate * (1 - rate) / (n + 3)) if size == 1 else above.get(k[:-1]) for k in counts(size)}
+        above = shrink({k: (*c, *priors[k]) for k, c in counts(size).items() if priors[k] and (size > 1 or c[0])})
+    return {k[2]: v for k, v in above.items()}
+
+
+def test_posteriors_equal_plain_python(spark):
+    rng = random.Random(6)
+    hosts = []
+    for suffix in ("com", "org", "net"):
+        for d in range(12):
+            share = rng.random()
+            for h in range(rng.randint(1, 4)):
+                n = 0 if suffix == "net" else rng.choice([0, 1, 5, 40, 3000])
+                hosts.append((suffix, f"d{d}.{suffix}", f"h{h}.d{d}.{suffix}", n, sum(rng.random() < share for _ in range(n))))
+    table = spark.createDataFrame([r[2:] for r in hosts], "host string, n long, good long")
+    got = {r.host: (r.mean, r["var"]) for r in host_reputation.host_posteriors(spark, table).collect()}
+    want = expected_posteriors(hosts)
+    assert got.keys() == want.keys() and not any(h.endswith(".net") for h in got)
+    for host, figures in want.items():
+        assert got[host] == pytest.approx(figures, rel=1e-9)
 
 
 def test_reputation_blocks_hosts_with_bad_pages(spark):
-    rules = (("", "/bad/", "block"), ("", "/good/", "allow"))
-    rules = tuple((h, p, v) for h in ("org",) for _, p, v in rules)
-    urls = [f"http://spam.x{i}.org/bad/{j}" for i in range(20) for j in range(15)] + [f"http://fine.y{i}.org/good/{j}" for i in range(20) for j in range(15)]
-    asked = ["http://spam.x3.org/new", "http://other.x3.org/new", "http://fine.y4.org/new", "http://unknown.org/new"]
-    pages = spark.createDataFrame(list(enumerate(urls + asked)), "page_id long, url string")
-    got = {r.page_id: r.verdict for r in host_reputation.filter_urls(spark, pages, rules).collect()}
-    assert [got[len(urls) + i] for i in range(4)] == ["block", "block", "allow", "allow"]
-    assert host_reputation.filter_urls(spark, pages.limit(0), rules).collect() == []
+    urls = [(f"http://spam.x{i}.org/{j}", False) for i in range(20) for j in range(15)] + [(f"http://fine.y{i}.org/{j}", True) for i in range(20) for j in range(15)]
+    asked = ["http://spam.x3.org/new", "http://other.x3.org/new", "http://fine.y4.org/new", "http://unknown.org/new", "http://spam.unseen/new", "http://" + "a/" * 100_000, None]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(urls + [(u, None) for u in asked])], "page_id long, url string, good boolean")
+    got = {r.page_id: r.verdict for r in host_reputation.filter_urls(spark, pages, RULES, F.col("good")).collect()}
+    assert [got[len(urls) + i] for i in range(len(asked))] == ["block", "block", "allow", "allow", "allow", "allow", "allow"]
+    assert host_reputation.filter_urls(spark, pages.limit(0), RULES, F.col("good")).collect() == []
+
+
+def test_page_outcomes(spark):
+    text = "<p>" + "word " * 100
+    rows = [("http://a.com/", f"<html><body>{text}</body>", True), ("http://a.com/", "<nav>" + "menu " * 200 + "</nav><p>short", False), ("http://big-casino.com/", text, False),
+            ("http://loads.com/", text, True), (None, text, True), ("http://a.com/", None, None), ("http://a.com/", "", False)]
+    got = spark.createDataFrame(rows, "url string, html string, good boolean").select("good", host_reputation.page_outcome(F.col("url"), F.col("html")).alias("found"))
+    assert all(r.good == r.found for r in got.collect())
+
+
+def test_pages_without_a_rule_get_both_verdicts(spark, data_root):
+    verdicts = {r.verdict for r in jobs.judge_urls(spark, f"{data_root}/sf0.1").where("rule is null").select("verdict").distinct().collect()}
+    assert verdicts == {"allow", "block"}
 
 
 def test_grader_on_held_out_documents(spark, data_root):
