@@ -8,7 +8,7 @@ reports agree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,21 @@ _RAW_OF = {"class_key": ("class",), "points": ("score",), "valid": ("score", "ma
            "pct": ("score", "max_score")}
 
 
+def up_to_last(order: Sequence[str], needed: Collection[str]) -> tuple[str, ...]:
+    """The columns of ``order`` up to the last one that is needed."""
+    return tuple(order[:max((i + 1 for i, c in enumerate(order) if c in needed), default=0)])
+
+
 def result_raw_columns(columns: Sequence[str]) -> tuple[str, ...]:
-    """The raw score columns, in tie-break order, that ``columns`` of current results need."""
+    """The raw score columns, in tie-break order, that ``columns`` of current results need.
+
+    Those before the last one needed are included, so that all reports choose
+    the same row of a result.
+    """
     raw = set()
     for c in columns:
         raw.update(_RAW_OF.get(c, (c,)))
-    return tuple(c for c in SCORE_TIE_ORDER if c in raw)
+    return up_to_last(SCORE_TIE_ORDER, raw)
 
 
 def current_results(scores: DataFrame, columns: Sequence[str] = RESULT_OUTPUTS) -> DataFrame:
@@ -113,7 +122,8 @@ def first_scans(attendance: DataFrame, columns: Sequence[str] | None = None) ->
     if columns is None:
         columns = ["scan_id", "received_at", *SCAN_TIE_ORDER]
     keep = [c for c in SCAN_TIE_ORDER if c in columns]
-    first = latest_per_key(attendance.select("scan_id", "received_at", *keep), ["scan_id"], ["received_at"],
+    ties = up_to_last(SCAN_TIE_ORDER, keep)  # so that all reports choose the same delivery
+    first = latest_per_key(attendance.select("scan_id", "received_at", *ties), ["scan_id"], ["received_at"],
                            earliest=True)
     return first.select("scan_id", "received_at", *keep)
 
