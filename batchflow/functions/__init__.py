@@ -10,7 +10,7 @@ from batchflow.functions.text import (
     parse_decimal,
     parse_int_part,
 )
-from batchflow.functions.payload import PAYLOAD_FIELDS, parse_payload
+from batchflow.functions.payload import PAYLOAD_FIELDS, PAYLOAD_SETTINGS, parse_payload
 
 __all__ = [
     "PAYLOAD_FIELDS",
@@ -22,5 +22,6 @@ __all__ = [
     "name_key",
     "parse_decimal",
     "parse_int_part",
+    "PAYLOAD_SETTINGS",
     "parse_payload",
 ]

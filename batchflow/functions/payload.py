@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark settings under which an object may repeat a key.
+PAYLOAD_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 PAYLOAD_FIELDS = ("payload_ok", "device", "battery", "temp_c", "tags", "note")
 
 
 def _fields(parsed: Column) -> Column:
-    """The payload's fields from the parsed text, in which a marker follows the payload."""
+    """The payload's fields from the parsed text: a list of the payload and a marker, if the payload is one JSON value."""
     kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
-    ok = kind.startswith("OBJECT") & F.coalesce(F.try_variant_get(parsed, "$[1]", "boolean"), F.lit(False))
+    ok = kind.startswith("OBJECT") & (F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 2)
     ok = F.coalesce(ok, F.lit(False))
 
     def number(name: str) -> Column:
@@ -35,7 +38,8 @@ def parse_payload(c) -> list[Column]:
     invalid text, text after the object included; all parsed fields are null
     when it is false.  ``battery`` is an integer from a JSON number or a string
     of ASCII digits, null beyond the range of an int; ``temp_c`` a double from
-    a JSON number.  Each payload is parsed once.
+    a JSON number.  Each payload is parsed once.  Objects that repeat a key are
+    valid JSON but need ``PAYLOAD_SETTINGS``; the last value of the key counts.
     """
     raw = F.col(c) if isinstance(c, str) else c
     parsed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",true]")))

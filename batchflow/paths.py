@@ -59,16 +59,6 @@ def overlaps(target: str, source: str) -> bool:
     return False
 
 
-def file_overlaps(target: str, files: list[str]) -> bool:
-    """True when any input file lies inside (or is) the target folder."""
-    t_root, t = _qualify(target)
-    for f in files:
-        f_root, fp = _qualify(f)
-        if f_root == t_root and (fp == t or fp.startswith(t + "/")):
-            return True
-    return False
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for scratch output and streaming checkpoints.
 

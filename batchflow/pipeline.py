@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchflow.sinks.files import write
+from batchflow.sinks.files import refuse_lost_inputs, write
 from batchflow.sources.files import load
 from batchflow.spec import CodeStep, Job, JobError, SqlStep, validate
 
@@ -127,7 +127,6 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
     validate(job)
     frames: dict[str, DataFrame] = {}
     kept: list[DataFrame] = []
-    held: set[str] = set()  # files behind persisted frames
     with engine_settings(spark, job.settings), _released(kept):
         for source in job.sources:
             try:
@@ -135,7 +134,6 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
             except Exception as exc:
                 raise JobError(f"{job.name}: source {source.name!r} failed: {exc}") from exc
             if source.persist:
-                held.update(df.inputFiles())
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 kept.append(df)
             if source.output_df:
@@ -155,10 +153,11 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
             except Exception as exc:
                 raise JobError(f"{job.name}: step {step.name!r} failed: {exc}") from exc
             if step.persist:
-                held.update(df.inputFiles())
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 kept.append(df)
             _publish(spark, frames, df, step.output_df, step.output_alias, step.alias_scope)
+        active = [s for s in job.sinks if not s.disabled and s.frame in frames]
+        refuse_lost_inputs([frames[s.frame] for s in active], active)
         for sink in job.sinks:
             if sink.disabled:
                 log.info("sink of %s is disabled; target left alone", sink.frame)
@@ -167,7 +166,7 @@ def run(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
                 log.warning("sink of %s: unknown frame; skipped", sink.frame)
                 continue
             try:
-                write(frames[sink.frame], sink, held)
+                write(frames[sink.frame], sink)
             except JobError:
                 raise
             except Exception as exc:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchflow.functions import class_key, kind_key, parse_payload
+from batchflow.functions import PAYLOAD_SETTINGS, class_key, kind_key, parse_payload
 from batchflow.operators import consecutive_runs, cut_lineage, interval_join, weekday_index
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import CURRENT_STUDENTS_CTE, code_query, current_students, first_scans, table_job
@@ -51,7 +51,7 @@ def attendance_json_ingest(spark: SparkSession, base: str) -> DataFrame:
     job = Job(sources=(Source(path=f"{base}/attendance.parquet", format="parquet", schema=ATTENDANCE_SCHEMA,
                               output_df="attendance"),),
               processors=(CodeStep(inputs=("attendance",), fn=parse_scans, output_df="parsed"),),
-              sinks=(Sink(frame="parsed", target=target),), name="attendance_json_ingest")
+              sinks=(Sink(frame="parsed", target=target),), settings=PAYLOAD_SETTINGS, name="attendance_json_ingest")
     run(spark, job)
     return read_back(spark, target).select(*PARSED_COLUMNS)
 
@@ -246,7 +246,7 @@ def _device_battery(attendance):
 
 def device_battery_report(spark: SparkSession, base: str) -> DataFrame:
     """Per scanning device: scans, lowest battery, last time seen and battery at that scan."""
-    return code_query(spark, base, ["attendance"], _device_battery, "device_battery_report")
+    return code_query(spark, base, ["attendance"], _device_battery, "device_battery_report", PAYLOAD_SETTINGS)
 
 
 DEVICE_BATTERY_REPORT_SQL = """WITH p AS (

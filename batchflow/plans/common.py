@@ -136,7 +136,7 @@ def table_job(spark: SparkSession, base: str, tables: Sequence[str], processors:
     return run(spark, job)
 
 
-def code_query(spark: SparkSession, base: str, tables: Sequence[str], fn, name: str) -> DataFrame:
+def code_query(spark: SparkSession, base: str, tables: Sequence[str], fn, name: str, settings=None) -> DataFrame:
     """Run ``fn`` over the named tables as a one-step job and return its frame."""
-    frames = table_job(spark, base, tables, [CodeStep(inputs=tuple(tables), fn=fn, output_df=name)], name=name)
+    frames = table_job(spark, base, tables, [CodeStep(inputs=tuple(tables), fn=fn, output_df=name)], settings=settings, name=name)
     return frames[name]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchflow.operators import broadcast_if_small
+from batchflow.operators import broadcast_if_small, split_ranks
 from batchflow.paths import fresh_dir
 from batchflow.plans.common import (
     CURRENT_STUDENTS_CTE,
@@ -407,15 +407,7 @@ def _class_rank(scores):
     # Averaged in decimal: equal averages are then exactly equal and share a rank.
     per = v.groupBy("class_key", "student_id").agg(
         F.avg(F.col("pct").cast("decimal(20,6)")).cast("double").alias("avg_pct"))
-    by_avg = Window.partitionBy("class_key").orderBy(F.desc("avg_pct"))
-    by_row = Window.partitionBy("class_key").orderBy(F.desc("avg_pct"), F.asc("student_id"))
-    return per.select(
-        "class_key", "student_id", "avg_pct",
-        F.rank().over(by_avg).cast("int").alias("rnk"),
-        F.dense_rank().over(by_avg).cast("int").alias("drank"),
-        F.row_number().over(by_row).cast("int").alias("row_num"),
-        F.ntile(4).over(by_row).cast("int").alias("quartile"),
-    )
+    return split_ranks(per, "class_key", "avg_pct", "student_id", F.floor("avg_pct"))
 
 
 def class_student_rank(spark: SparkSession, base: str) -> DataFrame:

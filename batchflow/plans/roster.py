@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, collapse_spaces, email_hash, initials, name_key, parse_int_part
-from batchflow.operators import connected_components
+from batchflow.operators import connected_components, cut_lineage
 from batchflow.paths import fresh_dir
 from batchflow.pipeline import run
 from batchflow.plans.common import CURRENT_STUDENTS_CTE, STUDENT_COLUMNS, code_query, current_students, table_job
@@ -367,6 +367,10 @@ SELECT student_id, moved_at, from_class, to_class FROM l
 WHERE rn > 1 AND from_class IS DISTINCT FROM to_class"""
 
 
+# Rows in one file of the partitioned roster; a class and age with more students gets several.
+ROWS_PER_FILE = 1_000_000
+
+
 def partitioned_sink_two_levels(spark: SparkSession, base: str) -> DataFrame:
     """Write the current roster partitioned by class and then age; count rows per folder.
 
@@ -374,8 +378,9 @@ def partitioned_sink_two_levels(spark: SparkSession, base: str) -> DataFrame:
     type inference; null and empty values share the default partition.
     """
     target = fresh_dir(spark, "partitioned_sink_two_levels")
-    table_job(spark, base, ["students"], [CodeStep(inputs=("students",), fn=current_students, output_df="snapshot")],
-              [Sink(frame="snapshot", target=target, partition_by=("class", "age"), one_file_per_partition=True)],
+    table_job(spark, base, ["students"], [CodeStep(
+        inputs=("students",), fn=lambda s, spark: cut_lineage(spark, current_students(s), "snapshot"), output_df="snapshot")],
+              [Sink(frame="snapshot", target=target, partition_by=("class", "age"), one_file_per_partition=True, rows_per_file=ROWS_PER_FILE)],
               name="partitioned_sink_two_levels")
     back = read_back(spark, target)
     return back.groupBy("class", "age").agg(F.count(F.lit(1)).alias("n_rows"))

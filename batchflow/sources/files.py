@@ -7,6 +7,8 @@ before a sink asks for data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,31 @@ def load(spark: SparkSession, source: Source) -> DataFrame:
     return project(df, source.columns)
 
 
+# Leaves of a query plan that hold no files.
+_WITHOUT_FILES = ("LocalRelation", "LogicalRDD", "ExternalRDD", "Range", "OneRowRelation", "CTERelationRef", "EmptyRelation")
+
+
+def read_paths(df: DataFrame) -> set[str]:
+    """The folders and files that ``df`` reads, persisted or not: as named, not each file in them."""
+    def plans(plan) -> Iterator:
+        yield plan
+        inner = plan.subqueriesAll()
+        for i in range(inner.size()):
+            yield inner.apply(i)
+
+    found: set[str] = set()
+    for plan in plans(df._jdf.queryExecution().analyzed()):
+        leaves = plan.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            kind = leaf.getClass().getSimpleName()
+            if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                roots = leaf.relation().location().rootPaths()
+                found.update(roots.apply(i).toString() for i in range(roots.size()))
+            elif kind not in _WITHOUT_FILES:
+                found.update(df.inputFiles())
+    return found
+
+
 def table_sources(base: str, *names: str, fmt: str = "parquet") -> tuple[Source, ...]:
     """Sources for ``<base>/<name>.<fmt>`` tables, each published as frame and view ``name``."""
     return tuple(

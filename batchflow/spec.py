@@ -145,7 +145,9 @@ class Sink:
     alone.  An unknown frame fails the job before any write unless
     ``if_missing`` is ``"skip"``.  ``one_file_per_partition`` first groups
     rows by the partition columns, so each folder gets one file: right for
-    small outputs such as reports, wrong for large ones (one task per folder).
+    small outputs such as reports.  With ``rows_per_file``, a folder with more
+    rows is written by several tasks, a file each; the frame is then computed
+    twice, so pass a stored one.
     """
 
     frame: str
@@ -157,6 +159,7 @@ class Sink:
     mode: str = "overwrite"
     if_missing: str = "fail"
     one_file_per_partition: bool = False
+    rows_per_file: int | None = None
 
 
 Processor = Union[SqlStep, CodeStep]

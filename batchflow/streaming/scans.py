@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchflow.functions import class_key, kind_key, parse_payload
+from batchflow.functions import PAYLOAD_SETTINGS, class_key, kind_key, parse_payload
 from batchflow.operators import latest_per_key
+from batchflow.pipeline import engine_settings
 from batchflow.streaming.batch_log import (
     BATCH_COLUMN,
     read_latest,
@@ -311,8 +312,9 @@ def start_json_ingest(spark: SparkSession, source: str, target: str, checkpoint:
     s = (spark.readStream.schema(SCAN_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
          .option("recursiveFileLookup", "true").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
          .json(source))
-    parsed = s.select("scan_id", "student_id", "scanned_at", *parse_payload("payload"))
-    return _start(parsed, checkpoint, "append", path=target)
+    with engine_settings(spark, PAYLOAD_SETTINGS):
+        parsed = s.select("scan_id", "student_id", "scanned_at", *parse_payload("payload"))
+        return _start(parsed, checkpoint, "append", path=target)
 
 
 def run_to_end(query: StreamingQuery | list[StreamingQuery]) -> None:

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from batchflow.functions import parse_payload
-from batchflow.paths import file_overlaps, on_default_store
+from batchflow.paths import on_default_store, overlaps
 from batchflow.pipeline import run
 from batchflow.plans.roster import tokenize_export_lines
 from batchflow.spec import CodeStep, Job, JobError, Sink, Source
@@ -70,7 +70,7 @@ def test_persisted_input_is_not_overwritten(spark, scratch):
 
 def test_default_store_paths():
     target = on_default_store("/data/x", "hdfs://nn:8020/")
-    assert target == "hdfs://nn:8020/data/x" and file_overlaps(target, ["hdfs://nn:8020/data/x/part-0"])
+    assert target == "hdfs://nn:8020/data/x" and overlaps(target, "hdfs://nn:8020/data/x/part-0")
     assert on_default_store("/data/x", "file:///") == "/data/x" and on_default_store("s3a://b/x", "hdfs://nn") == "s3a://b/x"
 
 

@@ -7,14 +7,17 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, collapse_spaces, parse_decimal, parse_int_part, parse_payload
 from batchflow.functions.udfs import SplitWords, letter_grade, weighted_median
-from batchflow.operators import broadcast_if_small, consecutive_runs, interval_join, latest_per_key, weekday_index
+from batchflow.operators import broadcast_if_small, consecutive_runs, interval_join, latest_per_key, split_ranks, weekday_index
 from batchflow.paths import overlaps
+from batchflow.plans import attendance
 from batchflow.streaming.batch_log import read_latest, read_rows, write_batch
 from batchflow.streaming.scans import first_arrivals
+from tests.conftest import assert_same_rows
 
 
 def test_latest_per_key_survives_a_hot_key(spark):
@@ -83,11 +86,33 @@ def test_payload_fields(spark):
     rows = [('{"device": "d1", "battery": "79", "temp_c": 36.5, "tags": ["a"], "note": "é"}',),
             ('{"device": "d2", "battery": 5, "temp_c": "hot"}',), ('{"device": "d3", "battery": ',),
             (None,), ("[1, 2]",), ('{"battery": "low"}',)]
+    rows += [(text,) for text in ('{"device": "d"},true', '{"device": "d"},1', '{"device": "d"},null', '{"device": "d"}]', '', ' ')]
     df = spark.createDataFrame(rows, "p string").select(*parse_payload("p"))
     assert [tuple(r) for r in df.collect()] == [
         (True, "d1", 79, 36.5, ["a"], "é"), (True, "d2", 5, None, None, None),
         (False, None, None, None, None, None), (False, None, None, None, None, None),
-        (False, None, None, None, None, None), (True, None, None, None, None, None)]
+        (False, None, None, None, None, None), (True, None, None, None, None, None)] + [(False, None, None, None, None, None)] * 6
+
+
+def test_payload_may_repeat_a_key(spark, scratch):
+    rows = [(1, None, None, '{"device": "d1", "device": "d2", "battery": 5}')]
+    scans = spark.createDataFrame(rows, "scan_id long, student_id long, scanned_at timestamp_ntz, payload string")
+    scans.write.parquet(f"{scratch}/attendance.parquet")
+    row = attendance.attendance_json_ingest(spark, scratch).first()
+    assert (row.payload_ok, row.device, row.battery) == (True, "d2", 5)
+    assert attendance.device_battery_report(spark, scratch).first().device == "d2"
+
+
+def test_ranks_of_a_split_group_equal_plain_windows(spark):
+    """A class with a third of the rows, and few or equal values elsewhere."""
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot", "hot", "a", "b", "c"]), i, rng.choice([rng.uniform(0, 100), 50.0, 50.5])) for i in range(900)] + [("one", 1, 3.0), ("two", 1, 3.0), ("two", 2, 3.0)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    by_value, by_row = Window.partitionBy("g").orderBy(F.desc("v")), Window.partitionBy("g").orderBy(F.desc("v"), "id")
+    want = df.select("*", F.rank().over(by_value), F.dense_rank().over(by_value), F.row_number().over(by_row), F.ntile(4).over(by_row))
+    got = split_ranks(df, "g", "v", "id", F.floor("v"))
+    assert_same_rows(got.collect(), want.collect())
+    assert "hashpartitioning(g" in (plan := got._jdf.queryExecution().toString()) and "_section" in plan.split("Window", 1)[1]
 
 
 def test_user_functions(spark):

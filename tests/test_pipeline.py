@@ -15,6 +15,7 @@ from batchflow.pipeline import engine_settings, run
 from batchflow.plans.roster import PIPE_CSV, ROSTER_CSV_READ, roster_class_job
 from batchflow.sources.files import load, project
 from batchflow.spec import CodeStep, Job, JobError, Sink, Source, SqlStep, is_disabled, option_map, split_names, validate
+from tests.conftest import assert_same_rows
 
 STUDENTS = [("Ines", "4b", "11"), ("Omar", "4b", "9"), ("Wanda", "7a", "14"), ("Yuki", "none", "12")]
 CLASSES = [("4b", "Ferrari", "71.5"), ("7a", "Okafor", "64"), ("9c", "Lind", "80")]
@@ -137,11 +138,40 @@ def test_overwriting_a_file_read_inside_code_is_refused(spark, scratch):
     spark.range(5).write.parquet(src)
     job = Job(processors=(CodeStep(fn=lambda spark: spark.read.parquet(src), output_df="d"),),
               sinks=(Sink(frame="d", target=src),))
-    with pytest.raises(JobError, match="holds files this frame reads"):
+    with pytest.raises(JobError, match="holds files that this job reads"):
         run(spark, job)
     assert spark.read.parquet(src).count() == 5
 
 
+@pytest.mark.parametrize("persist", [False, True])
+def test_overwriting_what_a_later_sink_reads_is_refused(spark, scratch, persist):
+    """The first sink targets a folder that a code step reads for the second one."""
+    src = f"{scratch}/data"
+    spark.range(20).write.parquet(src)
+    job = Job(processors=(CodeStep(fn=lambda spark: spark.range(5), output_df="new"),
+                          CodeStep(fn=lambda spark: spark.range(3).where(F.col("id") < spark.read.parquet(src).agg(F.max("id")).scalar()), output_df="inner", persist=persist),
+                          CodeStep(fn=lambda spark: spark.read.parquet(src), output_df="old", persist=persist)),
+              sinks=(Sink(frame="new", target=src), Sink(frame="old", target=f"{scratch}/copy")))
+    for frame in ("old", "inner"):
+        with pytest.raises(JobError, match="holds files that this job reads"):
+            run(spark, Job(processors=job.processors, sinks=(job.sinks[0], Sink(frame=frame, target=f"{scratch}/copy"))))
+        assert spark.read.parquet(src).count() == 20 and not os.path.exists(f"{scratch}/copy")
+
+
+def test_large_folder_is_written_by_several_tasks(spark, scratch):
+    """A third of the rows share a folder; the others have one file each."""
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 1000, "hot").when(F.col("id") < 2000, None).otherwise((F.col("id") % 9).cast("string")).alias("class"))
+    job = Job(processors=(CodeStep(fn=lambda: rows, output_df="rows"),),
+              sinks=(Sink(frame="rows", target=f"{scratch}/out", partition_by=("class",), one_file_per_partition=True, rows_per_file=250),))
+    run(spark, job)
+    files = {}
+    for f in _files(f"{scratch}/out"):
+        if f.endswith(".parquet"):
+            files[f.split("class=")[1].split("/")[0]] = files.get(f.split("class=")[1].split("/")[0], 0) + 1
+    assert files["hot"] > 1 and files["__HIVE_DEFAULT_PARTITION__"] > 1 and all(files[str(i)] == 1 for i in range(9))
+    assert_same_rows(spark.read.option("basePath", f"{scratch}/out").parquet(f"{scratch}/out").select("id", F.col("class").cast("string")).collect(), rows.collect())
+
+
 def test_disabled_sink_leaves_target_alone(spark, scratch):
     target = f"{scratch}/t"
     spark.range(3).write.parquet(target)
