@@ -7,6 +7,7 @@ also takes its label's own label (pointer jumping), which halves long chains,
 so a path of n nodes settles in about log n rounds instead of n.  Each round
 is a few joins and one aggregation; the labels are written out after every
 round so the plan stays short and a lost executor costs one round at most.
+Labels of earlier rounds are deleted once the next ones are stored.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.operators.lineage import cut_lineage
+from batchflow.operators.lineage import cut_lineage, drop_stored
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -41,6 +42,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         updated = cut_lineage(spark, jumped, "labels")
         changed = updated.join(labels.withColumnRenamed("component", "old"), "id").where(
             F.col("component") != F.col("old")).limit(1).count()
+        drop_stored(spark, labels)
         labels = updated
         if changed == 0:
+            drop_stored(spark, both)
             return labels

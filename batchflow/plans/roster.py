@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions import class_key, collapse_spaces, email_hash, initials, name_key, parse_int_part
-from batchflow.operators import connected_components, cut_lineage
+from batchflow.operators import broadcast_if_small, connected_components, cut_lineage
 from batchflow.paths import fresh_dir
 from batchflow.pipeline import run
 from batchflow.plans.common import CURRENT_STUDENTS_CTE, STUDENT_COLUMNS, code_query, current_students, table_job
@@ -458,35 +458,36 @@ def class_stratified_sample(spark: SparkSession, base: str) -> DataFrame:
 
 # --- text and JSON sources ------------------------------------------------------------------------------
 
-def text_lines(files: DataFrame) -> DataFrame:
-    """Lines of whole text files (column ``value``), split at line feeds.
+def with_byte_order_marks(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """``lines`` of text files, split at line feeds, with the byte-order marks that Spark's reader drops.
 
-    A carriage return ending a line is dropped, and the empty piece after a
-    file's final line feed is not a line (so an empty file has no lines).  Reading files whole keeps a leading
-    byte-order mark, which the line-by-line reader would drop.
+    The reader gives large files to several tasks, and leaves out a mark at the
+    start of a file.  Such a file has more bytes than its lines account for
+    (one fewer is missing if the last line has no end), so its first line gets
+    the mark back.  ``lines`` comes straight from the reader.
     """
-    pieces = F.split(F.col("value"), "\n")
-    exploded = files.select("*", F.posexplode(pieces).alias("_pos", "_line"), F.size(pieces).alias("_n"))
-    ends_line = F.col("value").endswith("\n") | (F.col("value") == "")
-    last_empty = ends_line & (F.col("_pos") == F.col("_n") - 1)
-    return exploded.where(~last_empty).withColumn("value", F.regexp_replace("_line", "\r$", "")).drop(
-        "_pos", "_line", "_n")
+    stored = cut_lineage(spark, lines.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"),
+                                             F.monotonically_increasing_id().alias("_at"), F.col("_metadata.file_block_start").alias("_block")), "lines")
+    files = stored.groupBy("_path").agg((F.max("_size") - F.sum(F.octet_length("value") + 1)).alias("_missing"), F.min(F.struct("_block", "_at"))["_at"].alias("_first"))
+    marked = broadcast_if_small(files.where("_missing >= 2").select(F.col("_first").alias("_at"), F.lit("\ufeff").alias("_mark")))
+    value = F.concat(F.coalesce("_mark", F.lit("")), "value").alias("value")
+    return stored.join(marked, "_at", "left").select(*[value if c == "value" else c for c in lines.columns])
 
 
 def text_lines_scan(spark: SparkSession, base: str) -> DataFrame:
     """Write each export file as plain text and read all files back as a text source.
 
     Files are written under ``file=<name>`` folders, so the file name comes
-    back as a partition value.  Export files are read whole (each is a roster
-    export of bounded size) and split into one ``value`` row per line.
+    back as a partition value.  Byte-order marks are kept; a carriage return at
+    the end of a line isn't part of ``value``.
     """
     target = fresh_dir(spark, "text_lines_scan")
     table_job(spark, base, ["export_lines"], [CodeStep(
         inputs=("export_lines",), output_df="lines",
         fn=lambda e: e.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line"))],
         [Sink(frame="lines", target=target, format="text", partition_by=("file",))], name="text_lines_write")
-    back = read_back(spark, target, fmt="text", options={"wholetext": "true"})
-    return text_lines(back).select("file", "value")
+    lines = with_byte_order_marks(spark, read_back(spark, target, fmt="text", options={"lineSep": "\n"}))
+    return lines.select("file", F.regexp_replace("value", r"\r$", "").alias("value"))
 
 
 TEXT_LINES_SCAN_SQL = r"""SELECT file, regexp_replace(line, '\r$', '') AS value FROM export_lines"""

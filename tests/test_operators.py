@@ -232,16 +232,6 @@ def test_connected_components_match_union_find(spark):
     assert got == {i: find(i) for i in ids}
 
 
-def test_whole_text_files_split_into_lines(spark):
-    from batchflow.plans.roster import text_lines
-
-    # Made-up file contents: a byte-order mark, CRLF endings, an empty line, no final newline.
-    files = spark.createDataFrame([("a", "\ufeffh1,h2\r\nx\r\n\r\ny\n"), ("b", "only\rmid"), ("c", "")],
-                                  "file string, value string")
-    got = [(r["file"], r["value"]) for r in text_lines(files).collect()]
-    assert sorted(got) == sorted([("a", "\ufeffh1,h2"), ("a", "x"), ("a", ""), ("a", "y"), ("b", "only\rmid")])
-
-
 def test_sliding_windows_apply_the_limit_per_window(spark, scratch):
     from batchflow.streaming.batch_log import read_latest as latest
     from batchflow.streaming.scans import run_to_end, start_class_sliding

@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from batchflow.jobfile import fill_placeholders, job_from_dict, job_from_yaml
 from batchflow.pipeline import engine_settings, run
-from batchflow.plans.roster import PIPE_CSV, ROSTER_CSV_READ, roster_class_job
+from batchflow.plans.roster import PIPE_CSV, ROSTER_CSV_READ, roster_class_job, with_byte_order_marks
 from batchflow.sources.files import load, project
 from batchflow.spec import CodeStep, Job, JobError, Sink, Source, SqlStep, is_disabled, option_map, split_names, validate
 from tests.conftest import assert_same_rows
@@ -172,6 +172,21 @@ def test_large_folder_is_written_by_several_tasks(spark, scratch):
     assert_same_rows(spark.read.option("basePath", f"{scratch}/out").parquet(f"{scratch}/out").select("id", F.col("class").cast("string")).collect(), rows.collect())
 
 
+def test_large_text_file_is_split_and_keeps_its_mark(spark, scratch):
+    """Made-up files: with and without a byte-order mark and a final line end, and one read by several tasks."""
+    texts = {"a": "\ufeffid,name\n1,é\n\n", "b": "plain\nonly\rmid\nno end", "c": "\ufeffno end", "d": "\ufeff" + "".join(f"line {i}\n" for i in range(20_000)), "e": "\n\ufeffinside\r\n", "f": ""}
+    os.mkdir(f"{scratch}/texts")
+    for name, text in texts.items():
+        with open(f"{scratch}/texts/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    with engine_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}):
+        lines = spark.read.option("lineSep", "\n").text(f"{scratch}/texts")
+        assert lines.rdd.getNumPartitions() > 5
+        got = with_byte_order_marks(spark, lines).collect()
+    want = [(line,) for text in texts.values() for line in text.removesuffix("\n").split("\n") if text]
+    assert_same_rows(got, want)
+
+
 def test_disabled_sink_leaves_target_alone(spark, scratch):
     target = f"{scratch}/t"
     spark.range(3).write.parquet(target)
