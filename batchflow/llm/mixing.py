@@ -100,10 +100,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[float] =
 def mixed_documents(spark: SparkSession, docs: DataFrame, **policy) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mix_sources`` decides, with all its columns.
 
-    Rows that share a doc_id each appear as often as the one of them with most copies.
+    A doc_id may repeat or be null.  Rows with the same doc_id, source and text
+    each appear as often as the one of them with most copies.
     """
-    decided = mix_sources(spark, docs, **policy).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    decided = decided.where("_copies > 0")
-    kept = docs.join(decided, docs["doc_id"].eqNullSafe(decided["_id"]))
+    key, rows = "doc_id", docs
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
+        key = free_name(docs, "row_key")
+        rows = docs.withColumn(key, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text"))
+    decided = mix_sources(spark, rows.select(F.col(key).alias("doc_id"), "source", "text"), **policy)
+    decided = decided.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    kept = rows.join(decided, rows[key] == decided["_id"])
     copy = F.explode(F.sequence(F.lit(1), decided["_copies"].cast("int"))).alias(free_name(docs, "copy"))
-    return kept.select(*[docs[c] for c in docs.columns], copy).select(*docs.columns)
+    return kept.select(*[rows[c] for c in docs.columns], copy).select(*docs.columns)

@@ -20,6 +20,7 @@ the index, so a repeated task leaves an unused file and no wrong record.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from batchflow.llm.byte_bpe import ByteBpe
 from batchflow.operators import cut_lineage
-from batchflow.paths import fresh_dir
+from batchflow.paths import fresh_dir, on_default_store
 
 FRAME = 16  # bytes of a record besides its payload
 
@@ -63,6 +64,12 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Arrow names it: on the cluster's default store if it names none, and ``s3://`` for Hadoop's ``s3a://``."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return re.sub("^s3[an]://", "s3://", on_default_store(folder, default))
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder, given as a path or a URI."""
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -96,6 +103,7 @@ def write_records(spark: SparkSession, docs: DataFrame, tokenizer: str, folder:
         if out is not None:
             out.close()
 
+    folder = shared_uri(spark, folder)
     store, path = open_folder(folder)
     store.create_dir(path, recursive=True)
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -114,6 +122,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     Raises ValueError on a damaged record.
     """
+    folder = shared_uri(index.sparkSession, folder)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = open_folder(folder)
         name, data = None, None

@@ -54,6 +54,15 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(spark, docs.limit(0)).collect() == []
 
 
+def test_mix_with_missing_ids_meets_targets(spark):
+    """Half of a source's documents have no id, and some share one."""
+    docs = spark.createDataFrame([(None if i % 2 else i // 4, "ab"[i % 3 > 0], f"t{i} " * (1 + i % 20)) for i in range(2000)], "doc_id long, source string, text string")
+    words = {s: docs.where(docs["source"] == s).select(F.sum(mixing.word_count("text"))).first()[0] for s in "ab"}
+    mix = {r.source: r.n for r in mixing.mixed_documents(spark, docs).groupBy("source").agg(F.sum(mixing.word_count("text")).alias("n")).collect()}
+    for source, target in expected_targets(words).items():
+        assert abs(mix[source] - target) <= 40
+
+
 def test_site_lines(spark):
     menu, prose = "Home | About", "Only here"
     rows = [(i, "shop", f"{menu}\n{prose} {i}\n", "x") for i in range(10)]

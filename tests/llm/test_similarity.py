@@ -65,6 +65,11 @@ def test_different_texts_of_one_id_stay(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_columns_with_names_of_our_own_stay(spark):
+    docs = spark.createDataFrame([(None, "a b c d e", "x"), (None, "f g h", "y"), (1, "a b c d e", "z")], "doc_id long, text string, _row string")
+    assert sorted(tuple(r) for r in set_join.drop_similar(spark, docs).select("text", "_row").collect()) == [("a b c d e", "z"), ("f g h", "y")]
+
+
 ODD_VECTORS = [(9001, None), (9002, []), (9003, [0.0] * 16), (9004, [float("nan")] + [1.0] * 15), (9005, [None] + [1.0] * 15),
                (9006, [float("inf")] + [1.0] * 15), (9007, [1.0] * 8), (None, [1.0] * 16)]
 

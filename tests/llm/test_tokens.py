@@ -143,3 +143,15 @@ def test_packing_repeated_rows_and_empty_table(spark, folder):
     assert sum(p.length for p in pieces) == sum({p.item: p.doc_tokens for p in pieces}.values())
     assert all(p.ids_crc32 is not None for p in pieces)
     assert packing.pack_documents(spark, docs.limit(0), path).collect() == []
+
+
+def test_record_folders_on_other_stores(spark):
+    assert token_records.shared_uri(spark, "s3a://bucket/records") == "s3://bucket/records"
+    assert token_records.shared_uri(spark, "hdfs://node/records") == "hdfs://node/records"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://node:8020")
+    try:
+        assert token_records.shared_uri(spark, "/records") == "hdfs://node:8020/records"
+    finally:
+        conf.set("fs.defaultFS", before)
