@@ -31,6 +31,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def delete_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Delete one micro-batch's folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(batch_path(root, batch_id))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """All batch folders under ``root`` with their ``batch_id``; None before the first batch."""
     try:
