@@ -94,6 +94,52 @@ SELECT class, any_value(teacher) AS teacher, any_value(average) AS average, min(
 FROM versions GROUP BY class, version"""
 
 
+# --- class sizes -----------------------------------------------------------------------------------------
+
+VISITOR_BADGE = 1
+
+
+def class_sizes(exports: DataFrame, students: DataFrame) -> DataFrame:
+    """How many students each class had at every export of the register.
+
+    Roster rows become moves into and out of classes.  Moves are summed per class
+    and export, so adding them up in time takes a class no more rows than there are exports.
+    """
+    dates = exports.select("exported_at").distinct()
+    dates = dates.select("exported_at", F.lead("exported_at").over(Window.orderBy("exported_at")).alias("next_export"), F.lit(0).alias("_all"))
+    first = dates.agg(F.min("exported_at").alias("_first"))
+    roster = students.where(F.col("student_id") != VISITOR_BADGE).groupBy("student_id", "updated_at").agg(F.max(class_key("class")).alias("code"))
+    roster = roster.withColumn("left", F.lag("code").over(Window.partitionBy("student_id").orderBy("updated_at")))
+    moves = roster.select("code", "updated_at", F.lit(1).alias("change")).union(roster.select("left", "updated_at", F.lit(-1)))
+    moves = moves.where("code is not null").groupBy("code", "updated_at").agg(F.sum("change").alias("change")).withColumn("_all", F.lit(0))
+    # A move shows in the first export that isn't before it.
+    seen = asof_join(moves, dates, "_all", "updated_at", "exported_at").join(F.broadcast(first))
+    shows = F.when(F.col("exported_at").isNull(), F.col("_first")).when(F.col("exported_at") == F.col("updated_at"), F.col("exported_at")).otherwise(F.col("next_export"))
+    changes = seen.select("code", shows.alias("since"), "change").where("since is not null").groupBy("code", "since").agg(F.sum("change").alias("change"))
+    sizes = changes.select("code", "since", F.sum("change").over(Window.partitionBy("code").orderBy("since")).alias("students"))
+    listed = exports.groupBy("class", "exported_at").agg(F.max(F.struct("entry_id", "capacity"))["capacity"].alias("capacity"))
+    found = asof_join(listed.withColumn("code", class_key("class")), sizes, "code", "exported_at", "since")
+    count = F.coalesce("students", F.lit(0))
+    return found.select("exported_at", "class", "capacity", count.alias("students"), (count > F.col("capacity")).alias("over_capacity"))
+
+
+def class_size_history(spark: SparkSession, base: str) -> DataFrame:
+    """Students per class at every export of the register, and whether that was over the class's capacity."""
+    return code_query(spark, base, ["class_exports", "students"], class_sizes, "class_size_history")
+
+
+CLASS_SIZE_HISTORY_SQL = """WITH listed AS (
+  SELECT *, CASE WHEN trim(class) = '' THEN NULL WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END AS code
+  FROM class_exports QUALIFY row_number() OVER (PARTITION BY class, exported_at ORDER BY entry_id DESC) = 1),
+roster AS (SELECT student_id, updated_at,
+    max(CASE WHEN trim(class) = '' THEN NULL WHEN ltrim(trim(class), '0') = '' THEN '0' ELSE ltrim(trim(class), '0') END) AS code
+  FROM students WHERE student_id <> 1 GROUP BY 1, 2),
+stays AS (SELECT *, lead(updated_at) OVER (PARTITION BY student_id ORDER BY updated_at) AS until FROM roster)
+SELECT exported_at, class, capacity, count(student_id) AS students, count(student_id) > capacity AS over_capacity
+FROM listed LEFT JOIN stays ON listed.code = stays.code AND updated_at <= exported_at AND (until IS NULL OR until > exported_at)
+GROUP BY exported_at, class, capacity"""
+
+
 # --- results loaded term by term -----------------------------------------------------------------------
 
 def _quoted(text: str) -> str:

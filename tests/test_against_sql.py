@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from batchflow.plans import attendance, history, privacy, quality, results, roster, user_functions
+from batchflow.plans import attendance, fairness, history, notices, privacy, quality, results, roster, user_functions
 from tests.conftest import assert_same_rows, duck
 
-MODULES = (results, attendance, roster, quality, user_functions, history, privacy)
+MODULES = (results, attendance, roster, quality, user_functions, history, privacy, fairness, notices)
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for m in MODULES for name in dir(m)
