@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.llm import grading, jobs, mixing, packing, set_join, site_lines
+from batchflow.llm.columns import read_table
 from batchflow.operators import cut_lineage
 
 
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table; returns the packed pieces."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = cut_lineage(spark, stage(spark, docs, folder), name)
     return docs
