@@ -107,10 +107,10 @@ def cosines(a: Column, b: Column) -> Column:
     return F.pandas_udf(cosine, "double")(a, b)
 
 
-def _alike(a: str, b: str, angle: float) -> Column:
+def _alike(a: str, b: str, angle: Column) -> Column:
     """Sketches ``a`` and ``b`` differ no more than vectors within ``angle`` do, four deviations allowed."""
-    share = min(angle / math.pi, 0.5)
-    most = int(SKETCH * share + 4 * math.sqrt(SKETCH * share * (1 - share)))
+    share = F.least(angle / math.pi, F.lit(0.5))
+    most = SKETCH * share + 4 * F.sqrt(SKETCH * share * (1 - share))
     return sum(F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in ("_1", "_2")) <= most
 
 
@@ -147,7 +147,7 @@ def link_vectors(spark: SparkSession, table: DataFrame, least: float = 0.95, tab
 
     # Balls: the first vector of a bucket is offered as centre to all that are in it or probe it.
     first = entries.where(own).groupBy("dim", "bucket").agg(F.min(F.struct("vec_id", "sketch")).alias("first"))
-    offers = entries.join(first, ["dim", "bucket"]).where(F.col("first.vec_id") < F.col("vec_id")).where(_alike("sketch", "first.sketch", widest / 2))
+    offers = entries.join(first, ["dim", "bucket"]).where(F.col("first.vec_id") < F.col("vec_id")).where(_alike("sketch", "first.sketch", F.lit(widest / 2)))
     offers = offers.select("vec_id", F.col("first.vec_id").alias("centre")).distinct()
     near = offers.join(vectors.select("vec_id", "embedding"), "vec_id").join(
         vectors.select(F.col("vec_id").alias("centre"), F.col("embedding").alias("middle")), "centre")
@@ -158,13 +158,13 @@ def link_vectors(spark: SparkSession, table: DataFrame, least: float = 0.95, tab
     members = cut_lineage(spark, members, "members")
     balls = cut_lineage(spark, members.groupBy("ball").agg(F.count("*").alias("n"), F.max("angle").alias("radius")), "balls")
 
-    # Balls that meet in a bucket, by the sketches of their centres.
-    middles = hashed.select(F.col("vec_id").alias("ball"), F.col("sketch").alias("middle"))
+    # Balls that meet in a bucket and may be close enough, by their radii and the sketches of their centres.
+    middles = hashed.select(F.col("vec_id").alias("ball"), F.col("sketch").alias("middle")).join(balls.select("ball", "radius"), "ball")
     places = members.select("ball", "dim", F.posexplode("buckets").alias("probe", "bucket"))
     places = places.groupBy("ball", "dim", "bucket").agg(F.max(own).alias("own")).join(middles, "ball")
     a, b = places.alias("a"), places.alias("b")
     met = a.join(b, (F.col("a.dim") == F.col("b.dim")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ball") < F.col("b.ball"))
-                 & (F.col("a.own") | F.col("b.own")) & _alike("a.middle", "b.middle", 2 * widest))
+                 & (F.col("a.own") | F.col("b.own")) & _alike("a.middle", "b.middle", widest + F.col("a.radius") + F.col("b.radius")))
     met = cut_lineage(spark, met.select(F.col("a.ball").alias("ball"), F.col("b.ball").alias("other")).distinct(), "met")
     both = met.union(met.select("other", "ball"))
 
