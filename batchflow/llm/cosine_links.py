@@ -7,9 +7,11 @@ bucket are checked by bit sketches, then by their exact cosine.
 
 Many copies of one vector never become pairs.  Each vector joins the *ball* of
 the first vector found within half the largest linked angle, so all members of
-a ball are linked, whatever its size.  Only balls that meet in a bucket are
-compared, by their centres and radii first and by members where those leave it
-open.  Every count of links is therefore exact for the balls that met.
+a ball are linked, whatever its size; balls of few members are dissolved.  What
+meets in a bucket is compared by centres and radii first.  Where those leave it
+open, and in buckets crowded with vectors of no ball, blocks of vectors are
+multiplied inside a task, which returns counts and groups, never pairs.  Every
+count of links is therefore exact for the vectors that met.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from batchflow.operators import connected_components, cut_lineage
 
 # Sketches have two words of 64 bits.  Vectors at an angle differ in a share angle / pi of the bits, give or take.
 SKETCH = 128
+# Balls of fewer members are dissolved.
+CORE = 64
+# Vectors on either side of a comparison inside one task; buckets with more loose vectors than that are compared so.
+BLOCK = 1024
 
 
 def rotate(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -114,6 +120,60 @@ def _alike(a: str, b: str, angle: Column) -> Column:
     return sum(F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in ("_1", "_2")) <= most
 
 
+def block_links(left: pd.DataFrame, right: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between two blocks of vectors that meet in one place: vec_id, ball, other and n.
+
+    ``n`` counts the links of each vector on the left, without pairs that also
+    meet in an earlier one of their ``crowds``.  ``other`` is the smallest ball
+    that links within the blocks lead to, for vectors of both sides.
+    """
+    a, b = matrix(left["embedding"]), matrix(right["embedding"])
+    linked = a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1))) >= least
+    linked &= left["vec_id"].to_numpy()[:, None] != right["vec_id"].to_numpy()
+    place = left["place"].iat[0]
+    earlier = [[{c for c in crowds if c < place} for crowds in side["crowds"]] for side in (left, right)]
+    shared = sorted(set().union(*earlier[0]) & set().union(*earlier[1]))
+    if shared:
+        there = [np.array([[c in crowds for c in shared] for crowds in side], dtype=np.float32) for side in earlier]
+        linked &= there[0] @ there[1].T == 0
+    ends = [left["ball"].to_numpy(), right["ball"].to_numpy()]
+    far = np.iinfo(np.int64).max
+    while True:
+        first = np.minimum(ends[0], np.where(linked, ends[1], far).min(axis=1))
+        second = np.minimum(ends[1], np.where(linked, first[:, None], far).min(axis=0))
+        if (first == ends[0]).all() and (second == ends[1]).all():
+            break
+        ends = [first, second]
+    found = pd.concat([left[["vec_id", "ball"]].assign(other=ends[0], n=linked.sum(axis=1)),
+                       right[["vec_id", "ball"]].assign(other=ends[1], n=0)])
+    return found[(found["n"] > 0) | (found["other"] != found["ball"])]
+
+
+def links_in_blocks(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
+    """``block_links`` of all vectors on the left with all on the right that share a ``dim`` and ``place``.
+
+    Both sides have dim, place, vec_id, ball, embedding and crowds.  A place of
+    any size is cut into blocks of some ``BLOCK`` vectors, and each block on the
+    left meets each on the right in a task of its own.
+    """
+    keys = ["dim", "place"]
+    counts = [side.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias(name)) for side, name in ((left, "rows"), (right, "columns"))]
+    parts = counts[0].join(counts[1], keys)
+
+    def dealt(side: DataFrame, own: str, others: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("vec_id"), F.col(own))
+        return side.join(parts, keys).withColumn(own, part).withColumn(others, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        asks = block["asks"].to_numpy()
+        return block_links(block[asks], block[~asks], least) if asks.any() and not asks.all() else no_links
+
+    no_links = pd.DataFrame({"vec_id": [], "ball": [], "other": [], "n": []}, dtype="int64")
+    sides = dealt(left, "rows", "columns").withColumn("asks", F.lit(True)).unionByName(
+        dealt(right, "columns", "rows").withColumn("asks", F.lit(False)))
+    return sides.groupBy(*keys, "rows", "columns").applyInPandas(compare, "vec_id long, ball long, other long, n long")
+
+
 def link_vectors(spark: SparkSession, table: DataFrame, least: float = 0.95, tables: int = 12) -> DataFrame:
     """Link vectors whose cosine is ``least`` or more: vec_id, n_links, component_id and kept.
 
@@ -152,36 +212,56 @@ def link_vectors(spark: SparkSession, table: DataFrame, least: float = 0.95, tab
     near = offers.join(vectors.select("vec_id", "embedding"), "vec_id").join(
         vectors.select(F.col("vec_id").alias("centre"), F.col("embedding").alias("middle")), "centre")
     near = near.select("vec_id", "centre", F.acos(F.least(cosines(F.col("embedding"), F.col("middle")), F.lit(1.0))).alias("angle"))
-    near = near.where(F.col("angle") <= widest / 2 - 1e-6).groupBy("vec_id").agg(F.min(F.struct("centre", "angle")).alias("to"))
+    near = cut_lineage(spark, near.where(F.col("angle") <= widest / 2 - 1e-6), "near")
+    # Each vector takes the centre with the most around it.
+    around = near.join(near.groupBy("centre").agg(F.count("*").alias("n")).where(F.col("n") >= CORE), "centre")
+    taken = around.groupBy("vec_id").agg(F.max(F.struct("n", "centre", "angle")).alias("to")).select("vec_id", "to.centre", "to.angle")
+    near = taken.join(taken.groupBy("centre").count().where(F.col("count") >= CORE).select("centre"), "centre")
     members = hashed.join(near, "vec_id", "left").select(
-        "vec_id", "dim", "sketch", "buckets", F.coalesce("to.centre", "vec_id").alias("ball"), F.coalesce("to.angle", F.lit(0.0)).alias("angle"))
+        "vec_id", "dim", "sketch", "buckets", F.coalesce("centre", "vec_id").alias("ball"), F.coalesce("angle", F.lit(0.0)).alias("angle"))
     members = cut_lineage(spark, members, "members")
     balls = cut_lineage(spark, members.groupBy("ball").agg(F.count("*").alias("n"), F.max("angle").alias("radius")), "balls")
 
-    # Balls that meet in a bucket and may be close enough, by their radii and the sketches of their centres.
-    middles = hashed.select(F.col("vec_id").alias("ball"), F.col("sketch").alias("middle")).join(balls.select("ball", "radius"), "ball")
+    # Where balls and loose vectors (balls of one) are found, and the buckets crowded with loose ones.
+    middles = hashed.select(F.col("vec_id").alias("ball"), F.col("sketch").alias("middle")).join(balls, "ball")
     places = members.select("ball", "dim", F.posexplode("buckets").alias("probe", "bucket"))
     places = places.groupBy("ball", "dim", "bucket").agg(F.max(own).alias("own")).join(middles, "ball")
-    a, b = places.alias("a"), places.alias("b")
-    met = a.join(b, (F.col("a.dim") == F.col("b.dim")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ball") < F.col("b.ball"))
-                 & (F.col("a.own") | F.col("b.own")) & _alike("a.middle", "b.middle", widest + F.col("a.radius") + F.col("b.radius")))
-    met = cut_lineage(spark, met.select(F.col("a.ball").alias("ball"), F.col("b.ball").alias("other")).distinct(), "met")
+    cores, loose = places.where("n > 1"), places.where("n = 1")
+    crowded = cut_lineage(spark, loose.groupBy("dim", "bucket").count().where(F.col("count") > BLOCK).select("dim", "bucket"), "crowded")
+    crowds = loose.join(crowded, ["dim", "bucket"]).groupBy("ball").agg(F.collect_set("bucket").alias("crowds"))
+    crowds = cut_lineage(spark, crowds, "crowds")
+
+    # Those that meet in a bucket and may be close enough, by their radii and the sketches of their centres.
+    def meeting(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = a.alias("a"), b.alias("b")
+        near = _alike("a.middle", "b.middle", widest + F.col("a.radius") + F.col("b.radius"))
+        met = a.join(b, (F.col("a.dim") == F.col("b.dim")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ball") != F.col("b.ball"))
+                     & (F.col("a.own") | F.col("b.own")) & near)
+        return met.select(F.least("a.ball", "b.ball").alias("ball"), F.greatest("a.ball", "b.ball").alias("other"))
+
+    quiet = loose.join(crowded, ["dim", "bucket"], "left_anti")
+    strangers = meeting(quiet, quiet).distinct().join(crowds, "ball", "left").join(
+        crowds.select(F.col("ball").alias("other"), F.col("crowds").alias("others")), "other", "left")
+    strangers = strangers.where(~F.coalesce(F.arrays_overlap("crowds", "others"), F.lit(False))).select("ball", "other")
+    met = cut_lineage(spark, meeting(cores, places).union(strangers).distinct(), "met")
     both = met.union(met.select("other", "ball"))
 
     # Each member against the other ball's centre: linked with all of its members, with none, or to be compared one by one.
-    asked = both.join(members.select("ball", "vec_id"), "ball").join(vectors.select("vec_id", "embedding"), "vec_id")
+    asked = both.join(members.select("ball", "vec_id"), "ball").join(vectors, "vec_id")
     asked = asked.join(vectors.select(F.col("vec_id").alias("other"), F.col("embedding").alias("middle")), "other")
     asked = asked.withColumn("angle", F.acos(F.least(cosines(F.col("embedding"), F.col("middle")), F.lit(1.0))))
     asked = asked.select("vec_id", "ball", "other", "angle").join(balls.select(F.col("ball").alias("other"), "n", "radius"), "other")
     asked = cut_lineage(spark, asked.where(F.col("angle") - F.col("radius") <= widest + 1e-6), "asked")
     surely = F.col("angle") + F.col("radius") <= widest - 1e-6
     sure = asked.where(surely).select("vec_id", "ball", "other", "n")
-    pairs = asked.where(~surely).select("vec_id", "ball", "other").join(
-        members.select(F.col("ball").alias("other"), F.col("vec_id").alias("with")), "other")
-    pairs = pairs.join(vectors.select("vec_id", "embedding"), "vec_id").join(
-        vectors.select(F.col("vec_id").alias("with"), F.col("embedding").alias("middle")), "with")
-    pairs = pairs.where(cosines(F.col("embedding"), F.col("middle")) >= least)
-    links = sure.union(pairs.groupBy("vec_id", "ball", "other").agg(F.count("*").alias("n")))
+
+    none = F.array().cast("array<long>").alias("crowds")
+    columns = ["dim", "place", "vec_id", "ball", "embedding", "crowds"]
+    askers = asked.where(~surely).select("vec_id", "ball", F.col("other").alias("place"), none).join(vectors, "vec_id").select(columns)
+    answering = members.select("vec_id", "ball", F.col("ball").alias("place"), none).join(askers.select("place").distinct(), "place", "left_semi")
+    crowd = crowds.select(F.col("ball").alias("vec_id"), "ball", F.explode("crowds").alias("place"), "crowds").join(vectors, "vec_id").select(columns)
+    links = sure.unionByName(links_in_blocks(askers, answering.join(vectors, "vec_id").select(columns), least)).unionByName(
+        links_in_blocks(crowd, crowd, least))
     links = cut_lineage(spark, links, "links")
 
     edges = links.select(F.col("ball").alias("src"), F.col("other").alias("dst")).distinct()

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from batchflow.llm import cosine_links, nearest, set_join
@@ -152,6 +153,35 @@ def test_linked_vectors_equal_brute_force(spark):
     assert len(got) == len(x) + len(ODD_VECTORS)
 
 
+@pytest.mark.parametrize("noise", [0.02, 0.2])
+def test_links_within_a_large_group(spark, monkeypatch, noise):
+    """A third of the vectors are near copies, tight or so loose that half of them are linked with each other."""
+    monkeypatch.setattr(cosine_links, "BLOCK", 100)
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((1500, 32))
+    x[:500] = x[0] + noise * rng.standard_normal((500, 32))
+    x[500:510] = x[0]
+    x = x.astype(np.float32)
+    got = {r.vec_id: r for r in cosine_links.link_vectors(spark, vectors(spark, enumerate(x))).collect()}
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    found = np.array([got[i].n_links for i in range(1500)])
+    assert (found <= linked.sum(axis=1)).all() and found.sum() >= 0.999 * linked.sum() > 50_000
+    label = groups_of(range(1500), lambda i, j: linked[i, j])
+    assert sum(got[i].component_id != label[i] for i in label) <= 3
+
+
+def test_blocks_count_each_pair_once():
+    """Vectors that meet in two crowded places are counted in the first; groups hold whatever links lead to."""
+    x = np.array([[1, 0], [1, 0.2], [1, 0.45], [0, 1], [1, 0]], dtype=float)
+    crowds = [[3, 9], [3, 9], [9], [9], [9]]
+    block = pd.DataFrame({"vec_id": range(5), "ball": range(5), "embedding": list(x), "crowds": crowds, "place": 9})
+    got = cosine_links.block_links(block, block, 0.95)
+    assert got.groupby("vec_id")["n"].sum().to_dict() == {0: 1, 1: 2, 2: 1, 4: 2}
+    assert got.groupby("vec_id")["other"].min().to_dict() == {0: 0, 1: 0, 2: 0, 4: 0}
+
+
 def test_vectors_meet_as_often_in_longer_buckets():
     """Pairs at the least linked cosine, hashed as in tables of thousands and of hundreds of millions of vectors."""
     rng = np.random.default_rng(4)
