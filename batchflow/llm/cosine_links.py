@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.llm.vectors import matrix, usable_vectors
-from batchflow.operators import connected_components, cut_lineage
+from batchflow.operators import broadcast_if_small, connected_components, cut_lineage
 
 # Sketches have two words of 64 bits.  Vectors at an angle differ in a share angle / pi of the bits, give or take.
 SKETCH = 128
@@ -214,9 +214,12 @@ def link_vectors(spark: SparkSession, table: DataFrame, least: float = 0.95, tab
     near = near.select("vec_id", "centre", F.acos(F.least(cosines(F.col("embedding"), F.col("middle")), F.lit(1.0))).alias("angle"))
     near = cut_lineage(spark, near.where(F.col("angle") <= widest / 2 - 1e-6), "near")
     # Each vector takes the centre with the most around it.
-    around = near.join(near.groupBy("centre").agg(F.count("*").alias("n")).where(F.col("n") >= CORE), "centre")
+    busy = cut_lineage(spark, near.groupBy("centre").agg(F.count("*").alias("n")).where(F.col("n") >= CORE), "busy")
+    around = near.join(broadcast_if_small(busy), "centre")
     taken = around.groupBy("vec_id").agg(F.max(F.struct("n", "centre", "angle")).alias("to")).select("vec_id", "to.centre", "to.angle")
-    near = taken.join(taken.groupBy("centre").count().where(F.col("count") >= CORE).select("centre"), "centre")
+    taken = cut_lineage(spark, taken, "taken")
+    settled = cut_lineage(spark, taken.groupBy("centre").count().where(F.col("count") >= CORE).select("centre"), "settled")
+    near = taken.join(broadcast_if_small(settled), "centre")
     members = hashed.join(near, "vec_id", "left").select(
         "vec_id", "dim", "sketch", "buckets", F.coalesce("centre", "vec_id").alias("ball"), F.coalesce("angle", F.lit(0.0)).alias("angle"))
     members = cut_lineage(spark, members, "members")
