@@ -40,3 +40,12 @@ def test_interval_join_is_an_equi_join(spark, tiny, capsys):
     plan = _plan(attendance.scans_per_term(spark, tiny), capsys)
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_badge_estimates_are_held_per_day_not_per_badge(spark, tiny, capsys):
+    plan = _plan(attendance.daily_badges_approx(spark, tiny), capsys)
+    estimating = [step for step in plan.split("\n\n") if "approx_count_distinct(" in step and "Keys [" in step]
+    assert estimating
+    for step in estimating:
+        keys = next(line for line in step.splitlines() if line.startswith("Keys ["))
+        assert "student_id" not in keys, step
