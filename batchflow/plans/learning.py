@@ -106,6 +106,7 @@ def forecast_table(scores: DataFrame, attendance: DataFrame) -> DataFrame:
     """
     v = valid_results(scores, ["score_id", "student_id", "subject", "term", "max_score", "pct"]).where(
         F.col("student_id").isNotNull()).withColumn("test", is_held_out("score_id"))
+    v = cut_lineage(v.sparkSession, v, "valid_results")  # five aggregations and joins read it
     train_pct = F.when(~F.col("test"), F.col("pct"))
     own = F.when(~F.col("test"), F.col("pct")).otherwise(F.lit(0.0))
     own_n = F.when(~F.col("test"), F.lit(1)).otherwise(F.lit(0))
@@ -134,7 +135,8 @@ def result_forecast(spark: SparkSession, base: str) -> DataFrame:
     model_dir = fresh_dir(spark, "result_forecast")
 
     def train_and_score(scores, attendance):
-        data = forecast_table(scores, attendance)
+        # Stored, since every training step reads the features anew.
+        data = cut_lineage(spark, forecast_table(scores, attendance), "forecast_features")
         train, test = data.where(~F.col("test")), data.where(F.col("test"))
         pipe = Pipeline(stages=_assemble(FORECAST_FEATURES) + [
             GBTRegressor(featuresCol="features", labelCol="pct", maxIter=20, maxDepth=4, seed=7)])

@@ -312,6 +312,19 @@ def test_forecast_beats_the_mean(spark, small):
     assert rmse <= 0.9 * base
 
 
+@pytest.mark.parametrize("job", ["result_forecast"])
+def test_training_reads_stored_features(spark, tiny, monkeypatch, job):
+    trained_on = []
+    fit = learning.Pipeline.fit
+
+    def noting_fit(pipeline, data, *args):
+        trained_on.extend(data.inputFiles())
+        return fit(pipeline, data, *args)
+    monkeypatch.setattr(learning.Pipeline, "fit", noting_fit)
+    getattr(learning, job)(spark, tiny)
+    assert trained_on and not [f for f in trained_on if f"{tiny}/" in f]
+
+
 def test_clusters_cover_current_students(spark, tiny):
     rows = learning.student_clusters(spark, tiny).collect()
     cur = current_students(spark.read.parquet(f"{tiny}/students.parquet")).where("student_id <> 1").count()
