@@ -76,7 +76,8 @@ def withdrawal_model(spark: SparkSession, base: str) -> DataFrame:
     model_dir = f"{root}/model"
 
     def train_and_score(students, attendance, scores):
-        data = withdrawal_table(students, attendance, scores)
+        # Stored, since every training step reads the features anew.
+        data = cut_lineage(spark, withdrawal_table(students, attendance, scores), "withdrawal_features")
         train = data.where(~is_held_out("student_id")).withColumn("label", F.col("label").cast("double"))
         test = data.where(is_held_out("student_id"))
         pipe = Pipeline(stages=_assemble(WITHDRAWAL_FEATURES) + [
