@@ -171,7 +171,9 @@ def student_clusters(spark: SparkSession, base: str) -> DataFrame:
         feats = ["absent_rate", "late_rate", "avg_pct"] + [f"pct_{s}" for s in subjects]
         t = cur.join(scan_features(attendance), "student_id", "left").join(
             result_features(scores), "student_id", "left").join(renamed, "student_id", "left")
-        t = t.select("student_id", "class_key", *[F.col(c).cast("double").alias(c) for c in feats])
+        # Stored, since every training step reads the features anew.
+        t = cut_lineage(spark, t.select("student_id", "class_key", *[F.col(c).cast("double").alias(c) for c in feats]),
+                        "cluster_features")
         pipe = Pipeline(stages=_assemble(feats) + [KMeans(featuresCol="features", k=CLUSTER_COUNT, seed=11,
                                                           predictionCol="cluster")])
         model = pipe.fit(t)

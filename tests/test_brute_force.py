@@ -312,7 +312,7 @@ def test_forecast_beats_the_mean(spark, small):
     assert rmse <= 0.9 * base
 
 
-@pytest.mark.parametrize("job", ["result_forecast", "withdrawal_model"])
+@pytest.mark.parametrize("job", ["result_forecast", "withdrawal_model", "student_clusters"])
 def test_training_reads_stored_features(spark, tiny, monkeypatch, job):
     trained_on = []
     fit = learning.Pipeline.fit
