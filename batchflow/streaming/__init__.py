@@ -5,6 +5,7 @@ a keyed results upsert.  Outputs are exactly-once across restarts."""
 from batchflow.streaming.batch_log import read_last_batch, read_latest, read_rows
 from batchflow.streaming.results import read_results_table, start_results_upsert
 from batchflow.streaming.scans import (
+    read_badge_sessions,
     read_gate_counts,
     run_to_end,
     start_badge_sessions,
@@ -18,6 +19,7 @@ from batchflow.streaming.scans import (
 )
 
 __all__ = [
+    "read_badge_sessions",
     "read_last_batch",
     "read_latest",
     "read_gate_counts",

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -244,11 +244,13 @@ SESSION_GAP = "1799999999 microseconds"
 
 
 def start_badge_sessions(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,
-                         files_per_batch: int = 8, mode: str = "complete", watermark: str = "7 days") -> StreamingQuery:
+                         files_per_batch: int = 8, mode: str = "update", watermark: str = "7 days") -> StreamingQuery:
     """Sessions per badge: runs of scans less than 30 minutes apart.
 
-    ``complete`` mode restates every session each batch and drops nothing,
-    which suits a bounded replay.  For a long-running feed use ``append``:
+    In ``update`` mode each micro-batch writes the sessions of its own scans,
+    and :func:`read_badge_sessions` joins those that meet: nothing is dropped,
+    and a batch costs as much as its scans, however many sessions there are.
+    ``complete`` mode restates every session each batch.  In ``append`` mode
     sessions are emitted once closed, and scans later than ``watermark`` are
     dropped.
     """
@@ -256,13 +258,30 @@ def start_badge_sessions(spark: SparkSession, dedup_folder: str, target: str, ch
         "_event", as_instant("scanned_at"))
     if mode == "append":
         s = s.withWatermark("_event", watermark)
-    agg = s.groupBy("student_id", F.session_window("_event", SESSION_GAP).alias("_w")).agg(
-        F.count(F.lit(1)).alias("scans"))
+
+    def sessions(scans: DataFrame) -> DataFrame:
+        return scans.groupBy("student_id", F.session_window("_event", SESSION_GAP).alias("_w")).agg(
+            F.count(F.lit(1)).alias("scans"))
 
     def shape(b: DataFrame) -> DataFrame:
         return b.withColumn("_end", _to_ntz("_w.end")).select("student_id", _to_ntz("_w.start").alias("session_start"),
                         F.expr("_end + INTERVAL '0.000001' SECOND").alias("session_end"), "scans")
-    return _start(agg, checkpoint, mode, _log_batches(target, shape))
+    if mode == "update":
+        return _start(s.select("student_id", "_event"), checkpoint, "append",
+                      _log_batches(target, lambda b: shape(sessions(b))))
+    return _start(sessions(s), checkpoint, mode, _log_batches(target, shape))
+
+
+def read_badge_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The session table of ``update`` mode: sessions of different micro-batches that meet become one."""
+    by_start = Window.partitionBy("student_id").orderBy("session_start")
+    open_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("session_start") < open_until, 0).otherwise(1)
+    numbered = read_rows(spark, target).withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("student_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("scans").alias("scans")).drop("_session")
 
 
 def start_presence(spark: SparkSession, dedup_folder: str, target: str, checkpoint: str,

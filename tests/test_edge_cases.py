@@ -13,7 +13,7 @@ from batchflow.pipeline import run
 from batchflow.plans.roster import tokenize_export_lines
 from batchflow.spec import CodeStep, Job, JobError, Sink, Source
 from batchflow.streaming.batch_log import read_latest, write_batch
-from batchflow.streaming.scans import read_gate_counts, run_to_end, start_badge_sessions, start_gate_counts
+from batchflow.streaming.scans import read_badge_sessions, read_gate_counts, run_to_end, start_badge_sessions, start_gate_counts
 
 SCANS = "scan_id long, student_id long, class string, gate string, kind string, scanned_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -84,6 +84,18 @@ def test_scans_half_an_hour_apart_are_two_sessions(spark, scratch):
     assert got == [(t0, t0 + dt.timedelta(minutes=59), 2), (t0 + dt.timedelta(minutes=59), t0 + dt.timedelta(minutes=90), 2)]
 
 
+def test_sessions_are_not_restated_and_meet_across_batches(spark, scratch):
+    t0 = dt.datetime(2024, 5, 6, 8)
+    for i, minutes in enumerate(([0, 20], [200], [40, 95], [60, 125])):
+        rows = [(100 * i + m, 7, "1", "g", "in", t0 + dt.timedelta(minutes=m), t0 + dt.timedelta(minutes=m)) for m in minutes]
+        spark.createDataFrame(rows, SCANS).coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+    run_to_end(start_badge_sessions(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_batch=1))
+    assert spark.read.parquet(f"{scratch}/out").agg({"scans": "sum"}).first()[0] == 7
+    got = sorted(((r.session_start - t0).seconds // 60, (r.session_end - t0).seconds // 60, r.scans)
+                 for r in read_badge_sessions(spark, f"{scratch}/out").collect())
+    assert got == [(0, 90, 4), (95, 125, 1), (125, 155, 1), (200, 230, 1)]
+
+
 def test_gate_counts_lose_nothing_when_newer_files_come_first(spark, scratch):
     t0 = dt.datetime(2024, 5, 6, 8)
     for i, hours in enumerate((0, 30, 60, 1, 31, 2)):
