@@ -6,6 +6,7 @@ from batchflow.streaming.batch_log import read_last_batch, read_latest, read_row
 from batchflow.streaming.results import read_results_table, start_results_upsert
 from batchflow.streaming.scans import (
     read_badge_sessions,
+    read_class_sliding,
     read_gate_counts,
     run_to_end,
     start_badge_sessions,
@@ -20,6 +21,7 @@ from batchflow.streaming.scans import (
 
 __all__ = [
     "read_badge_sessions",
+    "read_class_sliding",
     "read_last_batch",
     "read_latest",
     "read_gate_counts",

@@ -87,10 +87,10 @@ def first_arrivals(spark: SparkSession, target: str, horizon: str = "2 days"):
     the lookup lists only those folders however long the stream has run.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*SCAN_COLUMNS).persist()
+        # Not cached: reading the arrival times alone first costs less than storing every column.
+        batch = batch.select(*SCAN_COLUMNS)
         span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
         if span["lo"] is None:
-            batch.unpersist()
             return
         lo = span["lo"] - _horizon(horizon)
         # Earlier batches may end a little after this one starts when arrivals are
@@ -105,7 +105,6 @@ def first_arrivals(spark: SparkSession, target: str, horizon: str = "2 days"):
                 "scan_id")
             fresh = first.join(seen, "scan_id", "left_anti")
         write_batch_by(fresh.withColumn(ARRIVAL_DAY, F.lit(span["hi"].date())), target, batch_id, ARRIVAL_DAY)
-        batch.unpersist()
     return process
 
 
@@ -227,7 +226,7 @@ def start_class_sliding(spark: SparkSession, dedup_folder: str, target: str, che
 
     The lateness limit applies per window: a scan counts in the windows that
     closed at most two hours before it arrived, and not in older ones.  Modes
-    as for :func:`start_gate_counts`.
+    as for :func:`start_gate_counts`.  Read the result with :func:`read_class_sliding`.
     """
     s = dedup_stream(spark, dedup_folder, files_per_batch).withColumn("class_key", class_key("class")).where(
         F.col("class_key").isNotNull())
@@ -239,6 +238,11 @@ def start_class_sliding(spark: SparkSession, dedup_folder: str, target: str, che
     return _start(agg, checkpoint, mode, _log_batches(target, shape))
 
 
+def read_class_sliding(spark: SparkSession, target: str) -> DataFrame:
+    """The class window table: a window's count only grows, so its greatest is its latest."""
+    return read_rows(spark, target).groupBy("class_key", "window_start", "window_end").agg(F.max("scans").alias("scans"))
+
+
 # Scans exactly 30 minutes apart are in two sessions, while windows that touch would be merged.
 SESSION_GAP = "1799999999 microseconds"
 

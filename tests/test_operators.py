@@ -16,7 +16,7 @@ from batchflow.operators import broadcast_if_small, consecutive_runs, interval_j
 from batchflow.paths import overlaps
 from batchflow.plans import attendance
 from batchflow.streaming.batch_log import read_latest, read_rows, write_batch
-from batchflow.streaming.scans import first_arrivals
+from batchflow.streaming.scans import STORED_SCAN_SCHEMA, first_arrivals
 from tests.conftest import assert_same_rows
 
 
@@ -159,6 +159,16 @@ def test_first_arrivals_keep_earliest_and_survive_replays(spark, scratch):
                    (3, t0 + dt.timedelta(minutes=31))]
 
 
+def test_first_arrivals_store_no_copy_of_the_batch(spark, scratch, monkeypatch):
+    t0 = dt.datetime(2024, 5, 6, 8, 0)
+    batch = spark.createDataFrame([(1, 7, "1", "gate-a", "in", t0, t0)], STORED_SCAN_SCHEMA)
+    cached = []
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(batch), method, lambda frame, *args: cached.append(frame) or frame)
+    first_arrivals(spark, scratch)(batch, 0)
+    assert read_rows(spark, scratch).count() == 1 and not cached
+
+
 @pytest.mark.parametrize("text,n", [("a b", 2), ("", 0), ("   ", 0)])
 def test_split_words_counts(spark, text, n):
     spark.udtf.register("split_words_count", SplitWords)
