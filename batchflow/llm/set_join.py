@@ -31,11 +31,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.llm.columns import free_name
 from batchflow.operators import broadcast_if_small, connected_components, cut_lineage
+from batchflow.operators.lineage import drop_stored
 
 # The table of n-gram counts: 2 ** 22 of them, found by the highest bits of an n-gram and sent in slices.
 PLACE_BITS, SLICES = 22, 64
@@ -152,6 +153,21 @@ def _similar(spark: SparkSession, pairs: DataFrame, texts: DataFrame, owners: Da
     return cut_lineage(spark, sides.mapInPandas(compare, "a long, b long"), "links")
 
 
+def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """The inverted index of the fronts of ``sets`` (set_id, n, front), as far as it can lead to similar sets.
+
+    Lists of one set lead nowhere; of the rest, sets are skipped whose n-gram
+    stands too far back for the foremost set.  Nearly all lists are of one set,
+    and together they are the largest data here, so they are shuffled only once,
+    for counting and filtering alike.
+    """
+    same = Window.partitionBy("gram")
+    lists = sets.select("set_id", "n", F.posexplode("front").alias("at", "gram"))
+    lists = lists.withColumn("first", F.min("at").over(same)).withColumn("sets", F.count("*").over(same))
+    reach = (F.col("at") + F.col("first")) * percent <= F.col("n") * (100 - percent)
+    return lists.where((F.col("sets") > 1) & reach).select("gram", "set_id", "n", "at")
+
+
 def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar n-gram sets: doc_id, n_shingles and component_id.
 
@@ -179,17 +195,15 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
 
     indexed = texts.mapInPandas(index, "doc_id long, n int, set_id long, parity array<long>, front array<long>")
     indexed = cut_lineage(spark, indexed.withColumn("row", F.monotonically_increasing_id()), "indexed")
+    entries = cut_lineage(spark, indexed.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")), "entries")
     filled = indexed.where("n > 0")
     owners = cut_lineage(spark, filled.groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.min("row").alias("row")), "owners")
-    owned = filled.join(owners.select("row"), "row", "left_semi")
+    # Leaving out the copies, which are mostly few, spares a shuffle of all fronts.
+    copies = broadcast_if_small(cut_lineage(spark, filled.select("row").join(owners, "row", "left_anti"), "copies"))
+    owned = filled.join(copies, "row", "left_anti")
     parities = cut_lineage(spark, owned.select("set_id", "parity"), "parities")
-    lists = owned.select("set_id", "n", F.posexplode("front").alias("at", "gram"))
-
-    # Lists of one set lead nowhere; of the rest, skip what stands too far back for the foremost set.
-    shared = lists.groupBy("gram").agg(F.min("at").alias("first"), F.count("*").alias("sets")).where("sets > 1").select("gram", "first")
-    shared = broadcast_if_small(cut_lineage(spark, shared, "shared"))
-    reach = (F.col("at") + F.col("first")) * percent <= F.col("n") * (100 - percent)
-    lists = cut_lineage(spark, lists.join(shared, "gram").where(reach).drop("first"), "lists")
+    lists = cut_lineage(spark, shared_lists(owned, percent), "lists")
+    drop_stored(spark, indexed)  # the fronts take most of the space, and only the lists needed them
 
     def fits(a: str, b: str):
         """Sizes and positions of two list entries allow enough overlap."""
@@ -230,7 +244,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: in
     named = owners.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     least = named.groupBy("group").agg(F.min("owner").alias("component_id"))
     named = named.join(least, "group").select("set_id", "component_id")
-    linked = indexed.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
+    linked = entries.join(named, "set_id", "left")
     return linked.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -71,6 +72,25 @@ def test_columns_with_names_of_our_own_stay(spark):
     assert sorted(tuple(r) for r in set_join.drop_similar(spark, docs).select("text", "_row").collect()) == [("a b c d e", "z"), ("f g h", "y")]
 
 
+def test_front_entries_are_shuffled_once(spark, capsys):
+    sets = spark.createDataFrame([(1, 10, [5, 6, 7]), (2, 10, [6, 8, 5]), (3, 10, [9])], "set_id long, n int, front array<long>")
+    lists = set_join.shared_lists(sets, 80)
+    assert sorted(map(tuple, lists.collect())) == [(5, 1, 10, 0), (5, 2, 10, 2), (6, 1, 10, 1), (6, 2, 10, 0)]
+    lists.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange ") == 1
+
+
+def test_fronts_are_deleted_once_lists_are_stored(spark, monkeypatch):
+    stored = []
+    cut = set_join.cut_lineage
+    monkeypatch.setattr(set_join, "cut_lineage", lambda *args: stored.append(cut(*args)) or stored[-1])
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h")], "doc_id long, text string")
+    linked = set_join.link_texts(spark, docs)
+    fronts = [df for df in stored if "front" in df.columns]
+    assert fronts and not any(os.path.exists(df.stored_at.removeprefix("file:")) for df in fronts)
+    assert sorted(map(tuple, linked.collect())) == [(1, 2, 1), (2, 2, 1), (3, 1, 3)]
+
+
 ODD_VECTORS = [(9001, None), (9002, []), (9003, [0.0] * 16), (9004, [float("nan")] + [1.0] * 15), (9005, [None] + [1.0] * 15),
                (9006, [float("inf")] + [1.0] * 15), (9007, [1.0] * 8), (None, [1.0] * 16)]
 
